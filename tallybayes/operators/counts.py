@@ -7,6 +7,8 @@ de-duplication instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,19 @@ def cleaned_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def train_term_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, term, tf) for labelled documents with at least one term.
+def train_term_counts(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, doc_id, label, term, tf) for labelled documents with at least one term.
 
     A label listed k times in one header multiplies the document's counts by k, as the
-    original workflow did, because each listing emits the whole document again.
+    original workflow did, because each listing emits the whole document again. ``keys``
+    names per-document columns (such as a landing month) carried into the result.
     """
     exploded = (
-        docs.select("doc_id", "labels", text.terms("text").alias("terms"))
-        .select("doc_id", F.explode("labels").alias("label"), "terms")
-        .select("doc_id", "label", F.explode("terms").alias("term"))
+        docs.select(*keys, "doc_id", "labels", text.terms("text").alias("terms"))
+        .select(*keys, "doc_id", F.explode("labels").alias("label"), "terms")
+        .select(*keys, "doc_id", "label", F.explode("terms").alias("term"))
     )
-    return exploded.groupBy("doc_id", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return exploded.groupBy(*keys, "doc_id", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def scoring_term_counts(docs: DataFrame) -> DataFrame:

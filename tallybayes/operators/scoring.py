@@ -46,7 +46,7 @@ def join_counts(
     return test_terms.join(counts_by_term(model.term_class, keys), [*keys, "term"], "left")
 
 
-def _count_of(label) -> F.Column:
+def count_of(label) -> F.Column:
     return F.coalesce(F.try_element_at(F.col("counts"), label), F.lit(0).cast("long"))
 
 
@@ -76,7 +76,7 @@ def score_documents(
     if labels is None:
         return _score_sparse(joined, table, keys, a, doc_weights)
     sums = [
-        F.sum(F.col("tf") * F.log(_count_of(F.lit(c)) + F.lit(a))).alias(f"_s{i}")
+        F.sum(F.col("tf") * F.log(count_of(F.lit(c)) + F.lit(a))).alias(f"_s{i}")
         for i, c in enumerate(labels)
     ]
     per_doc = joined.groupBy(*keys, "doc_id").agg(F.sum("tf").alias("_len"), *sums)
@@ -197,7 +197,7 @@ def lookup_term_counts(
     joined = join_counts(test_terms, model)
     wanted = F.broadcast(classes.select("label").distinct())
     return joined.crossJoin(wanted).select(
-        "doc_id", "term", "label", "tf", _count_of(F.col("label")).alias("n")
+        "doc_id", "term", "label", "tf", count_of(F.col("label")).alias("n")
     )
 
 
@@ -220,7 +220,7 @@ def term_likelihoods(model: CountModel, terms: DataFrame, classes: DataFrame) ->
     distinct_terms = terms.select("term").distinct()
     joined = distinct_terms.join(counts_by_term(model.term_class), "term", "left")
     table = F.broadcast(class_table(model, classes))
-    n = _count_of(F.col("label"))
+    n = count_of(F.col("label"))
     return joined.crossJoin(table).select(
         "term",
         "label",

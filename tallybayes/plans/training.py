@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybayes.functions import time as utc
 from tallybayes.operators import counts, model as model_ops
 from tallybayes.operators.model import CountModel
 from tallybayes.operators.numbering import number_rows
@@ -178,7 +179,7 @@ def class_priors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """(month, label, n_docs, prior): each trained label's share of documents per landing month."""
     docs = inputs.train_docs(spark, data_dir)
     labelled = docs.select(
-        F.date_format("landed_at", "yyyy-MM").alias("month"),
+        utc.utc_month("landed_at").alias("month"),
         F.array_distinct("labels").alias("labels"),
         F.size(_terms("text")).alias("len"),
     ).where("len > 0")
@@ -192,13 +193,16 @@ def class_priors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_for_landing_window(
     spark: SparkSession,
     data_dir: str,
-    start: str = "2026-03-01 00:00:00",
-    end: str = "2026-04-01 00:00:00",
+    start: str = "2026-03-01 00:00",
+    end: str = "2026-04-01 00:00",
 ) -> DataFrame:
-    """The count model, long form, over training lines landed in [start, end) UTC only."""
+    """The count model, long form, over training lines landed in [start, end) UTC only.
+
+    The landing-time filter is pushed into the Parquet scan, so row groups outside the
+    period are skipped by their statistics.
+    """
     lines = inputs.train_lines(spark, data_dir).where(
-        (F.col("landed_at") >= F.to_timestamp(F.lit(start)))
-        & (F.col("landed_at") < F.to_timestamp(F.lit(end)))
+        (F.col("landed_at") >= utc.utc_instant(start)) & (F.col("landed_at") < utc.utc_instant(end))
     )
     terms = counts.train_term_counts(line_source.documents(lines))
     return model_ops.build_model(terms).long_form()
