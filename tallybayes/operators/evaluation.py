@@ -21,23 +21,28 @@ from tallybayes.operators.model import CountModel, class_table, log_prior, model
 MODEL = "model"
 
 
-def truth(docs: DataFrame) -> DataFrame:
-    """(doc_id, labels): each labelled document's distinct labels."""
-    return docs.select("doc_id", F.array_distinct("labels").alias("labels")).where(
+def truth(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, doc_id, labels): each labelled document's distinct labels."""
+    return docs.select(*keys, "doc_id", F.array_distinct("labels").alias("labels")).where(
         F.size("labels") > 0
     )
 
 
-def judged(predictions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Predictions of labelled documents with ``correct``: the prediction is a true label."""
-    return predictions.join(truth(docs), "doc_id").withColumn(
+def judged(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Predictions of labelled documents with ``correct``: the prediction is a true label.
+
+    Keys that the documents carry too (such as a model column) match a document within its
+    key only; other keys (such as a smoothing strength) only tell predictions apart.
+    """
+    shared = [k for k in keys if k in docs.columns]
+    return predictions.join(truth(docs, shared), [*shared, "doc_id"]).withColumn(
         "correct", F.array_contains("labels", F.col("label"))
     )
 
 
 def accuracy(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, n_docs, n_correct, accuracy) over predicted documents that have labels."""
-    j = judged(predictions, docs)
+    j = judged(predictions, docs, keys)
     agg = j.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count(F.when(F.col("correct"), 1)).alias("n_correct"),

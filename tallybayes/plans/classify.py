@@ -157,20 +157,127 @@ def vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the Naive Bayes log score of every scoring document and scored
-# class, written in the dense form: every test term meets every class.
-NAIVE_BAYES_SCORES_SQL = f"""
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views under
+# their own names. Scores are written in the dense form: every test term meets every class.
+def _scores_sql(class_source: str = "class_table", weighted: bool = False) -> str:
+    docs = ""
+    weight = "1"
+    if weighted:
+        docs = f""",
+weights AS (SELECT doc_id, len(labels) AS k FROM ({inputs.SCORE_DOCS_SQL}) d WHERE len(labels) > 0)"""
+        weight = "any_value(w.k)"
+    join_w = "JOIN weights w USING (doc_id)" if weighted else ""
+    return f"""
 WITH {inputs.MODEL_CTES_SQL},
 test_terms AS ({inputs.TEST_TERMS_SQL}),
+all_labels AS (
+    SELECT s.label, s.n_tokens, s.n_docs, t.doc_total, t.vocab_size FROM class_stats s CROSS JOIN totals t
+){docs},
 pairs AS (
     SELECT tt.doc_id, ct.label, tt.tf, coalesce(tc.n, 0) AS n, ct.n_tokens, ct.n_docs,
            ct.doc_total, ct.vocab_size
-    FROM test_terms tt CROSS JOIN class_table ct
+    FROM test_terms tt CROSS JOIN {class_source} ct
     LEFT JOIN term_class tc ON tc.term = tt.term AND tc.label = ct.label
 )
-SELECT doc_id, label,
-       CASE WHEN any_value(n_docs) = 0 THEN '-inf'::DOUBLE
-            ELSE ln(any_value(n_docs) / any_value(doc_total))
-                 + sum(tf * ln((n + 1) / (n_tokens + vocab_size))) END AS log_score
-FROM pairs GROUP BY doc_id, label
+SELECT p.doc_id, p.label,
+       CASE WHEN any_value(p.n_docs) = 0 THEN '-inf'::DOUBLE
+            ELSE ln(any_value(p.n_docs) / any_value(p.doc_total))
+                 + {weight} * sum(p.tf * ln((p.n + 1) / (p.n_tokens + p.vocab_size))) END AS log_score
+FROM pairs p {join_w} GROUP BY p.doc_id, p.label
+"""
+
+
+NAIVE_BAYES_SCORES_SQL = _scores_sql()
+
+ALL_TRAINED_LABEL_SCORES_SQL = _scores_sql("all_labels")
+
+LABEL_WEIGHTED_SCORES_SQL = _scores_sql(weighted=True)
+
+SORTED_SCORES_SQL = f"""
+SELECT row_number() OVER (ORDER BY label, doc_id) AS position, label, doc_id, log_score
+FROM ({NAIVE_BAYES_SCORES_SQL}) s
+"""
+
+BEST_CLASS_SQL = f"""
+WITH s AS ({NAIVE_BAYES_SCORES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY log_score DESC, label) AS rk FROM s)
+SELECT doc_id, label, log_score FROM r WHERE rk = 1
+"""
+
+POSTERIORS_SQL = f"""
+WITH s AS ({NAIVE_BAYES_SCORES_SQL}),
+m AS (SELECT *, max(log_score) OVER (PARTITION BY doc_id) AS top FROM s),
+e AS (SELECT doc_id, label, CASE WHEN log_score = '-inf'::DOUBLE THEN 0.0 ELSE exp(log_score - top) END AS w FROM m)
+SELECT doc_id, label, w / sum(w) OVER (PARTITION BY doc_id) AS posterior FROM e
+"""
+
+LOW_MARGIN_SQL = f"""
+WITH s AS ({NAIVE_BAYES_SCORES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY log_score DESC, label) AS rk FROM s),
+b AS (SELECT doc_id, label AS best_label, log_score AS best FROM r WHERE rk = 1),
+c AS (SELECT doc_id, label AS second_label, log_score AS second FROM r WHERE rk = 2)
+SELECT doc_id, best_label, second_label, best - second AS margin
+FROM b JOIN c USING (doc_id)
+WHERE second <> '-inf'::DOUBLE AND best - second <= 1.0
+"""
+
+LOOKUP_TERM_COUNTS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL})
+SELECT tt.doc_id, tt.term, c.label, tt.tf, coalesce(tc.n, 0)::BIGINT AS n
+FROM test_terms tt CROSS JOIN classes c
+LEFT JOIN term_class tc ON tc.term = tt.term AND tc.label = c.label
+"""
+
+TERM_CONTRIBUTIONS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL})
+SELECT tt.doc_id, ct.label, tt.term, tt.tf,
+       tt.tf * ln((coalesce(tc.n, 0) + 1) / (ct.n_tokens + ct.vocab_size)) AS contribution
+FROM test_terms tt CROSS JOIN class_table ct
+LEFT JOIN term_class tc ON tc.term = tt.term AND tc.label = ct.label
+"""
+
+TERM_LIKELIHOODS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+terms AS (SELECT DISTINCT term FROM ({inputs.TEST_TERMS_SQL}) t)
+SELECT x.term, ct.label, coalesce(tc.n, 0)::BIGINT AS n,
+       ln((coalesce(tc.n, 0) + 1) / (ct.n_tokens + ct.vocab_size)) AS log_likelihood
+FROM terms x CROSS JOIN class_table ct
+LEFT JOIN term_class tc ON tc.term = x.term AND tc.label = ct.label
+"""
+
+UNSEEN_TERM_SHARE_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL}),
+vocab AS (SELECT DISTINCT term FROM term_class)
+SELECT doc_id, sum(tf)::BIGINT AS n_tokens,
+       sum(CASE WHEN v.term IS NULL THEN tf ELSE 0 END)::BIGINT AS n_unseen,
+       sum(CASE WHEN v.term IS NULL THEN tf ELSE 0 END) / sum(tf) AS share
+FROM test_terms LEFT JOIN vocab v USING (term) GROUP BY doc_id
+"""
+
+VOCABULARY_OVERLAP_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL}),
+a AS (SELECT DISTINCT term FROM term_class),
+b AS (SELECT term, sum(tf) AS tf FROM test_terms GROUP BY term),
+j AS (SELECT a.term AS ta, b.term AS tb, b.tf FROM a FULL JOIN b ON a.term = b.term)
+SELECT count(*) FILTER (WHERE tb IS NULL)::BIGINT AS model_only,
+       count(*) FILTER (WHERE ta IS NULL)::BIGINT AS test_only,
+       count(*) FILTER (WHERE ta IS NOT NULL AND tb IS NOT NULL)::BIGINT AS both,
+       coalesce(sum(tf) FILTER (WHERE ta IS NULL), 0)::BIGINT AS unseen_tokens,
+       coalesce(sum(tf), 0)::BIGINT AS test_tokens
+FROM j
+"""
+
+TERM_GROUPS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL}),
+m AS (SELECT term, map_from_entries(list(struct_pack(k := label, v := n))) AS counts FROM term_class GROUP BY term),
+p AS (SELECT term, list(struct_pack(doc_id := doc_id, tf := tf) ORDER BY doc_id) AS postings FROM test_terms GROUP BY term)
+SELECT coalesce(m.term, p.term) AS term,
+       coalesce(m.counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS counts,
+       coalesce(p.postings, []) AS postings
+FROM m FULL JOIN p ON m.term = p.term
 """

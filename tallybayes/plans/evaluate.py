@@ -14,7 +14,7 @@ from tallybayes.functions import time as utc
 from tallybayes.operators import counts, evaluation, scoring
 from tallybayes.operators.evaluation import MODEL
 from tallybayes.operators.model import build_model
-from tallybayes.plans import inputs
+from tallybayes.plans import classify, inputs
 from tallybayes.plans.classify import predictions
 
 SWEEP_ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0)
@@ -148,3 +148,141 @@ def tuned_topic_classifier(
         alpha=best,
     )
     return scoring.predict(scores).select("doc_id", "label")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
+_JUDGED_SQL = f"""
+WITH s AS ({classify.BEST_CLASS_SQL}),
+d AS (SELECT doc_id, list_distinct(labels) AS labels FROM ({inputs.SCORE_DOCS_SQL}) x WHERE len(labels) > 0),
+j AS (SELECT s.doc_id, s.label, d.labels, list_contains(d.labels, s.label) AS correct FROM s JOIN d USING (doc_id))"""
+
+ACCURACY_SQL = f"""{_JUDGED_SQL}
+SELECT count(*)::BIGINT AS n_docs, count(*) FILTER (WHERE correct)::BIGINT AS n_correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE correct) / count(*) END AS accuracy
+FROM j
+"""
+
+CONFUSION_SQL = f"""{_JUDGED_SQL}
+SELECT true_label, predicted_label, count(*)::BIGINT AS n_docs
+FROM (SELECT unnest(labels) AS true_label, label AS predicted_label FROM j) x
+GROUP BY true_label, predicted_label
+"""
+
+PRECISION_RECALL_SQL = f"""{_JUDGED_SQL},
+classes AS (SELECT code AS label FROM topic_codes WHERE scored),
+p AS (SELECT label, count(*) AS n_predicted, count(*) FILTER (WHERE correct) AS tp FROM j GROUP BY label),
+t AS (SELECT label, count(*) AS n_true FROM (SELECT unnest(labels) AS label FROM j) x GROUP BY label),
+m AS (SELECT c.label, coalesce(p.tp, 0)::BIGINT AS tp, coalesce(p.n_predicted, 0)::BIGINT AS n_predicted,
+             coalesce(t.n_true, 0)::BIGINT AS n_true
+      FROM classes c LEFT JOIN p USING (label) LEFT JOIN t USING (label)),
+r AS (SELECT *, CASE WHEN n_predicted > 0 THEN tp / n_predicted END AS precision,
+                CASE WHEN n_true > 0 THEN tp / n_true END AS recall FROM m)
+SELECT label, tp, n_predicted, n_true, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+
+def _keyed_accuracy_sql(
+    members: str, test_model: str, test_where: str, alphas: str = "[1.0]::DOUBLE[]"
+) -> str:
+    """Models keyed by ``model``: a training document joins every model in ``members``; a
+    test document (``test_where``) is judged by model ``test_model``; one row per (model,
+    alpha) with n_train_docs, n_docs, n_correct and accuracy."""
+    return f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+tt AS ({inputs.TRAIN_TERMS_SQL}),
+assign AS (SELECT doc_id, unnest({members}) AS model FROM docs),
+mtt AS (SELECT a.model, tt.* FROM tt JOIN assign a USING (doc_id)),
+term_class AS (SELECT model, term, label, sum(tf) AS n FROM mtt GROUP BY ALL),
+class_stats AS (
+    SELECT model, label, sum(n) AS n_tokens,
+           (SELECT count(DISTINCT doc_id) FROM mtt m WHERE m.model = tc.model AND m.label = tc.label) AS n_docs
+    FROM term_class tc GROUP BY ALL
+),
+totals AS (
+    SELECT model, (SELECT sum(n_docs) FROM class_stats s WHERE s.model = v.model) AS doc_total,
+           count(DISTINCT term) AS vocab_size
+    FROM term_class v GROUP BY model
+),
+n_train AS (SELECT model, count(DISTINCT doc_id)::BIGINT AS n_train_docs FROM mtt GROUP BY model),
+classes AS (SELECT code AS label FROM topic_codes WHERE scored),
+class_table AS (
+    SELECT t.model, c.label, coalesce(s.n_tokens, 0) AS n_tokens, coalesce(s.n_docs, 0) AS n_docs,
+           t.doc_total, t.vocab_size
+    FROM totals t CROSS JOIN classes c LEFT JOIN class_stats s ON s.model = t.model AND s.label = c.label
+),
+test AS (SELECT doc_id, {test_model} AS model, list_distinct(labels) AS labels, text FROM docs
+         WHERE {test_where} AND len(labels) > 0),
+test_terms AS (
+    SELECT model, doc_id, term, count(*) AS tf
+    FROM (SELECT model, doc_id, unnest({inputs.TERMS_OF_TEXT_SQL}) AS term FROM test) x GROUP BY ALL
+),
+pairs AS (
+    SELECT tt.model, tt.doc_id, ct.label, tt.tf, coalesce(tc.n, 0) AS n, ct.n_tokens, ct.n_docs,
+           ct.doc_total, ct.vocab_size
+    FROM test_terms tt JOIN class_table ct ON ct.model = tt.model
+    LEFT JOIN term_class tc ON tc.model = tt.model AND tc.term = tt.term AND tc.label = ct.label
+),
+scores AS (
+    SELECT p.model, a.alpha, p.doc_id, p.label,
+           CASE WHEN any_value(p.n_docs) = 0 THEN '-inf'::DOUBLE
+                ELSE ln(any_value(p.n_docs) / any_value(p.doc_total))
+                     + sum(p.tf * ln((p.n + a.alpha) / (p.n_tokens + a.alpha * p.vocab_size))) END AS log_score
+    FROM pairs p CROSS JOIN (SELECT unnest({alphas}) AS alpha) a GROUP BY p.model, a.alpha, p.doc_id, p.label
+),
+best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model, alpha, doc_id ORDER BY log_score DESC, label) AS rk
+                   FROM scores) x WHERE rk = 1
+),
+judged AS (SELECT b.model, b.alpha, list_contains(t.labels, b.label) AS correct
+           FROM best b JOIN test t ON t.doc_id = b.doc_id AND t.model = b.model)
+SELECT j.model, j.alpha, any_value(n.n_train_docs) AS n_train_docs, count(*)::BIGINT AS n_docs,
+       count(*) FILTER (WHERE correct)::BIGINT AS n_correct, count(*) FILTER (WHERE correct) / count(*) AS accuracy
+FROM judged j LEFT JOIN n_train n USING (model) GROUP BY j.model, j.alpha
+"""
+
+
+HOLDOUT_ACCURACY_SQL = (
+    "SELECT n_docs, n_correct, accuracy FROM ("
+    + _keyed_accuracy_sql("CASE WHEN doc_id % 5 <> 0 THEN [0] ELSE [] END", "0", "doc_id % 5 = 0")
+    + ") r"
+)
+
+SMOOTHING_SWEEP_SQL = (
+    "SELECT alpha, n_docs, n_correct, accuracy FROM ("
+    + _keyed_accuracy_sql(
+        "CASE WHEN doc_id % 5 <> 0 THEN [0] ELSE [] END", "0", "doc_id % 5 = 0",
+        "[0.01, 0.1, 0.5, 1.0, 2.0]::DOUBLE[]",
+    )
+    + ") r"
+)
+
+CROSS_VALIDATED_ACCURACY_SQL = (
+    "SELECT model::INTEGER AS fold, n_docs, n_correct, accuracy FROM ("
+    + _keyed_accuracy_sql(
+        "list_filter([0, 1, 2, 3, 4], lambda f: f <> doc_id % 5)", "doc_id % 5", "true"
+    )
+    + ") r"
+)
+
+LEARNING_CURVE_SQL = (
+    "SELECT model::INTEGER AS k, n_train_docs, n_docs, n_correct, accuracy FROM ("
+    + _keyed_accuracy_sql(
+        "CASE WHEN doc_id % 10 = 0 THEN [] ELSE generate_series(doc_id % 10, 9) END",
+        "unnest(generate_series(1, 9))",
+        "doc_id % 10 = 0",
+    )
+    + ") r"
+)
+
+ROLLING_BACKTEST_SQL = (
+    "SELECT model AS month, n_train_docs, n_docs, n_correct, accuracy FROM ("
+    + _keyed_accuracy_sql(
+        "list_filter(['2026-02', '2026-03', '2026-04', '2026-05', '2026-06'],"
+        " lambda m: m > strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m'))",
+        "strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m')",
+        "strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') BETWEEN '2026-02' AND '2026-06'",
+    )
+    + ") r"
+)

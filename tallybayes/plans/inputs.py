@@ -107,3 +107,23 @@ class_table AS (
            t.doc_total, t.vocab_size
     FROM classes c LEFT JOIN class_stats s USING (label) CROSS JOIN totals t
 )"""
+
+TRAIN_DOCS_SQL = DOCUMENTS_SQL.format(table="train_lines")
+SCORE_DOCS_SQL = DOCUMENTS_SQL.format(table="score_lines")
+
+# Whitespace-separated tokens of a body, empty strings at the edges removed.
+TOKENS_OF_TEXT_SQL = f"list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: x <> '')"
+
+# The same per-label counting over the lines to be scored (true labels kept).
+SCORE_TERMS_BY_LABEL_SQL = TRAIN_TERMS_SQL.replace("train_lines", "score_lines")
+
+# Model entries in long form: (kind, term, label, n).
+MODEL_LONG_FORM_SQL = f"""
+WITH {MODEL_CTES_SQL}
+SELECT 'term' AS kind, term, label, n FROM term_class
+UNION ALL SELECT 'tokens', NULL, label, n_tokens FROM class_stats
+UNION ALL SELECT 'docs', NULL, label, n_docs FROM class_stats
+UNION ALL SELECT 'doc_total', NULL, NULL, doc_total FROM totals
+UNION ALL SELECT 'labels', NULL, NULL, n_labels FROM totals
+UNION ALL SELECT 'vocab', NULL, NULL, vocab_size FROM totals
+"""

@@ -71,3 +71,70 @@ def validate_story_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return quarantine
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
+_BLANK = r"regexp_full_match(value, '[ \t\n\x0B\f\r]*')"
+_HEADER = r"regexp_extract(value, '^([^ \t\n\x0B\f\r]*)', 1)"
+
+HEADER_CODES_SQL = f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+pieces AS (
+    SELECT DISTINCT doc_id, unnest(list_filter(regexp_split_to_array(header, '[,;]'), lambda x: x <> '')) AS code
+    FROM docs
+)
+SELECT code, count(*)::BIGINT AS n_docs, regexp_full_match(code, '[A-Za-z]CAT') AS is_label,
+       code IN (SELECT code FROM topic_codes) AS known
+FROM pieces GROUP BY code
+"""
+
+FILE_PROFILE_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, file_path, value FROM train_lines)
+SELECT r.file_path, r.n_rows, l.n_lines, l.n_empty, l.n_labelled, r.first_landed, r.last_landed
+FROM (SELECT file_path, count(*)::BIGINT AS n_rows, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+      FROM train_lines GROUP BY file_path) r
+JOIN (SELECT file_path, count(*)::BIGINT AS n_lines,
+             count(*) FILTER (WHERE {_BLANK})::BIGINT AS n_empty,
+             count(*) FILTER (WHERE len(regexp_extract_all({_HEADER}, '[A-Za-z]CAT')) > 0)::BIGINT AS n_labelled
+      FROM lines GROUP BY file_path) l USING (file_path)
+"""
+
+DUPLICATE_TEXTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, value FROM train_lines WHERE NOT {_BLANK})
+SELECT min(line_id) AS first_line_id, count(*)::BIGINT AS n_lines, list(line_id ORDER BY line_id) AS line_ids
+FROM lines GROUP BY value HAVING count(*) > 1
+"""
+
+TEXT_OVERLAP_SQL = f"""
+WITH s AS ({inputs.SCORE_DOCS_SQL}), t AS ({inputs.TRAIN_DOCS_SQL})
+SELECT s.doc_id, min(t.doc_id) AS train_doc_id, count(*)::BIGINT AS n_matches
+FROM s JOIN t ON s.text = t.text WHERE s.text <> '' GROUP BY s.doc_id
+"""
+
+REDELIVERED_SQL = """
+SELECT line_id, any_value(file_path) AS file_path, any_value(line_no) AS line_no, count(*)::BIGINT AS n_copies
+FROM train_lines GROUP BY line_id HAVING count(*) > 1
+"""
+
+LATE_LINES_SQL = """
+SELECT DISTINCT line_id, file_path,
+       floor((epoch_us(landed_at) - epoch_us(filed_at)) / 1000000)::BIGINT AS delay_seconds
+FROM train_lines
+WHERE filed_at IS NOT NULL AND epoch_us(landed_at) - epoch_us(filed_at) > 86400000000::BIGINT
+"""
+
+QUARANTINE_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, file_path, line_no, value FROM train_lines),
+checked AS (
+    SELECT line_id, file_path, line_no,
+           CASE WHEN value = '' THEN 'empty'
+                WHEN {_BLANK} THEN 'blank'
+                WHEN len(regexp_extract_all({_HEADER}, '[A-Za-z]CAT')) = 0 THEN 'no_label'
+                WHEN len(list_filter(regexp_split_to_array(regexp_replace(
+                         regexp_replace(value, '^[^ \t\n\x0B\f\r]*[ \t\n\x0B\f\r]*', ''),
+                         '[^A-Za-z0-9 \t\n\x0B\f\r]', '', 'g'), '[ \t\n\x0B\f\r]+'), lambda x: x <> '')) = 0
+                THEN 'no_terms' END AS reason
+    FROM lines
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

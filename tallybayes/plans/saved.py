@@ -133,3 +133,88 @@ def write_scores_text(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{out}/scores"
     storage.write_stage(score_text_lines(ordered), path, fmt="text")
     return storage.read_stage(spark, path, fmt="text")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
+_ENTRIES_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (model_id, shard, line_no) model_id, shard, line_no, value FROM model_lines),
+valid AS (
+    SELECT model_id, regexp_extract(value, '^([^\t]+)\t([0-9]+)$', 1) AS key,
+           TRY_CAST(regexp_extract(value, '^([^\t]+)\t([0-9]+)$', 2) AS BIGINT) AS n
+    FROM lines WHERE regexp_full_match(value, '[^\t]+\t[0-9]+')
+),
+entries AS (
+    SELECT model_id, n, key,
+           CASE WHEN regexp_full_match(key, '[A-Za-z]CAT') THEN 'tokens'
+                WHEN regexp_full_match(key, 'doc[A-Za-z]CAT') THEN 'docs'
+                WHEN key = 'docTotal' THEN 'doc_total'
+                WHEN key = 'labels' THEN 'labels'
+                WHEN key = 'vocab' THEN 'vocab'
+                WHEN key LIKE 'w%' AND length(key) >= 6 THEN 'term' END AS kind
+    FROM valid WHERE n IS NOT NULL
+),
+terms AS (
+    SELECT model_id, substring(key, 2, length(key) - 5) AS term, right(key, 4) AS label, n
+    FROM entries WHERE kind = 'term'
+),
+totals AS (
+    SELECT model_id, max(n) FILTER (WHERE kind = 'doc_total') AS doc_total,
+           max(n) FILTER (WHERE kind = 'labels') AS n_labels, max(n) FILTER (WHERE kind = 'vocab') AS vocab_size
+    FROM entries GROUP BY model_id
+),
+stats AS (
+    SELECT t.model_id, t.key AS label, t.n AS n_tokens, coalesce(d.n, 0) AS n_docs,
+           o.doc_total, o.n_labels, o.vocab_size
+    FROM entries t
+    LEFT JOIN (SELECT model_id, substring(key, 4, 4) AS label, max(n) AS n FROM entries WHERE kind = 'docs'
+               GROUP BY ALL) d ON d.model_id = t.model_id AND d.label = t.key
+    LEFT JOIN totals o ON o.model_id = t.model_id
+    WHERE t.kind = 'tokens'
+)"""
+
+SAVED_TERM_COUNTS_SQL = f"""{_ENTRIES_SQL}
+SELECT term, label, n FROM terms WHERE model_id = 101
+"""
+
+SAVED_STATISTICS_SQL = f"""{_ENTRIES_SQL}
+SELECT label, n_tokens, n_docs, doc_total, n_labels, vocab_size FROM stats WHERE model_id = 101
+"""
+
+SAVED_CONSISTENCY_SQL = f"""{_ENTRIES_SQL},
+by_terms AS (SELECT model_id, label, sum(n)::BIGINT AS term_tokens, count(*)::BIGINT AS n_terms
+             FROM terms GROUP BY ALL),
+stored AS (SELECT model_id, key AS label, max(n) AS stored_tokens FROM entries WHERE kind = 'tokens' GROUP BY ALL)
+SELECT coalesce(s.model_id, b.model_id) AS model_id, coalesce(s.label, b.label) AS label, s.stored_tokens,
+       coalesce(b.term_tokens, 0)::BIGINT AS term_tokens, coalesce(b.n_terms, 0)::BIGINT AS n_terms,
+       coalesce(s.stored_tokens = b.term_tokens, false) AS consistent
+FROM stored s FULL JOIN by_terms b ON s.model_id = b.model_id AND s.label = b.label
+"""
+
+SAVED_DIFF_SQL = f"""{_ENTRIES_SQL},
+a AS (SELECT term, label, n FROM terms WHERE model_id = 101),
+b AS (SELECT term, label, n FROM terms WHERE model_id = 303)
+SELECT coalesce(a.term, b.term) AS term, coalesce(a.label, b.label) AS label, a.n AS n_a, b.n AS n_b
+FROM a FULL JOIN b ON a.term = b.term AND a.label = b.label
+WHERE a.n IS DISTINCT FROM b.n
+"""
+
+SAVED_MODEL_SCORES_SQL = f"""{_ENTRIES_SQL},
+test_terms AS ({inputs.TEST_TERMS_SQL}),
+classes AS (SELECT code AS label FROM topic_codes WHERE scored),
+tot AS (SELECT * FROM totals WHERE model_id = 101),
+ct AS (
+    SELECT c.label, coalesce(s.n_tokens, 0) AS n_tokens, coalesce(s.n_docs, 0) AS n_docs,
+           tot.doc_total, tot.vocab_size
+    FROM classes c LEFT JOIN (SELECT * FROM stats WHERE model_id = 101) s USING (label) CROSS JOIN tot
+),
+pairs AS (
+    SELECT tt.doc_id, ct.label, tt.tf, coalesce(tc.n, 0) AS n, ct.n_tokens, ct.n_docs, ct.doc_total, ct.vocab_size
+    FROM test_terms tt CROSS JOIN ct
+    LEFT JOIN (SELECT * FROM terms WHERE model_id = 101) tc ON tc.term = tt.term AND tc.label = ct.label
+)
+SELECT doc_id, label,
+       CASE WHEN any_value(n_docs) = 0 THEN '-inf'::DOUBLE
+            ELSE ln(any_value(n_docs) / any_value(doc_total))
+                 + sum(tf * ln((n + 1) / (n_tokens + vocab_size))) END AS log_score
+FROM pairs GROUP BY doc_id, label
+"""

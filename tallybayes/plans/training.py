@@ -206,3 +206,113 @@ def model_for_landing_window(
     )
     terms = counts.train_term_counts(line_source.documents(lines))
     return model_ops.build_model(terms).long_form()
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views under
+# their own names. Tests compare each job with its statement.
+INGEST_STORY_LINES_SQL = inputs.TRAIN_DOCS_SQL
+
+NUMBER_DOCUMENTS_SQL = """
+SELECT line_id, row_number() OVER (ORDER BY file_path, line_no, line_id) AS doc_no
+FROM (SELECT DISTINCT line_id, file_path, line_no FROM train_lines WHERE value <> '')
+"""
+
+CLEAN_TERMS_SQL = f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+toks AS (SELECT doc_id, {inputs.TOKENS_OF_TEXT_SQL} AS t FROM docs),
+occ AS (SELECT doc_id, unnest(generate_series(1, len(t))) AS pos, unnest(t) AS token FROM toks)
+SELECT doc_id, pos::BIGINT AS pos, regexp_replace(token, '[^A-Za-z0-9]', '', 'g') AS term
+FROM occ WHERE regexp_replace(token, '[^A-Za-z0-9]', '', 'g') <> ''
+"""
+
+TRAIN_TERM_COUNTS_SQL = inputs.TRAIN_TERMS_SQL
+
+COUNT_MODEL_SQL = inputs.MODEL_LONG_FORM_SQL
+
+TEST_TERM_COUNTS_SQL = inputs.TEST_TERMS_SQL
+
+SCORING_TERM_COUNTS_BY_LABEL_SQL = inputs.SCORE_TERMS_BY_LABEL_SQL
+
+VOCABULARY_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL}
+SELECT term, sum(n)::BIGINT AS total FROM term_class GROUP BY term
+"""
+
+DOC_LABEL_SIZES_SQL = f"""
+WITH train_terms AS ({inputs.TRAIN_TERMS_SQL})
+SELECT doc_id, label, count(*)::BIGINT AS n_terms FROM train_terms GROUP BY doc_id, label
+"""
+
+MODEL_SUMMARY_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL}
+SELECT s.label, s.n_tokens, s.n_docs, t.doc_total, t.n_labels, t.vocab_size
+FROM class_stats s CROSS JOIN totals t
+"""
+
+CLASS_TABLE_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL}
+SELECT label, n_tokens, n_docs, doc_total, vocab_size FROM class_table
+"""
+
+CLASS_PRIORS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL}
+SELECT label, n_docs / doc_total AS prior,
+       CASE WHEN n_docs = 0 THEN '-inf'::DOUBLE ELSE ln(n_docs / doc_total) END AS log_prior
+FROM class_table
+"""
+
+TOP_TERMS_PER_CLASS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+ranked AS (SELECT label, term, n, row_number() OVER (PARTITION BY label ORDER BY n DESC, term) AS rank
+           FROM term_class)
+SELECT label, rank::INTEGER AS rank, term, n FROM ranked WHERE rank <= 20
+"""
+
+DISCRIMINATIVE_TERMS_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL},
+vocab AS (SELECT term, sum(n) AS total FROM term_class GROUP BY term),
+all_tokens AS (SELECT sum(n_tokens) AS m_all FROM class_stats),
+cand AS (
+    SELECT tc.label, tc.term,
+           ln(((tc.n + 1) / (s.n_tokens + t.vocab_size))
+              / ((v.total - tc.n + 1) / (a.m_all - s.n_tokens + t.vocab_size))) AS log_ratio
+    FROM term_class tc JOIN class_stats s USING (label) JOIN vocab v USING (term)
+    CROSS JOIN totals t CROSS JOIN all_tokens a
+    WHERE tc.n >= 5 AND tc.label IN (SELECT label FROM classes)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY log_ratio DESC, term) AS rank FROM cand)
+SELECT label, rank::INTEGER AS rank, term, log_ratio FROM ranked WHERE rank <= 20
+"""
+
+DOC_LENGTH_BY_CLASS_SQL = f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+lens AS (SELECT doc_id, list_distinct(labels) AS labels, len({inputs.TERMS_OF_TEXT_SQL}) AS len FROM docs),
+per AS (SELECT doc_id, unnest(labels) AS label, len FROM lens WHERE len > 0)
+SELECT label, count(*)::BIGINT AS n_docs, min(len)::BIGINT AS min_terms, max(len)::BIGINT AS max_terms,
+       avg(len)::DOUBLE AS avg_terms
+FROM per GROUP BY label
+"""
+
+LABEL_COOCCURRENCE_SQL = f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+per AS (SELECT DISTINCT doc_id, unnest(labels) AS label FROM docs)
+SELECT a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS n_docs
+FROM per a JOIN per b ON a.doc_id = b.doc_id AND a.label < b.label
+GROUP BY a.label, b.label
+"""
+
+CLASS_PRIORS_BY_MONTH_SQL = f"""
+WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
+per AS (
+    SELECT DISTINCT doc_id, strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS month, unnest(labels) AS label
+    FROM docs WHERE len({inputs.TERMS_OF_TEXT_SQL}) > 0
+),
+counted AS (SELECT month, label, count(*)::BIGINT AS n_docs FROM per GROUP BY month, label)
+SELECT month, label, n_docs, n_docs / sum(n_docs) OVER (PARTITION BY month) AS prior FROM counted
+"""
+
+MODEL_FOR_LANDING_WINDOW_SQL = inputs.MODEL_LONG_FORM_SQL.replace(
+    "FROM train_lines WHERE value <> ''",
+    "FROM train_lines WHERE value <> '' AND landed_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00'"
+    " AND landed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'",
+)
