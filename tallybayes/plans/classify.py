@@ -67,6 +67,23 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_train_and_score(
+    spark: SparkSession, data_dir: str, stop_after: str = "test_terms"
+) -> DataFrame:
+    """The workflow run in two parts into one output folder: the first run stops after
+    ``stop_after``; the second, started with the same arguments, skips the stages already
+    published and finishes. Its scores equal an uninterrupted run's."""
+    out = storage.new_run_dir(spark, "train-and-score")
+    args = (
+        inputs.train_lines(spark, data_dir),
+        inputs.score_lines(spark, data_dir),
+        inputs.scored_classes(spark, data_dir),
+        out,
+    )
+    run_workflow(spark, *args, stop_after=stop_after)
+    return run_workflow(spark, *args)
+
+
 def predict_best_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(spark, data_dir)
 

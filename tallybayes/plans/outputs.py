@@ -1,0 +1,114 @@
+"""Writing stage outputs in the original ``key<TAB>value`` text layouts, shard by shard.
+
+The original workflow ran each stage as a MapReduce job with ten reducers. A reducer's
+shard holds the keys whose Java ``Text`` hash lands on it, in byte order, one
+``key<TAB>value`` line each. Here the shard of a key is computed with built-in expressions
+(the 31-based hash over the key's UTF-8 bytes), every shard is written as one sorted file,
+and document numbers are the dense file-order numbers of ``number_documents``, which are the
+numbers a single line reader hands out.
+
+Layouts:
+
+* training term counts: ``<doc>_<LABEL><term>``  count
+* count model:          the saved-model keys (see ``sources.saved_model``)  count
+* test term counts:     ``<term><LABEL>_<doc>``  count, once per true label
+* scores:               ``<LABEL>:<doc>``  score
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybayes.operators import counts, scoring
+from tallybayes.operators.model import build_model
+from tallybayes.operators.numbering import number_rows
+from tallybayes.plans import inputs
+from tallybayes.sources import lines as line_source
+from tallybayes.sources import saved_model, storage
+
+REDUCERS = 10
+_MASK32 = (1 << 32) - 1
+
+
+def text_hash_shard(key: Column, shards: int = REDUCERS) -> Column:
+    """The reducer a key goes to: (hash & 0x7fffffff) mod ``shards``, where hash starts at 1
+    and takes 31 * hash + b for every UTF-8 byte b read as a signed value, in 32 bits."""
+    hex_pairs = F.regexp_extract_all(F.hex(F.encode(key, "UTF-8")), F.lit("(..)"), 1)
+    byte_vals = F.transform(hex_pairs, lambda h: F.conv(h, 16, 10).cast("long"))
+    h = F.aggregate(
+        byte_vals,
+        F.lit(1).cast("long"),
+        lambda acc, b: F.pmod(
+            acc * 31 + F.when(b >= 128, b - 256).otherwise(b), F.lit(_MASK32 + 1)
+        ),
+    )
+    return F.pmod(h.bitwiseAND(0x7FFFFFFF), F.lit(shards)).cast("int")
+
+
+def numbered_docs(lines: DataFrame) -> DataFrame:
+    """Documents of ``lines`` with ``doc_no``: their dense position in file order."""
+    docs = line_source.documents(lines)
+    order = number_rows(docs.select("doc_id", "file_path", "line_no"), ["file_path", "line_no", "doc_id"], "doc_no")
+    return docs.join(order.select("doc_id", "doc_no"), "doc_id")
+
+
+def _renumber(df: DataFrame, docs: DataFrame) -> DataFrame:
+    return df.join(docs.select("doc_id", "doc_no"), "doc_id")
+
+
+def keyed_lines(key: Column, value: Column) -> tuple[Column, Column]:
+    return key.alias("key"), value.cast("string").alias("value")
+
+
+def write_shards(df: DataFrame, path: str, shards: int = REDUCERS) -> None:
+    """Write (key, value) rows as ``shards`` text files of sorted ``key<TAB>value`` lines,
+    one folder per shard, published at once."""
+    out = (
+        df.select("key", "value", text_hash_shard(F.col("key"), shards).alias("shard"))
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", "key")
+        .select("shard", F.concat("key", F.lit("\t"), "value").alias("value"))
+    )
+    attempt = f"{path}.attempt-{storage.uuid.uuid4().hex[:12]}"
+    out.write.partitionBy("shard").text(attempt)
+    storage.publish(df.sparkSession, attempt, path)
+
+
+def reproduce_original_text_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stage, shard, value): every line of every stage, as written in the text layouts."""
+    out = storage.new_run_dir(spark, "text-outputs")
+    train_docs = numbered_docs(inputs.train_lines(spark, data_dir))
+    score_docs = numbered_docs(inputs.score_lines(spark, data_dir))
+    train_terms = counts.train_term_counts(train_docs)
+    model = build_model(train_terms)
+
+    tt = _renumber(train_terms, train_docs)
+    stages = {
+        "train_terms": tt.select(*keyed_lines(
+            F.concat(F.col("doc_no").cast("string"), F.lit("_"), "label", "term"), F.col("tf")
+        )),
+        "model": saved_model.model_text_lines(model).select(
+            *keyed_lines(F.split("value", "\t")[0], F.split("value", "\t")[1])
+        ),
+    }
+    test_by_label = _renumber(counts.train_term_counts(score_docs), score_docs)
+    stages["test_terms"] = test_by_label.select(*keyed_lines(
+        F.concat("term", "label", F.lit("_"), F.col("doc_no").cast("string")), F.col("tf")
+    ))
+    scores = scoring.score_documents(
+        model, counts.scoring_term_counts(score_docs), inputs.scored_classes(spark, data_dir)
+    )
+    stages["scores"] = _renumber(scores, score_docs).select(*keyed_lines(
+        F.concat("label", F.lit(":"), F.col("doc_no").cast("string")), F.col("log_score")
+    ))
+    written = []
+    for name, df in stages.items():
+        write_shards(df, f"{out}/{name}")
+        written.append(
+            spark.read.text(f"{out}/{name}").select(F.lit(name).alias("stage"), "shard", "value")
+        )
+    result = written[0]
+    for df in written[1:]:
+        result = result.unionByName(df)
+    return result

@@ -85,6 +85,9 @@ def read_model(spark: SparkSession, path: str) -> CountModel:
     return CountModel(*(storage.read_stage(spark, f"{path}/{n}") for n in ("term_class", "class_stats", "totals")))
 
 
+STAGES = ("train_terms", "model", "test_terms", "term_groups", "scores")
+
+
 def train_and_score(
     spark: SparkSession,
     train_lines: DataFrame,
@@ -92,24 +95,39 @@ def train_and_score(
     classes: DataFrame | None,
     out_dir: str,
     log: list | None = None,
-) -> DataFrame:
-    """Run (or resume) every stage into ``out_dir`` and return the written scores."""
+    stop_after: str | None = None,
+) -> DataFrame | None:
+    """Run (or resume) every stage into ``out_dir`` and return the written scores.
+
+    ``stop_after`` names a stage after which the run stops (returning None), for running
+    the workflow in parts; starting it again with the same ``out_dir`` goes on from there.
+    """
+    if stop_after is not None and stop_after not in STAGES:
+        raise ValueError(f"unknown stage {stop_after!r}; stages are {', '.join(STAGES)}")
     train_terms = run_stage(
         spark,
         f"{out_dir}/train_terms",
         lambda: counts.train_term_counts(line_source.documents(train_lines)),
         log,
     )
+    if stop_after == "train_terms":
+        return None
     model = write_model(spark, train_terms, f"{out_dir}/model", log)
+    if stop_after == "model":
+        return None
     test_terms = run_stage(
         spark,
         f"{out_dir}/test_terms",
         lambda: counts.scoring_term_counts(line_source.documents(score_lines)),
         log,
     )
+    if stop_after == "test_terms":
+        return None
     groups = run_stage(
         spark, f"{out_dir}/term_groups", lambda: scoring.term_groups(model, test_terms), log
     )
+    if stop_after == "term_groups":
+        return None
     return run_stage(
         spark,
         f"{out_dir}/scores",
