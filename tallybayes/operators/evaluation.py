@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallybayes.functions import text
 from tallybayes.operators import scoring
 from tallybayes.operators.model import CountModel, class_table, log_prior, model_totals
+from tallybayes.sources.storage import materialize
 
 MODEL = "model"
 
@@ -107,9 +108,11 @@ def grouped_models(
 
     ``train_terms`` carries a ``group`` column per document; ``members`` maps a group value
     (column ``group``) to the array of models that include it. Returns the keyed model and
-    (model, n_train_docs): distinct training documents per model.
+    (model, n_train_docs): distinct training documents per model. The per-group counts are
+    saved once and every keyed table is saved too, since scoring reads each of them in
+    several branches.
     """
-    tt = train_terms.withColumn("group", group)
+    tt = materialize(train_terms.withColumn("group", group), "grouped-train-terms")
     g_terms = tt.groupBy("group", "term", "label").agg(F.sum("tf").alias("n"))
     term_class = (
         g_terms.select(F.explode(members).alias(MODEL), "term", "label", "n")
@@ -134,7 +137,12 @@ def grouped_models(
         .groupBy(MODEL)
         .agg(F.sum("n").alias("n_train_docs"))
     )
-    return CountModel(term_class, class_stats, totals), n_train
+    keyed = CountModel(
+        materialize(term_class, "keyed-term-class"),
+        materialize(class_stats, "keyed-class-stats"),
+        materialize(totals, "keyed-totals"),
+    )
+    return keyed, materialize(n_train, "keyed-train-sizes")
 
 
 def keyed_accuracy(
@@ -174,7 +182,7 @@ def alpha_sweep_scores(
     one scoring pass instead of one per alpha. Priors stay unsmoothed.
     """
     table = class_table(model, classes)
-    labels = scoring.class_labels(table)
+    labels = scoring.class_labels(classes)
     if labels is None:
         raise ValueError("an alpha sweep needs a bounded class list")
     joined = scoring.join_counts(test_terms, model)

@@ -71,7 +71,9 @@ def score_documents(
     table = class_table(model, classes, keys)
     joined = term_counts if term_counts is not None else join_counts(test_terms, model, keys)
     joined = joined.where(F.col("doc_id").isNotNull())
-    labels = class_labels(table)
+    # The class list alone decides the columns: reading it costs a scan of the (small) class
+    # table, while the class statistics would need the whole model to be built first.
+    labels = class_labels(classes if classes is not None else model.class_stats)
     a = float(alpha)
     if labels is None:
         return _score_sparse(joined, table, keys, a, doc_weights)

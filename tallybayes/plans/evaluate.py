@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallybayes.functions import time as utc
 from tallybayes.operators import counts, evaluation, scoring
 from tallybayes.operators.evaluation import MODEL
-from tallybayes.operators.model import build_model
 from tallybayes.plans import classify, inputs
 from tallybayes.plans.classify import predictions
+from tallybayes.plans.workflow import fit_and_save
 
 SWEEP_ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0)
 BACKTEST_MONTHS = ("2026-02", "2026-03", "2026-04", "2026-05", "2026-06")
@@ -50,7 +50,7 @@ def _held_out(docs: DataFrame) -> DataFrame:
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """(n_docs, n_correct, accuracy): train on line_id mod 5 <> 0, judge the rest."""
     docs = inputs.train_docs(spark, data_dir)
-    model = build_model(counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
+    model = fit_and_save(spark, counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
     test = _held_out(docs.where(F.col("doc_id") % 5 == 0))
     scores = scoring.score_documents(
         model, counts.scoring_term_counts(test), inputs.scored_classes(spark, data_dir)
@@ -63,7 +63,7 @@ def smoothing_sweep(
 ) -> DataFrame:
     """(alpha, n_docs, n_correct, accuracy) of the hold-out split for each smoothing strength."""
     docs = inputs.train_docs(spark, data_dir)
-    model = build_model(counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
+    model = fit_and_save(spark, counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
     test = _held_out(docs.where(F.col("doc_id") % 5 == 0))
     scores = evaluation.alpha_sweep_scores(
         model, counts.scoring_term_counts(test), inputs.scored_classes(spark, data_dir), alphas
@@ -140,7 +140,7 @@ def tuned_topic_classifier(
     for a, acc in sorted(by_alpha.items()):
         if acc >= by_alpha.get(best, 0.0) + 0.005:
             best = a
-    model = build_model(inputs.train_terms(spark, data_dir))
+    model = fit_and_save(spark, inputs.train_terms(spark, data_dir))
     scores = scoring.score_documents(
         model,
         inputs.test_terms(spark, data_dir),

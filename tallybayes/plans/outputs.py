@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.operators import counts, scoring
-from tallybayes.operators.model import build_model
 from tallybayes.operators.numbering import number_rows
 from tallybayes.plans import inputs
+from tallybayes.plans.workflow import fit_and_save
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import saved_model, storage
 
@@ -49,7 +49,9 @@ def text_hash_shard(key: Column, shards: int = REDUCERS) -> Column:
 def numbered_docs(lines: DataFrame) -> DataFrame:
     """Documents of ``lines`` with ``doc_no``: their dense position in file order."""
     docs = line_source.documents(lines)
-    order = number_rows(docs.select("doc_id", "file_path", "line_no"), ["file_path", "line_no", "doc_id"], "doc_no")
+    order = number_rows(
+        docs.select("doc_id", "file_path", "line_no"), ["file_path", "line_no", "doc_id"], "doc_no"
+    )
     return docs.join(order.select("doc_id", "doc_no"), "doc_id")
 
 
@@ -81,7 +83,7 @@ def reproduce_original_text_outputs(spark: SparkSession, data_dir: str) -> DataF
     train_docs = numbered_docs(inputs.train_lines(spark, data_dir))
     score_docs = numbered_docs(inputs.score_lines(spark, data_dir))
     train_terms = counts.train_term_counts(train_docs)
-    model = build_model(train_terms)
+    model = fit_and_save(spark, train_terms, "text-output-model")
 
     tt = _renumber(train_terms, train_docs)
     stages = {

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallybayes.operators import scoring
 from tallybayes.plans import inputs
 from tallybayes.plans.classify import scores as classify_scores
-from tallybayes.plans.training import fitted_model
-from tallybayes.plans.workflow import run_stage
+from tallybayes.plans.workflow import run_stage, write_model
 from tallybayes.sources import saved_model, storage
 
 log = logging.getLogger(__name__)
@@ -105,11 +104,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_id: int = 1
 
 
 def save_model_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(value): the lines of the trained model written in the text layout."""
-    lines = saved_model.model_text_lines(fitted_model(spark, data_dir))
+    """(value): the lines of the trained model written in the text layout.
+
+    The model is built and saved once as tables; the label check and the text rendering
+    then read the saved tables, so the training lines are counted only once.
+    """
     out = storage.new_run_dir(spark, "model-text")
+    model = write_model(spark, inputs.train_terms(spark, data_dir), f"{out}/tables")
     path = f"{out}/model"
-    storage.write_stage(lines, path, fmt="text")
+    storage.write_stage(saved_model.model_text_lines(model), path, fmt="text")
     return storage.read_stage(spark, path, fmt="text")
 
 

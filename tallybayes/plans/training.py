@@ -16,14 +16,18 @@ from tallybayes.operators.model import CountModel
 from tallybayes.operators.numbering import number_rows
 from tallybayes.operators.ranking import top_k
 from tallybayes.plans import inputs
-from tallybayes.plans.workflow import run_stage, write_model
+from tallybayes.plans.workflow import fit_and_save, run_stage, write_model
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import storage
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> CountModel:
-    """The count model over all training lines, as a lazy plan (nothing written)."""
-    return model_ops.build_model(inputs.train_terms(spark, data_dir))
+    """The count model over all training lines, saved once under the shared folder.
+
+    The model feeds several branches of every scoring plan (term counts, class statistics,
+    vocabulary size); saving it means the training lines are tokenized and counted once.
+    """
+    return fit_and_save(spark, inputs.train_terms(spark, data_dir))
 
 
 def ingest_story_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def model_for_landing_window(
         (F.col("landed_at") >= utc.utc_instant(start)) & (F.col("landed_at") < utc.utc_instant(end))
     )
     terms = counts.train_term_counts(line_source.documents(lines))
-    return model_ops.build_model(terms).long_form()
+    return fit_and_save(spark, terms, "window-model").long_form()
 
 
 # Reference SQL (DuckDB) for the jobs above, over the input tables registered as views under

@@ -139,3 +139,15 @@ def train_and_score(
 def sorted_scores(scores: DataFrame) -> DataFrame:
     """Scores in the order of the original output files: by label, then doc_id as a number."""
     return scores.orderBy(F.col("label"), F.col("doc_id"))
+
+
+def fit_and_save(spark: SparkSession, train_terms: DataFrame, name: str = "fitted-model") -> CountModel:
+    """Save the training term counts and the model built from them in a fresh folder under
+    the shared folder, and return the saved model.
+
+    The model feeds several branches of every plan that reads it (term counts, class
+    statistics, vocabulary size); saving it means the training lines are counted once.
+    """
+    out = storage.new_run_dir(spark, name)
+    saved_terms = run_stage(spark, f"{out}/train_terms", lambda: train_terms)
+    return write_model(spark, saved_terms, f"{out}/model")

@@ -105,3 +105,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputation from the raw input (and long iterative plans stay short)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan (the term counts
+    feed the term table, the document counts and the vocabulary): it is computed once, and
+    a lost executor re-reads it instead of recomputing it from the raw lines.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/{name}"
+    write_stage(df, path)
+    return read_stage(spark, path)
