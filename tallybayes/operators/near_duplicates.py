@@ -37,10 +37,11 @@ def shingles(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 def signatures(shingled: DataFrame, n_hashes: int, seed: int = 7) -> DataFrame:
     """(doc_id, sig): ``n_hashes`` MinHash values, one per seeded 64-bit xxHash."""
-    sig = F.array(*[
-        F.array_min(F.transform("shingles", lambda s, i=i: F.xxhash64(F.lit(seed + i), s)))
-        for i in range(n_hashes)
-    ])
+
+    def min_hash(k: int) -> F.Column:
+        return F.array_min(F.transform("shingles", lambda s: F.xxhash64(F.lit(k), s)))
+
+    sig = F.array(*[min_hash(seed + i) for i in range(n_hashes)])
     return shingled.select("doc_id", sig.alias("sig"))
 
 
