@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybayes.functions import text
 from tallybayes.functions import time as utc
-from tallybayes.operators import counts, scoring
+from tallybayes.operators import asof, counts, scoring
 from tallybayes.operators.model import CountModel
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import model_store
@@ -168,3 +168,37 @@ def predictions_by_hour(spark: SparkSession, sink: str) -> DataFrame:
     return read_batches(spark, sink).groupBy("hour", "label").agg(
         F.sum("n_docs").cast("long").alias("n_docs")
     )
+
+
+def start_asof_scoring(
+    train_stream: DataFrame,
+    score_stream: DataFrame,
+    labels: list[str],
+    events: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Score each incoming line with the model of every training line landed before it.
+
+    Both streams arrive in landing order, merged into one. Each micro-batch saves its
+    training lines under ``events`` (one folder per batch), then scores its lines to be
+    scored against all training lines saved so far with exact as-of sums over landing time
+    (``operators.asof``), so a training line landed later in the same batch never counts.
+    """
+    tagged = train_stream.withColumn("_train", F.lit(True)).unionByName(
+        score_stream.withColumn("_train", F.lit(False))
+    )
+    once = tagged.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(
+        ["_train", "line_id"]
+    )
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _overwrite_batch(batch.where(F.col("_train")).drop("_train"), events, batch_id)
+        trained = spark.read.parquet(events).where(F.col("batch") <= batch_id).drop("batch")
+        new_docs = line_source.documents(batch.where(~F.col("_train")).drop("_train"))
+        scores = asof.asof_scores(line_source.documents(trained), new_docs, labels)
+        _overwrite_batch(scores, sink, batch_id)
+
+    return _run(once.writeStream.foreachBatch(score_batch), checkpoint, available_now)
