@@ -191,16 +191,23 @@ def low_margin(scores: DataFrame, max_margin: float = 1.0) -> DataFrame:
     ).select("doc_id", "best_label", "second_label", margin.alias("margin"))
 
 
+def _each_class(classes: DataFrame) -> F.Column:
+    """An array of the (bounded) class list, to expand a row over every class in place."""
+    labels = class_labels(classes)
+    if labels is None:
+        raise ValueError(f"more than {MAX_CLASS_COLUMNS} classes; use the sparse scoring form")
+    return F.array(*[F.lit(c) for c in labels])
+
+
 def lookup_term_counts(
     model: CountModel, test_terms: DataFrame, classes: DataFrame
 ) -> DataFrame:
     """(doc_id, term, label, tf, n): every test term paired with every class and its count,
     0 when the model lacks the pair. Model-only terms give no rows."""
     joined = join_counts(test_terms, model)
-    wanted = F.broadcast(classes.select("label").distinct())
-    return joined.crossJoin(wanted).select(
-        "doc_id", "term", "label", "tf", count_of(F.col("label")).alias("n")
-    )
+    return joined.select(
+        "doc_id", "term", F.explode(_each_class(classes)).alias("label"), "tf", "counts"
+    ).select("doc_id", "term", "label", "tf", count_of(F.col("label")).alias("n"))
 
 
 def term_contributions(
@@ -221,9 +228,10 @@ def term_likelihoods(model: CountModel, terms: DataFrame, classes: DataFrame) ->
     """(term, label, n, log_likelihood) for each given term and class, unseen pairs included."""
     distinct_terms = terms.select("term").distinct()
     joined = distinct_terms.join(counts_by_term(model.term_class), "term", "left")
+    per_class = joined.select("term", "counts", F.explode(_each_class(classes)).alias("label"))
     table = F.broadcast(class_table(model, classes))
     n = count_of(F.col("label"))
-    return joined.crossJoin(table).select(
+    return per_class.join(table, "label").select(
         "term",
         "label",
         n.alias("n"),

@@ -124,16 +124,17 @@ def discriminative_terms(
     other trained labels pooled, each with at least ``min_count`` occurrences in the class."""
     model = fitted_model(spark, data_dir)
     classes = inputs.scored_classes(spark, data_dir)
-    stats = model.class_stats.join(F.broadcast(classes), "label").crossJoin(
-        F.broadcast(model.totals.select("vocab_size"))
-    )
     grand_tokens = model.class_stats.agg(F.sum("n_tokens").alias("_all_tokens"))
+    stats = (
+        model.class_stats.join(F.broadcast(classes), "label")
+        .crossJoin(F.broadcast(model.totals.select("vocab_size")))
+        .crossJoin(F.broadcast(grand_tokens))
+    )
     term_totals = model_ops.vocabulary(model.term_class)
     cand = (
         model.term_class.where(F.col("n") >= min_count)
         .join(F.broadcast(stats), "label")
         .join(term_totals, "term")
-        .crossJoin(F.broadcast(grand_tokens))
     )
     p = (F.col("n") + 1) / (F.col("n_tokens") + F.col("vocab_size"))
     q = (F.col("total") - F.col("n") + 1) / (
