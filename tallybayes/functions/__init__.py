@@ -4,6 +4,7 @@ from tallybayes.functions.text import (
     LABEL_PATTERN,
     body,
     clean,
+    each,
     header,
     header_codes,
     is_blank,
@@ -17,6 +18,7 @@ __all__ = [
     "LABEL_PATTERN",
     "body",
     "clean",
+    "each",
     "header",
     "header_codes",
     "is_blank",

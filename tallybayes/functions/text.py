@@ -75,3 +75,15 @@ def header_codes(header_col: str | Column) -> Column:
 def is_label(code: str | Column) -> Column:
     """True when the whole code is one ASCII letter followed by CAT."""
     return _col(code).rlike(f"^{LABEL_PATTERN}$")
+
+
+def each(array: str | Column) -> Column:
+    """One row per element, for use with ``where(<alias>.isNotNull())`` right after.
+
+    Exploding an array makes the optimizer add a ``size(array) > 0`` filter below the
+    generator, which evaluates the array expression (for terms: two regex passes over the
+    whole text) a second time. The outer form adds no such filter; its single null row for
+    an empty array is dropped by the caller's null check, so the rows are the same and every
+    text is cleaned once.
+    """
+    return F.explode_outer(_col(array))

@@ -102,9 +102,10 @@ def asof_scores(train_docs: DataFrame, score_docs: DataFrame, labels: Sequence[s
         ))
     )
 
-    test_terms = score_docs.select(
-        "doc_id", F.col("landed_at").alias("time"), F.explode(text.terms("text")).alias("term")
-    ).groupBy("doc_id", "time", "term").agg(F.count(F.lit(1)).alias("tf"))
+    occurrences = score_docs.select(
+        "doc_id", F.col("landed_at").alias("time"), text.each(text.terms("text")).alias("term")
+    ).where(F.col("term").isNotNull())
+    test_terms = occurrences.groupBy("doc_id", "time", "term").agg(F.count(F.lit(1)).alias("tf"))
     doc_times = test_terms.select("time").distinct()
     class_queries = doc_times.select(
         F.explode(F.array_union(classes, F.array(F.lit(_ALL)))).alias("label"), "time"

@@ -20,7 +20,9 @@ def cleaned_terms(docs: DataFrame) -> DataFrame:
 
     Positions count every whitespace-separated token, including those that clean away.
     """
-    toks = docs.select("doc_id", F.posexplode(text.tokens("text")).alias("pos0", "token"))
+    toks = docs.select(
+        "doc_id", F.posexplode_outer(text.tokens("text")).alias("pos0", "token")
+    ).where(F.col("token").isNotNull())
     return (
         toks.select(
             "doc_id",
@@ -41,14 +43,17 @@ def train_term_counts(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     exploded = (
         docs.select(*keys, "doc_id", "labels", text.terms("text").alias("terms"))
         .select(*keys, "doc_id", F.explode("labels").alias("label"), "terms")
-        .select(*keys, "doc_id", "label", F.explode("terms").alias("term"))
+        .select(*keys, "doc_id", "label", text.each("terms").alias("term"))
+        .where(F.col("term").isNotNull())
     )
     return exploded.groupBy(*keys, "doc_id", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def scoring_term_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, term, tf) for every document with at least one term; labels are ignored."""
-    exploded = docs.select("doc_id", F.explode(text.terms("text")).alias("term"))
+    exploded = docs.select("doc_id", text.each(text.terms("text")).alias("term")).where(
+        F.col("term").isNotNull()
+    )
     return exploded.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

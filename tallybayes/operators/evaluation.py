@@ -165,7 +165,9 @@ def keyed_accuracy(
 
 def keyed_test_terms(docs: DataFrame) -> DataFrame:
     """(model, doc_id, term, tf) of documents carrying a ``model`` column."""
-    occ = docs.select(MODEL, "doc_id", F.explode(text.terms("text")).alias("term"))
+    occ = docs.select(MODEL, "doc_id", text.each(text.terms("text")).alias("term")).where(
+        F.col("term").isNotNull()
+    )
     return occ.groupBy(MODEL, "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -21,7 +21,9 @@ def term_occurrences(docs: DataFrame, labelled_only: bool = True) -> DataFrame:
     """(doc_id, term) for every term occurrence of the documents (labels not multiplied)."""
     if labelled_only:
         docs = docs.where(F.size("labels") > 0)
-    return docs.select("doc_id", F.explode(text.terms("text")).alias("term"))
+    return docs.select("doc_id", text.each(text.terms("text")).alias("term")).where(
+        F.col("term").isNotNull()
+    )
 
 
 def approx_vocabulary_size(docs: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def approx_distinct_terms_per_label(docs: DataFrame) -> DataFrame:
     corpus costs one fixed-size sketch per task in the shuffle.
     """
     labelled = docs.select(F.explode(F.array_distinct("labels")).alias("label"), "text")
-    occ = labelled.select("label", F.explode(text.terms("text")).alias("term"))
+    occ = labelled.select("label", text.each(text.terms("text")).alias("term")).where(
+        F.col("term").isNotNull()
+    )
     return occ.groupBy("label").agg(
         F.approx_count_distinct("term", DISTINCT_RSD).cast("long").alias("distinct_estimate")
     )
@@ -59,8 +63,8 @@ def approx_top_terms(
     top lists are ordered limits, which Spark runs as a per-task top-k before one small merge.
     """
     weighted = docs.where(F.size("labels") > 0).select(
-        F.size("labels").cast("long").alias("w"), F.explode(text.terms("text")).alias("term")
-    )
+        F.size("labels").cast("long").alias("w"), text.each(text.terms("text")).alias("term")
+    ).where(F.col("term").isNotNull())
     total = weighted.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
     fraction = 1.0 if total <= sample_rows else sample_rows / total
     sampled = weighted.sample(False, fraction, seed) if fraction < 1.0 else weighted
