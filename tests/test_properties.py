@@ -225,3 +225,24 @@ def test_near_duplicates_against_exact_jaccard(spark):
                 assert groups[i] != groups[j] or any(
                     jac(i, k) >= 0.5 and jac(k, j) >= 0.5 for k in ids
                 )
+
+
+def test_text_outputs_shard_by_key_hash_and_reload(spark, small, fitted):
+    out = outputs.reproduce_original_text_outputs(spark, small).collect()
+    assert {r["stage"] for r in out} == {"train_terms", "model", "test_terms", "scores"}
+    for r in out:
+        key = r["value"].split("\t")[0]
+        assert r["shard"] == _java_text_hash(key) % outputs.REDUCERS
+    model_lines = [r["value"] for r in out if r["stage"] == "model"]
+    table = spark.createDataFrame(
+        [(9, 0, i + 1, v) for i, v in enumerate(model_lines)],
+        "model_id long, shard int, line_no long, value string",
+    )
+    reloaded = saved_model.load_model(table, 9)
+    assert_same_rows(
+        reloaded.term_class.select("term", "label", "n").collect(),
+        fitted.term_class.select("term", "label", "n").collect(),
+        "model text stage",
+    )
+    n_scores = sum(1 for r in out if r["stage"] == "scores")
+    assert n_scores == classify.scores(spark, small).count()
