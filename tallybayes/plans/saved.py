@@ -15,7 +15,7 @@ from tallybayes.operators import scoring
 from tallybayes.plans import inputs
 from tallybayes.plans.classify import scores as classify_scores
 from tallybayes.plans.workflow import run_stage, write_model
-from tallybayes.sources import saved_model, storage
+from tallybayes.sources import saved_model, storage, text_files
 
 log = logging.getLogger(__name__)
 
@@ -111,30 +111,14 @@ def save_model_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = storage.new_run_dir(spark, "model-text")
     model = write_model(spark, inputs.train_terms(spark, data_dir), f"{out}/tables")
-    path = f"{out}/model"
-    storage.write_stage(saved_model.model_text_lines(model), path, fmt="text")
+    path = text_files.save_model(model, f"{out}/model", fmt="text")
     return storage.read_stage(spark, path, fmt="text")
 
 
-def score_text_lines(scores: DataFrame) -> DataFrame:
-    """(value): ``LABEL:doc_id<TAB>score`` for every score row; -Infinity is spelled out."""
-    return scores.select(
-        F.concat(
-            "label",
-            F.lit(":"),
-            F.col("doc_id").cast("string"),
-            F.lit("\t"),
-            F.col("log_score").cast("string"),
-        ).alias("value")
-    )
-
-
 def write_scores_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """(value): the scores written as text lines in label, then doc_id order."""
-    ordered = classify_scores(spark, data_dir).orderBy("label", "doc_id")
     out = storage.new_run_dir(spark, "score-text")
-    path = f"{out}/scores"
-    storage.write_stage(score_text_lines(ordered), path, fmt="text")
+    path = text_files.write_scores(classify_scores(spark, data_dir), f"{out}/scores", fmt="text")
     return storage.read_stage(spark, path, fmt="text")
 
 

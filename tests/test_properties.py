@@ -246,3 +246,35 @@ def test_text_outputs_shard_by_key_hash_and_reload(spark, small, fitted):
     )
     n_scores = sum(1 for r in out if r["stage"] == "scores")
     assert n_scores == classify.scores(spark, small).count()
+
+
+def test_text_files_end_to_end(spark, tmp_path):
+    from tallybayes.sources import text_files
+
+    train_dir = tmp_path / "train"
+    train_dir.mkdir()
+    # Made-up story lines: the textbook example split over two files.
+    (train_dir / "a.txt").write_text("CCAT\tChinese Beijing Chinese\nCCAT\tChinese Chinese Shanghai\n\n")
+    (train_dir / "b.txt").write_text("CCAT\tChinese Macao\nMCAT\tTokyo Japan Chinese\n")
+    (tmp_path / "test.txt").write_text("CCAT\tChinese Chinese Chinese Tokyo Japan\n")
+    train = text_files.read_text_lines(spark, str(train_dir))
+    rows = sorted((r["file_path"].split("/")[-1], r["line_no"], r["line_id"]) for r in train.collect())
+    assert [(f, n) for f, n, _ in rows] == [("a.txt", 1), ("a.txt", 2), ("a.txt", 3), ("b.txt", 1), ("b.txt", 2)]
+    assert [i for _, _, i in rows] == [1, 2, 3, 4, 5]
+
+    model = model_ops.build_model(counts.train_term_counts(line_source.documents(train)))
+    out = storage.new_run_dir(spark, "text-files")
+    text_files.save_model(model, f"{out}/model.txt", fmt="text")
+    text_files.save_model(model, f"{out}/model.parquet")
+    test_docs = line_source.documents(text_files.read_text_lines(spark, str(tmp_path / "test.txt")))
+    classes = spark.createDataFrame([("CCAT",), ("MCAT",)], "label string")
+    for fmt, path in (("text", f"{out}/model.txt"), ("parquet", f"{out}/model.parquet")):
+        loaded = text_files.load_model(spark, path, fmt)
+        scores = scoring.score_documents(loaded, counts.scoring_term_counts(test_docs), classes)
+        got = {r["label"]: r["log_score"] for r in scores.collect()}
+        assert got["CCAT"] == pytest.approx(-8.10769031284391, rel=1e-12)
+        assert got["MCAT"] == pytest.approx(-8.90668134500126, rel=1e-12)
+    text_files.write_scores(scores, f"{out}/scores.txt", fmt="text")
+    lines = sorted(r["value"] for r in spark.read.text(f"{out}/scores.txt").collect())
+    assert [line.split("\t")[0] for line in lines] == ["CCAT:1", "MCAT:1"]
+    assert float(lines[0].split("\t")[1]) == pytest.approx(-8.10769031284391, rel=1e-12)
