@@ -29,7 +29,7 @@ def truth(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def judged(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def marked(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Predictions of labelled documents with ``correct``: the prediction is a true label.
 
     Keys that the documents carry too (such as a model column) match a document within its
@@ -43,7 +43,7 @@ def judged(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) ->
 
 def accuracy(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, n_docs, n_correct, accuracy) over predicted documents that have labels."""
-    j = judged(predictions, docs, keys)
+    j = marked(predictions, docs, keys)
     agg = j.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count(F.when(F.col("correct"), 1)).alias("n_correct"),
@@ -56,7 +56,7 @@ def accuracy(predictions: DataFrame, docs: DataFrame, keys: Sequence[str] = ())
 
 def overall_accuracy(predictions: DataFrame, docs: DataFrame) -> DataFrame:
     """One row even when nothing was predicted (accuracy then null)."""
-    j = judged(predictions, docs)
+    j = marked(predictions, docs)
     return j.agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count(F.when(F.col("correct"), 1)).alias("n_correct"),
@@ -65,7 +65,7 @@ def overall_accuracy(predictions: DataFrame, docs: DataFrame) -> DataFrame:
 
 def confusion(predictions: DataFrame, docs: DataFrame) -> DataFrame:
     """(true_label, predicted_label, n_docs): one observation per document and true label."""
-    j = judged(predictions, docs)
+    j = marked(predictions, docs)
     return (
         j.select(F.explode("labels").alias("true_label"), F.col("label").alias("predicted_label"))
         .groupBy("true_label", "predicted_label")
@@ -75,7 +75,7 @@ def confusion(predictions: DataFrame, docs: DataFrame) -> DataFrame:
 
 def precision_recall(predictions: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(label, tp, n_predicted, n_true, precision, recall, f1) for each class."""
-    j = judged(predictions, docs)
+    j = marked(predictions, docs)
     predicted = j.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_predicted"),
         F.count(F.when(F.col("correct"), 1)).alias("tp"),

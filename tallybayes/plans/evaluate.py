@@ -43,12 +43,12 @@ def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(docs: DataFrame) -> DataFrame:
-    """Documents that can be judged: at least one label (terms are checked by scoring)."""
+    """Documents that can be checked: at least one label (terms are checked by scoring)."""
     return docs.where(F.size("labels") > 0)
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(n_docs, n_correct, accuracy): train on line_id mod 5 <> 0, judge the rest."""
+    """(n_docs, n_correct, accuracy): train on line_id mod 5 <> 0, check the rest."""
     docs = inputs.train_docs(spark, data_dir)
     model = fit_and_save(spark, counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
     test = _held_out(docs.where(F.col("doc_id") % 5 == 0))
@@ -89,7 +89,7 @@ def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = 5)
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """(k, n_train_docs, n_docs, n_correct, accuracy): model k is trained on documents with
-    1 <= line_id mod 10 <= k and judged on line_id mod 10 = 0."""
+    1 <= line_id mod 10 <= k and checked on line_id mod 10 = 0."""
     docs = inputs.train_docs(spark, data_dir)
     terms = counts.train_term_counts(docs.where(F.col("doc_id") % 10 != 0))
     group = (F.col("doc_id") % 10).cast("int")
@@ -107,7 +107,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(
     spark: SparkSession, data_dir: str, months: tuple[str, ...] = BACKTEST_MONTHS
 ) -> DataFrame:
-    """(month, n_train_docs, n_docs, n_correct, accuracy): month m's documents judged by the
+    """(month, n_train_docs, n_docs, n_correct, accuracy): month m's documents checked by the
     model of every document landed before m begins, for each listed month."""
     docs = inputs.train_docs(spark, data_dir).withColumn("_month", utc.utc_month("landed_at"))
     terms = counts.train_term_counts(docs, keys=["_month"])
@@ -151,24 +151,24 @@ def tuned_topic_classifier(
 
 
 # Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
-_JUDGED_SQL = f"""
+_MARKED_SQL = f"""
 WITH s AS ({classify.BEST_CLASS_SQL}),
 d AS (SELECT doc_id, list_distinct(labels) AS labels FROM ({inputs.SCORE_DOCS_SQL}) x WHERE len(labels) > 0),
 j AS (SELECT s.doc_id, s.label, d.labels, list_contains(d.labels, s.label) AS correct FROM s JOIN d USING (doc_id))"""
 
-ACCURACY_SQL = f"""{_JUDGED_SQL}
+ACCURACY_SQL = f"""{_MARKED_SQL}
 SELECT count(*)::BIGINT AS n_docs, count(*) FILTER (WHERE correct)::BIGINT AS n_correct,
        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE correct) / count(*) END AS accuracy
 FROM j
 """
 
-CONFUSION_SQL = f"""{_JUDGED_SQL}
+CONFUSION_SQL = f"""{_MARKED_SQL}
 SELECT true_label, predicted_label, count(*)::BIGINT AS n_docs
 FROM (SELECT unnest(labels) AS true_label, label AS predicted_label FROM j) x
 GROUP BY true_label, predicted_label
 """
 
-PRECISION_RECALL_SQL = f"""{_JUDGED_SQL},
+PRECISION_RECALL_SQL = f"""{_MARKED_SQL},
 classes AS (SELECT code AS label FROM topic_codes WHERE scored),
 p AS (SELECT label, count(*) AS n_predicted, count(*) FILTER (WHERE correct) AS tp FROM j GROUP BY label),
 t AS (SELECT label, count(*) AS n_true FROM (SELECT unnest(labels) AS label FROM j) x GROUP BY label),
@@ -187,7 +187,7 @@ def _keyed_accuracy_sql(
     members: str, test_model: str, test_where: str, alphas: str = "[1.0]::DOUBLE[]"
 ) -> str:
     """Models keyed by ``model``: a training document joins every model in ``members``; a
-    test document (``test_where``) is judged by model ``test_model``; one row per (model,
+    test document (``test_where``) is checked by model ``test_model``; one row per (model,
     alpha) with n_train_docs, n_docs, n_correct and accuracy."""
     return f"""
 WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
@@ -235,11 +235,11 @@ best AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model, alpha, doc_id ORDER BY log_score DESC, label) AS rk
                    FROM scores) x WHERE rk = 1
 ),
-judged AS (SELECT b.model, b.alpha, list_contains(t.labels, b.label) AS correct
+marked AS (SELECT b.model, b.alpha, list_contains(t.labels, b.label) AS correct
            FROM best b JOIN test t ON t.doc_id = b.doc_id AND t.model = b.model)
 SELECT j.model, j.alpha, any_value(n.n_train_docs) AS n_train_docs, count(*)::BIGINT AS n_docs,
        count(*) FILTER (WHERE correct)::BIGINT AS n_correct, count(*) FILTER (WHERE correct) / count(*) AS accuracy
-FROM judged j LEFT JOIN n_train n USING (model) GROUP BY j.model, j.alpha
+FROM marked j LEFT JOIN n_train n USING (model) GROUP BY j.model, j.alpha
 """
 
 

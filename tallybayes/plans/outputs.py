@@ -1,8 +1,8 @@
 """Writing stage outputs in the original ``key<TAB>value`` text layouts, shard by shard.
 
-The original workflow ran each stage as a MapReduce job with ten reducers. A reducer's
-shard holds the keys whose Java ``Text`` hash lands on it, in byte order, one
-``key<TAB>value`` line each. Here the shard of a key is computed with built-in expressions
+The original workflow wrote each stage as ten shards. A shard holds the keys whose
+byte hash (Java's ``Text`` hash) lands on it, in byte order, one ``key<TAB>value`` line
+each. Here the shard of a key is computed with built-in expressions
 (the 31-based hash over the key's UTF-8 bytes), every shard is written as one sorted file,
 and document numbers are the dense file-order numbers of ``number_documents``, which are the
 numbers a single line reader hands out.
