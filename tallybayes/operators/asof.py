@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallybayes.functions import text
 from tallybayes.operators import counts
-from tallybayes.operators.model import log_prior
+from tallybayes.operators.model import CountModel, log_prior
 
 _BUCKET_US = 3_600_000_000
 _ALL = "*"
@@ -70,10 +70,20 @@ def asof_sums(
     )
 
 
-def asof_scores(train_docs: DataFrame, score_docs: DataFrame, labels: Sequence[str]) -> DataFrame:
+def asof_scores(
+    train_docs: DataFrame,
+    score_docs: DataFrame,
+    labels: Sequence[str],
+    base: CountModel | None = None,
+) -> DataFrame:
     """(doc_id, label, log_score) for every scoring document with a term and every class in
     ``labels``, under the model of the training documents landed strictly before it.
 
+    ``base`` is a model of training documents that all landed before every document of
+    ``score_docs`` (the model at the end of a stream's previous batch). Its counts enter as
+    increments at the earliest time, and only for the terms the scoring documents use, so
+    the work grows with the new lines and not with the history.
+
     Documents with no labelled training term landed before them get no rows. ``labels`` is
     the (bounded) list of classes; each query is expanded over it inside its row.
     """
@@ -85,8 +95,22 @@ def asof_scores(train_docs: DataFrame, score_docs: DataFrame, labels: Sequence[s
     doc_pairs = tt.select("time", "doc_id", "label").distinct()
     label_docs = doc_pairs.groupBy("label", "time").agg(F.count(F.lit(1)).alias("docs"))
     label_tokens = term_events.groupBy("label", "time").agg(F.sum("n").alias("tokens"))
-    first_seen = term_events.groupBy("term").agg(F.min("time").alias("time"))
+    fresh_terms = term_events
+    if base is not None:
+        fresh_terms = term_events.join(base.term_class.select("term").distinct(), "term", "left_anti")
+    first_seen = fresh_terms.groupBy("term").agg(F.min("time").alias("time"))
     new_terms = first_seen.groupBy("time").agg(F.count(F.lit(1)).alias("vocab"))
+    if base is not None:
+        start = F.timestamp_micros(F.lit(0))
+        base_stats = base.class_stats.select(
+            "label", start.alias("time"), F.col("n_docs").alias("docs"),
+            F.col("n_tokens").alias("tokens"),
+        )
+        label_docs = label_docs.unionByName(base_stats.select("label", "time", "docs"))
+        label_tokens = label_tokens.unionByName(base_stats.select("label", "time", "tokens"))
+        new_terms = new_terms.unionByName(
+            base.totals.select(start.alias("time"), F.col("vocab_size").alias("vocab"))
+        )
 
     class_events = (
         label_docs.join(label_tokens, ["label", "time"], "full")
@@ -122,6 +146,13 @@ def asof_scores(train_docs: DataFrame, score_docs: DataFrame, labels: Sequence[s
     term_queries = test_terms.select("term", "time").distinct().select(
         "term", F.explode(classes).alias("label"), "time"
     )
+    if base is not None:
+        used = test_terms.select("term").distinct()
+        term_events = term_events.unionByName(
+            base.term_class.join(used, "term", "left_semi").select(
+                "term", "label", F.timestamp_micros(F.lit(0)).alias("time"), "n"
+            )
+        )
     seen = asof_sums(term_events, term_queries, ["term", "label"], ["n"])
     pairs = test_terms.select("doc_id", "time", "term", "tf", F.explode(classes).alias("label"))
     summed = (

@@ -174,17 +174,21 @@ def start_asof_scoring(
     train_stream: DataFrame,
     score_stream: DataFrame,
     labels: list[str],
-    events: str,
+    store: str,
     sink: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Score each incoming line with the model of every training line landed before it.
 
-    Both streams arrive in landing order, merged into one. Each micro-batch saves its
-    training lines under ``events`` (one folder per batch), then scores its lines to be
-    scored against all training lines saved so far with exact as-of sums over landing time
+    Both streams arrive in landing order, merged into one. A micro-batch scores its lines to
+    be scored against the model published by the previous batches (kept in the model store
+    at ``store``) plus its own training lines, with exact as-of sums over landing time
     (``operators.asof``), so a training line landed later in the same batch never counts.
+    It then merges its training lines into the store as the version numbered after the
+    batch. Scores are written first and the model second; a batch replayed after a failure
+    reads the version that preceded it, rewrites the same scores and finds its own version
+    already published.
     """
     tagged = train_stream.withColumn("_train", F.lit(True)).unionByName(
         score_stream.withColumn("_train", F.lit(False))
@@ -195,10 +199,12 @@ def start_asof_scoring(
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite_batch(batch.where(F.col("_train")).drop("_train"), events, batch_id)
-        trained = spark.read.parquet(events).where(F.col("batch") <= batch_id).drop("batch")
+        trained = batch.where(F.col("_train")).drop("_train")
+        earlier = [v for v in model_store.versions(spark, store) if v <= batch_id]
+        base = model_store.read_version(spark, store, earlier[-1])[0] if earlier else None
         new_docs = line_source.documents(batch.where(~F.col("_train")).drop("_train"))
-        scores = asof.asof_scores(line_source.documents(trained), new_docs, labels)
+        scores = asof.asof_scores(line_source.documents(trained), new_docs, labels, base)
         _overwrite_batch(scores, sink, batch_id)
+        model_store.update(spark, store, trained, version=batch_id + 1)
 
     return _run(once.writeStream.foreachBatch(score_batch), checkpoint, available_now)
