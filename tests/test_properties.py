@@ -278,3 +278,47 @@ def test_text_files_end_to_end(spark, tmp_path):
     lines = sorted(r["value"] for r in spark.read.text(f"{out}/scores.txt").collect())
     assert [line.split("\t")[0] for line in lines] == ["CCAT:1", "MCAT:1"]
     assert float(lines[0].split("\t")[1]) == pytest.approx(-8.10769031284391, rel=1e-12)
+
+
+def test_asof_scores_match_a_model_per_document(spark):
+    import datetime as dt
+
+    from tallybayes.operators.asof import asof_scores
+
+    base_time = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(3)
+    vocab = ["oil", "price", "vote", "bank", "rate", "game", "goal", "Oil"]
+    heads = ["CCAT", "MCAT", "GCAT", "CCAT,MCAT", "ECAT", "UNK"]
+    train_vals, train_times = [], []
+    for i in range(40):
+        train_vals.append(f"{rng.choice(heads)}\t" + " ".join(rng.choice(vocab) for _ in range(5)))
+        # Several lines share a landing instant, as a bulk delivery would.
+        train_times.append(base_time + dt.timedelta(minutes=37 * (i // 3)))
+    score_vals, score_times = [], []
+    for i in range(12):
+        score_vals.append("X\t" + " ".join(rng.choice(vocab + ["unseen"]) for _ in range(4)))
+        score_times.append(base_time + dt.timedelta(minutes=37 * (i * 1.1) - 20))
+    train = line_table(spark, train_vals, landed=train_times)
+    score = line_table(spark, score_vals, first_id=1001, landed=score_times)
+    labels = ["CCAT", "ECAT", "GCAT", "MCAT"]
+    classes = spark.createDataFrame([(c,) for c in labels], "label string")
+
+    expected = []
+    for doc_id, t in zip(range(1001, 1013), score_times):
+        earlier = train.where(F.col("landed_at") < F.lit(t))
+        model = model_ops.build_model(counts.train_term_counts(line_source.documents(earlier)))
+        if not earlier.count():
+            continue
+        doc = line_source.documents(score.where(F.col("line_id") == doc_id))
+        expected += scoring.score_documents(model, counts.scoring_term_counts(doc), classes).collect()
+    got = asof_scores(line_source.documents(train), line_source.documents(score), labels).collect()
+    assert_same_rows(got, expected, "as-of scores")
+
+    cutoff = min(score_times)
+    early = train.where(F.col("landed_at") < F.lit(cutoff))
+    base = model_ops.build_model(counts.train_term_counts(line_source.documents(early)))
+    rest = train.where(F.col("landed_at") >= F.lit(cutoff))
+    from_base = asof_scores(
+        line_source.documents(rest), line_source.documents(score), labels, base
+    ).collect()
+    assert_same_rows(from_base, expected, "as-of scores from a base model")
