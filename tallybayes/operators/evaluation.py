@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallybayes.functions import text
 from tallybayes.operators import scoring
@@ -153,22 +154,29 @@ def keyed_accuracy(
 ) -> DataFrame:
     """(model, n_docs, n_correct, accuracy): score each model's test documents with it.
 
-    ``test_docs`` is documents with a ``model`` column naming the model that scores them.
-    Only documents with a label and a term are scored and counted.
+    ``test_docs`` is documents with a ``model`` column naming the model that scores them, or
+    an array of such names when one document is judged by several models: its text is then
+    cleaned and counted once and the counts are copied to each model. Only documents with a
+    label and a term are scored and counted.
     """
     labelled = test_docs.where(F.size("labels") > 0)
     test_terms = keyed_test_terms(labelled)
+    if isinstance(labelled.schema[MODEL].dataType, ArrayType):
+        labelled = labelled.withColumn(MODEL, F.explode(MODEL))
     scores = scoring.score_documents(model, test_terms, classes, keys=[MODEL], alpha=alpha)
     preds = scoring.predict(scores, [MODEL])
     return accuracy(preds, labelled, [MODEL])
 
 
 def keyed_test_terms(docs: DataFrame) -> DataFrame:
-    """(model, doc_id, term, tf) of documents carrying a ``model`` column."""
+    """(model, doc_id, term, tf) of documents carrying a ``model`` column (or array)."""
     occ = docs.select(MODEL, "doc_id", text.each(text.terms("text")).alias("term")).where(
         F.col("term").isNotNull()
     )
-    return occ.groupBy(MODEL, "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    if not isinstance(docs.schema[MODEL].dataType, ArrayType):
+        return occ.groupBy(MODEL, "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    per_doc = occ.groupBy("doc_id", MODEL, "term").agg(F.count(F.lit(1)).alias("tf"))
+    return per_doc.select(F.explode(MODEL).alias(MODEL), "doc_id", "term", "tf")
 
 
 def alpha_sweep_scores(

@@ -96,7 +96,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     members = F.sequence(F.col("group"), F.lit(9))
     model, n_train = evaluation.grouped_models(terms, group, members)
     test = docs.where(F.col("doc_id") % 10 == 0).withColumn(
-        MODEL, F.explode(F.sequence(F.lit(1), F.lit(9)))
+        MODEL, F.sequence(F.lit(1), F.lit(9))
     )
     acc = evaluation.keyed_accuracy(model, test, inputs.scored_classes(spark, data_dir))
     return acc.join(n_train, MODEL).select(
