@@ -205,3 +205,13 @@ SELECT doc_id, label,
                  + sum(tf * ln((n + 1) / (n_tokens + vocab_size))) END AS log_score
 FROM pairs GROUP BY doc_id, label
 """
+
+MODEL_TEXT_SQL = f"""
+WITH {inputs.MODEL_CTES_SQL}
+SELECT label || chr(9) || n_tokens::VARCHAR AS value FROM class_stats
+UNION ALL SELECT 'doc' || label || chr(9) || n_docs::VARCHAR FROM class_stats
+UNION ALL SELECT 'docTotal' || chr(9) || doc_total::VARCHAR FROM totals
+UNION ALL SELECT 'labels' || chr(9) || n_labels::VARCHAR FROM totals
+UNION ALL SELECT 'vocab' || chr(9) || vocab_size::VARCHAR FROM totals
+UNION ALL SELECT 'w' || term || label || chr(9) || n::VARCHAR FROM term_class
+"""

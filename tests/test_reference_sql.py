@@ -64,6 +64,7 @@ CASES = [
     (saved.saved_model_consistency, saved.SAVED_CONSISTENCY_SQL),
     (saved.saved_model_diff, saved.SAVED_DIFF_SQL),
     (saved.score_with_saved_model, saved.SAVED_MODEL_SCORES_SQL),
+    (saved.save_model_text, saved.MODEL_TEXT_SQL),
 ]
 
 
