@@ -36,22 +36,29 @@ def header_codes(docs: DataFrame, topic_codes: DataFrame) -> DataFrame:
 def file_profile(lines: DataFrame) -> DataFrame:
     """(file_path, n_rows, n_lines, n_empty, n_labelled, first_landed, last_landed).
 
-    Rows are first reduced to one per (file_path, line_id) with their delivery count, so the
-    second aggregation sees each line once.
+    Each row is reduced to two flags before the shuffle, so the text never leaves its scan
+    task. Rows are then reduced to one per (file_path, line_id) with their delivery count,
+    so the second aggregation sees each line once.
     """
-    per_line = lines.groupBy("file_path", "line_id").agg(
+    flagged = lines.select(
+        "file_path",
+        "line_id",
+        "landed_at",
+        text.is_blank("value").cast("int").alias("_blank"),
+        (F.size(text.labels(text.header("value"))) > 0).cast("int").alias("_labelled"),
+    )
+    per_line = flagged.groupBy("file_path", "line_id").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.first("value").alias("value"),
+        F.max("_blank").alias("_blank"),
+        F.max("_labelled").alias("_labelled"),
         F.min("landed_at").alias("_first"),
         F.max("landed_at").alias("_last"),
     )
-    blank = text.is_blank("value")
-    labelled = F.size(text.labels(text.header("value"))) > 0
     return per_line.groupBy("file_path").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(blank, 1)).alias("n_empty"),
-        F.count(F.when(labelled, 1)).alias("n_labelled"),
+        F.sum("_blank").cast("long").alias("n_empty"),
+        F.sum("_labelled").cast("long").alias("n_labelled"),
         F.min("_first").alias("first_landed"),
         F.max("_last").alias("last_landed"),
     )
