@@ -64,10 +64,33 @@ def file_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def _text_key(value: str = "value") -> list[F.Column]:
+    """A 96-bit fingerprint of a text plus its length: equal texts always share it."""
+    v = F.col(value)
+    return [F.xxhash64(v).alias("_h64"), F.hash(v).alias("_h32"), F.length(v).alias("_len")]
+
+
+_KEY = ["_h64", "_h32", "_len"]
+
+
 def duplicate_texts(lines: DataFrame) -> DataFrame:
-    """(first_line_id, n_lines, line_ids) for every full line text held by 2+ distinct lines."""
-    kept = distinct_lines(lines).where(~text.is_blank("value")).select("line_id", "value")
-    groups = kept.groupBy("value").agg(
+    """(first_line_id, n_lines, line_ids) for every full line text held by 2+ distinct lines.
+
+    Lines are first grouped by a fingerprint of their text, which shuffles ids and hashes
+    only. Only the lines whose fingerprint is shared by two or more ids then move with
+    their text, and are grouped by the text itself, so the result is exact and the bulk
+    of unique text is never shuffled.
+    """
+    kept = lines.where(~text.is_blank("value"))
+    ids = kept.select("line_id", *_text_key()).distinct()
+    shared = ids.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    candidates = (
+        kept.select("line_id", "value", *_text_key())
+        .join(shared, _KEY, "left_semi")
+        .select("line_id", "value")
+        .dropDuplicates(["line_id"])
+    )
+    groups = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("line_id").alias("first_line_id"),
         F.array_sort(F.collect_list("line_id")).alias("line_ids"),
