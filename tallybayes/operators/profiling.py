@@ -102,15 +102,21 @@ def text_overlap(docs: DataFrame, reference_docs: DataFrame) -> DataFrame:
     """(doc_id, train_doc_id, n_matches): documents whose non-empty text equals the text of
     at least one reference document; the smallest matching id and the number of matches.
 
-    The reference side is reduced to one row per text before the join, so a text repeated
-    by many reference documents never multiplies the join output.
+    Text fingerprints present on both sides are found first, from hashes alone. Only the
+    documents carrying such a fingerprint move with their text; the reference side is then
+    reduced to one row per text, so a text repeated by many reference documents never
+    multiplies the join output.
     """
-    ref = reference_docs.where(F.col("text") != "").groupBy("text").agg(
-        F.min("doc_id").alias("train_doc_id"), F.count(F.lit(1)).alias("n_matches")
+    left = docs.where(F.col("text") != "").select("doc_id", "text", *_text_key("text"))
+    right = reference_docs.where(F.col("text") != "").select(
+        "doc_id", "text", *_text_key("text")
     )
-    return docs.where(F.col("text") != "").select("doc_id", "text").join(ref, "text").select(
-        "doc_id", "train_doc_id", "n_matches"
+    common = left.select(*_KEY).distinct().join(right.select(*_KEY).distinct(), _KEY)
+    ref = right.join(common, _KEY, "left_semi").groupBy("text").agg(
+        F.min("doc_id").alias("train_doc_id"), F.count(F.lit(1)).alias("n_matches")
     )
+    found = left.join(common, _KEY, "left_semi").select("doc_id", "text")
+    return found.join(ref, "text").select("doc_id", "train_doc_id", "n_matches")
 
 
 def redelivered(lines: DataFrame) -> DataFrame:
