@@ -13,7 +13,9 @@ from tallybayes.llm import (
     exact_copies,
     near_copies,
     packing,
+    passages,
     secret_ledger,
+    suffix_tree,
     surrogates,
     token_files,
     toxicity,
@@ -58,6 +60,11 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by a model of nine tenths of them."""
+    return suffix_tree.score_texts(documents(spark, folder).withColumn("held_out", fold(10) == 0))
+
+
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Documents encoded into binary token files, and each one's place and checksum in them."""
     corpus = f"{new_run_dir(spark, 'token-files')}/corpus"
@@ -87,6 +94,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.shared_passages(documents(spark, folder))
+
+
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of each document, of which the largest doc_id stays."""
     return exact_copies.exact_copies(documents(spark, folder))
