@@ -77,12 +77,12 @@ def inverse_frequencies(ids: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"term": terms, "n": total[terms]})
 
     counts = ids.select("width", "ids").mapInArrow(count, "term long, n long")
-    rows = counts.groupBy("term").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
-    out = np.zeros(int(rows["term"].max()) + 1 if len(rows) else 1)
-    n, held = ids.count(), rows["n"].to_numpy(float)
+    rows = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
+    terms, held = rows["term"].to_numpy(), rows["n"].to_numpy()
+    n, out = ids.count(), np.zeros(int(terms.max()) + 1 if len(terms) else 1)
     # in a small corpus two documents may well be a tenth
     held_by_few = held <= max(COMMON * n, 2)
-    out[rows["term"]] = np.where(held_by_few, np.log1p((n - held + 0.5) / (held + 0.5)), 0)
+    out[terms] = np.where(held_by_few, np.log1p((n - held + 0.5) / (held + 0.5)), 0)
     return out
 
 

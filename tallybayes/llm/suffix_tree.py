@@ -98,9 +98,9 @@ def build_tree(runs: DataFrame) -> Tree:
         level = materialize(level, f"contexts-{k}")
         context = F.shiftright("run", 8)
         often = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        rows = level.withColumn("context", context).join(often, "context").select("run", "n").toPandas()
-        rows = rows.sort_values("run")
-        levels.append({"run": rows["run"].to_numpy(np.int64), "n": rows["n"].to_numpy(np.int64)})
+        rows = level.withColumn("context", context).join(often, "context").select("run", "n").toArrow()
+        order = np.argsort(rows["run"].to_numpy())
+        levels.append({c: rows[c].to_numpy()[order] for c in ("run", "n")})
     return _prune(levels[::-1])
 
 

@@ -82,9 +82,9 @@ def _frequencies(sample: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"role": role, "bucket": bucket, "n": total[role, bucket]})
 
     parts = sample.select("text", "toxic").mapInArrow(count, "role long, bucket long, n double")
-    rows = parts.groupBy("role", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = parts.groupBy("role", "bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros((2, 1 << BUCKET_BITS))
-    out[rows["role"], rows["bucket"]] = rows["n"]
+    out[rows["role"].to_numpy(), rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
@@ -165,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = 5_000, unlabelled:
     rows = sample.select("doc_id", "toxic", "text").mapInArrow(
         values, "doc_id long, toxic boolean, feature array<long>, value array<double>"
     )
-    rows = rows.toPandas().sort_values(["doc_id", "toxic"], kind="stable")
+    rows = rows.toArrow().to_pandas().sort_values(["doc_id", "toxic"], kind="stable")
     marks = rows["toxic"].to_numpy(bool)
     if not used.any() or not marks.any() or marks.all():
         return Model(np.zeros(1 << BUCKET_BITS), -np.inf)

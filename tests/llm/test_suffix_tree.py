@@ -40,8 +40,11 @@ def test_scores(make_docs, monkeypatch):
         assert (r.held_out, r.n_tokens, r.train_tokens) == (i % 5 == 0, len(ws), count.total())
         assert r.n_known == sum(count[w] > 0 for w in ws)
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 0.1) / below) for w in ws))
-    held = [r for r in rows.values() if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    # held-out texts are far likelier than by the frequencies of single bytes
+    stream = {i: b" ".join(ws[:-1]) + b"\n" for i, ws in words.items()}
+    single = Counter(b for i, t in stream.items() if i % 5 for b in t)
+    plain = sum(math.log10((single[b] + 1) / (single.total() + 256)) for i, t in stream.items() if not i % 5 for b in t)
+    assert sum(r.score for r in rows.values() if r.held_out) > 0.75 * plain
 
 
 def test_every_context_has_a_distribution():
