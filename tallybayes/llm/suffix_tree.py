@@ -33,6 +33,8 @@ LEAST_SHARE = 1e-6
 LEAST_GAIN = 5.0
 #: Documents whose words are looked up together.
 BLOCK_DOCS = 8192
+#: Runs that a process remembers the scores of, as a power of two.
+MEMORY_BITS = 22
 START = b"\n" * DEPTH
 
 
@@ -136,10 +138,12 @@ class Table:
     """A tree's keys in a hash table, for many lookups at once."""
 
     def __init__(self, tree: Tree):
-        bits = max(4, int(len(tree.keys) * 4).bit_length())
+        bits = max(4, int(len(tree.keys) * 2).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys, self.values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
         keys, values, slot = tree.keys, tree.values, self._slot(tree.keys)
+        self.known = np.zeros(1 << MEMORY_BITS, np.uint64)
+        self.known_values = np.zeros(1 << MEMORY_BITS)
         while len(keys):
             free = np.flatnonzero(self.keys[slot] == 0)
             chosen = free[np.unique(slot[free], return_index=True)[1]]
@@ -165,12 +169,9 @@ class Table:
             open_ = open_[(there != keys[open_]) & (there != 0)]
         return found, values
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text."""
-        runs, first = _stream(texts)
-        out = np.zeros(len(runs))
-        runs[(first[:, None] + np.arange(DEPTH)).ravel()] = 0  # no byte is predicted there
-        left = np.flatnonzero(runs)
+    def score_runs(self, runs: np.ndarray) -> np.ndarray:
+        """The log10 probability of the last byte of each run behind the others."""
+        out, left = np.zeros(len(runs)), np.arange(len(runs))
         for k in range(DEPTH, -1, -1):
             run = runs[left] & np.uint64((1 << 8 * (k + 1)) - 1)
             found, value = self.get(run + np.uint64((k + 1) << 56))
@@ -178,6 +179,21 @@ class Table:
             left, run = left[~found], run[~found]
             out[left] += self.get((run >> np.uint64(8)) + np.uint64((k + 9) << 56))[1]
         out[left] -= np.log10(256)
+        return out
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The log10 probability of each text. Frequent runs are looked up once and remembered."""
+        runs, first = _stream(texts)
+        out = np.empty(len(runs))
+        for a in range(0, len(runs), 1 << 16):
+            run = runs[a : a + (1 << 16)]
+            place = ((run * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
+            new = np.flatnonzero(self.known[place] != run)
+            values = self.known_values[place]
+            values[new] = self.score_runs(run[new])
+            self.known[place[new]], self.known_values[place[new]] = run[new], values[new]
+            out[a : a + (1 << 16)] = values
+        out[(first[:, None] + np.arange(DEPTH)).ravel()] = 0  # no byte is predicted there
         return np.add.reduceat(out, first) if len(first) else np.zeros(0)
 
 
