@@ -65,9 +65,9 @@ def count_runs(texts: DataFrame) -> DataFrame:
             predicted = np.ones(len(runs), bool)
             predicted[(first[:, None] + np.arange(DEPTH)).ravel()] = False
             held.append(np.unique(runs[predicted], return_counts=True))
-            if sum(len(k) for k, _ in held) > 1 << 22:
+            if sum(len(k) for k, _ in held) > 1 << 21:
                 held = [_merged(held)]
-                if len(held[0][0]) > 1 << 21:
+                if len(held[0][0]) > 1 << 20:
                     yield pa.RecordBatch.from_pydict({"run": held[0][0].view(np.int64), "n": held[0][1]})
                     held = []
         if held:
@@ -143,7 +143,7 @@ class Table:
         self.keys, self.values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
         keys, values, slot = tree.keys, tree.values, self._slot(tree.keys)
         self.known = np.zeros(1 << MEMORY_BITS, np.uint64)
-        self.known_values = np.zeros(1 << MEMORY_BITS)
+        self.known_values = np.zeros(1 << MEMORY_BITS, np.float32)
         while len(keys):
             free = np.flatnonzero(self.keys[slot] == 0)
             chosen = free[np.unique(slot[free], return_index=True)[1]]

@@ -118,7 +118,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 22
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that one holds about `size` bytes of text, or a single longer row."""
     for batch in batches:
