@@ -43,7 +43,7 @@ def labels(header_col: str | Column) -> Column:
 
 def is_blank(value: str | Column) -> Column:
     """True for a line made of whitespace only (the empty string included)."""
-    return _col(value).rlike(f"^{WS_CLASS}*$")
+    return _col(value).rlike(f"^{WS_CLASS}*\\z")
 
 
 def tokens(text: str | Column) -> Column:
@@ -74,7 +74,7 @@ def header_codes(header_col: str | Column) -> Column:
 
 def is_label(code: str | Column) -> Column:
     """True when the whole code is one ASCII letter followed by CAT."""
-    return _col(code).rlike(f"^{LABEL_PATTERN}$")
+    return _col(code).rlike(f"^{LABEL_PATTERN}\\z")
 
 
 def each(array: str | Column) -> Column:

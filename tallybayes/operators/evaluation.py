@@ -187,30 +187,10 @@ def alpha_sweep_scores(
 ) -> DataFrame:
     """(alpha, doc_id, label, log_score) for several additive smoothing strengths at once.
 
-    One join of the test terms with the model and one aggregation per document compute the
-    sums of tf * ln(n + alpha) for every (alpha, class) pair as columns, so the sweep costs
-    one scoring pass instead of one per alpha. Priors stay unsmoothed.
+    One join of the test terms with the model and one aggregation per document serve all of
+    them, so the sweep costs one scoring pass instead of one per alpha. Priors stay unsmoothed.
     """
-    table = class_table(model, classes)
-    labels = scoring.class_labels(classes)
-    if labels is None:
-        raise ValueError("an alpha sweep needs a bounded class list")
-    joined = scoring.join_counts(test_terms, model)
-    sums = [
-        F.sum(F.col("tf") * F.log(scoring.count_of(F.lit(c)) + F.lit(float(a)))).alias(f"_s{i}_{j}")
-        for i, a in enumerate(alphas)
-        for j, c in enumerate(labels)
-    ]
-    per_doc = joined.groupBy("doc_id").agg(F.sum("tf").alias("_len"), *sums)
-    cells = F.array(*[
-        F.struct(F.lit(float(a)).alias("alpha"), F.lit(c).alias("label"), F.col(f"_s{i}_{j}").alias("_s"))
-        for i, a in enumerate(alphas)
-        for j, c in enumerate(labels)
-    ])
-    rows = per_doc.select("doc_id", "_len", F.explode(cells).alias("_c")).select(
-        "doc_id", "_len", "_c.alpha", "_c.label", "_c._s"
-    )
-    scored = rows.join(F.broadcast(table), "label")
-    denom = F.log(F.col("n_tokens") + F.col("alpha") * F.col("vocab_size"))
-    log_score = log_prior(F.col("n_docs"), F.col("doc_total")) + F.col("_s") - F.col("_len") * denom
-    return scored.select("alpha", "doc_id", "label", log_score.alias("log_score"))
+    alphas = [float(a) for a in alphas]
+    sums = scoring.class_sums(scoring.join_counts(test_terms, model), [], alphas)
+    scored = scoring.scored(sums.withColumn("_w", F.lit(1.0)), class_table(model, classes), [], alphas)
+    return scored.select("alpha", "doc_id", "label", "log_score")

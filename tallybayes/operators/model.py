@@ -31,6 +31,7 @@ class CountModel:
     term_class: DataFrame
     class_stats: DataFrame
     totals: DataFrame
+    by_term: DataFrame | None = None  # counts_by_term, saved
 
     def long_form(self) -> DataFrame:
         """All model entries as (kind, term, label, n) rows."""

@@ -8,30 +8,25 @@ with a = 1 (add-one smoothing). A term never seen in training has n = 0 and does
 V. A class with D(c) = 0 scores exactly -Infinity.
 
 The scoring plan shuffles the test terms once by term (to meet the model's per-term counts)
-and once by document (to sum them). Everything per class is a column expression, since the
-classes are few: the class list is read to the driver only after its size has been checked.
+and once by document (to sum them). Only classes that the model has counts for are summed;
+the rest of a score follows from the document's length, so one plan serves any number of classes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybayes.operators.model import CountModel, class_table, counts_by_term, log_prior
+from tallybayes.sources.storage import materialize
 
-# Scoring writes one aggregate column per class; above this many classes it switches to a
-# row-per-(document, class) plan whose width does not depend on the class count.
-MAX_CLASS_COLUMNS = 256
 
-
-def class_labels(table: DataFrame, limit: int = MAX_CLASS_COLUMNS) -> list[str] | None:
-    """The distinct labels of a class table, or None when there are more than ``limit``."""
-    rows = table.select("label").distinct().orderBy("label").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r["label"] for r in rows]
+def class_labels(table: DataFrame) -> list[str]:
+    """The distinct labels of a class table."""
+    return [r["label"] for r in table.select("label").distinct().orderBy("label").collect()]
 
 
 def join_counts(
@@ -39,11 +34,18 @@ def join_counts(
 ) -> DataFrame:
     """(keys, doc_id, term, tf, counts): each test term with its model counts (null if unseen).
 
-    A left join on term: a term held by a large share of the documents makes one large
-    partition on the test side, which adaptive execution splits (skew join) while replicating
-    the single model row it meets.
+    A term held by a large share of the documents makes one large partition of the test terms.
+    The per-term counts are read from a saved table, so that both sides of the join come
+    straight from a shuffle, and adaptive execution can split that partition.
     """
-    return test_terms.join(counts_by_term(model.term_class, keys), [*keys, "term"], "left")
+    return test_terms.join(saved_by_term(model, keys), [*keys, "term"], "left")
+
+
+def saved_by_term(model: CountModel, keys: Sequence[str] = ()) -> DataFrame:
+    """The model's label counts by term, as saved with it or else saved here."""
+    if model.by_term is not None:
+        return model.by_term
+    return materialize(counts_by_term(model.term_class, keys), "counts-by-term")
 
 
 def count_of(label) -> F.Column:
@@ -71,66 +73,56 @@ def score_documents(
     table = class_table(model, classes, keys)
     joined = term_counts if term_counts is not None else join_counts(test_terms, model, keys)
     joined = joined.where(F.col("doc_id").isNotNull())
-    # The class list alone decides the columns: reading it costs a scan of the (small) class
-    # table, while the class statistics would need the whole model to be built first.
-    labels = class_labels(classes if classes is not None else model.class_stats)
-    a = float(alpha)
-    if labels is None:
-        return _score_sparse(joined, table, keys, a, doc_weights)
-    sums = [
-        F.sum(F.col("tf") * F.log(count_of(F.lit(c)) + F.lit(a))).alias(f"_s{i}")
-        for i, c in enumerate(labels)
-    ]
-    per_doc = joined.groupBy(*keys, "doc_id").agg(F.sum("tf").alias("_len"), *sums)
-    weight = F.lit(1.0)
+    sums = class_sums(joined, keys, [float(alpha)])
     if doc_weights is not None:
-        per_doc = per_doc.join(doc_weights.select("doc_id", F.col("k").alias("_k")), "doc_id")
-        weight = F.col("_k")
-    per_class = per_doc.select(
-        *keys,
-        "doc_id",
-        "_len",
-        weight.alias("_w"),
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("label"), F.col(f"_s{i}").alias("_s"))
-                for i, c in enumerate(labels)
-            ])
-        ).alias("_c"),
-    ).select(*keys, "doc_id", "_len", "_w", "_c.label", "_c._s")
-    scored = per_class.join(F.broadcast(table), [*keys, "label"])
-    return scored.select(*keys, "doc_id", "label", _log_score(a).alias("log_score"))
-
-
-def _log_score(a: float) -> F.Column:
+        sums = sums.join(doc_weights.select("doc_id", F.col("k").alias("_w")), "doc_id")
+    else:
+        sums = sums.withColumn("_w", F.lit(1.0))
+    return scored(sums, table, keys, [float(alpha)]).select(*keys, "doc_id", "label", "log_score")
+
+
+def class_sums(joined: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
+    """(keys, doc_id, _len, _seen): each document's length and, by label, what its terms with
+    counts add to the score beyond terms without: sum of tf*(ln(n+a) - ln(a)) for each alpha."""
+    # The empty label stands for every term, seen or not, and so sums up the length.
+    every = F.create_map(F.lit(""), F.lit(1).cast("long"))
+    entries = F.when(F.col("counts").isNull(), every).otherwise(F.map_concat("counts", every))
+    pairs = joined.select(*keys, "doc_id", "tf", F.explode(entries).alias("label", "n"))
+    gains = [
+        F.sum(F.col("tf") * (F.log(F.col("n") + F.lit(a)) - F.lit(math.log(a)))).alias(f"_g{i}")
+        for i, a in enumerate(alphas)
+    ]
+    by_label = pairs.repartition(*keys, "doc_id").groupBy(*keys, "doc_id", "label").agg(
+        F.sum("tf").alias("_n"), *gains
+    )
+    gain = F.struct("label", F.array(*[f"_g{i}" for i in range(len(alphas))]).alias("g"))
+    return by_label.groupBy(*keys, "doc_id").agg(
+        F.max(F.when(F.col("label") == "", F.col("_n"))).alias("_len"),
+        F.map_from_entries(F.collect_list(F.when(F.col("label") != "", gain))).alias("_seen"),
+    )
+
+
+def scored(
+    sums: DataFrame, table: DataFrame, keys: Sequence[str], alphas: Sequence[float]
+) -> DataFrame:
+    """One row per document, class and alpha: the per-class table is small and broadcast."""
+    grid = sums.join(F.broadcast(table), list(keys)) if keys else sums.crossJoin(F.broadcast(table))
+    rows = grid.withColumn("_g", F.try_element_at("_seen", F.col("label"))).select(
+        "*", F.posexplode(F.array(*[F.lit(a) for a in alphas])).alias("_i", "alpha")
+    )
+    gain = F.coalesce(F.get("_g", F.col("_i")), F.lit(0.0))
+    rows = rows.withColumn("_s", gain + F.col("_len") * F.log("alpha"))
+    return rows.withColumn("log_score", _log_score(F.col("alpha")))
+
+
+def _log_score(a: F.Column) -> F.Column:
     """Prior plus the weighted likelihood part, from a per-(document, class) row holding
     _s = sum of tf*ln(n+a), _len = sum of tf and _w = the document weight."""
-    denom = F.log(F.col("n_tokens") + F.lit(a) * F.col("vocab_size"))
+    denom = F.log(F.col("n_tokens") + a * F.col("vocab_size"))
     likelihood = F.col("_s") - F.col("_len") * denom
     return log_prior(F.col("n_docs"), F.col("doc_total")) + F.col("_w") * likelihood
 
 
-def _score_sparse(joined, table, keys, a, doc_weights) -> DataFrame:
-    """Scoring for many classes: only (document, class) pairs the model has counts for are
-    summed; the rest of each document's score comes from its length."""
-    lens = joined.groupBy(*keys, "doc_id").agg(F.sum("tf").alias("_len"))
-    weight = F.lit(1.0)
-    if doc_weights is not None:
-        lens = lens.join(doc_weights.select("doc_id", F.col("k").alias("_k")), "doc_id")
-        weight = F.col("_k")
-    matched = joined.select(*keys, "doc_id", "tf", F.explode("counts").alias("label", "n"))
-    seen = matched.groupBy(*keys, "doc_id", "label").agg(
-        F.sum(F.col("tf") * (F.log(F.col("n") + F.lit(a)) - F.log(F.lit(a)))).alias("_seen")
-    )
-    grid = lens.select(*keys, "doc_id", "_len", weight.alias("_w")).join(table, list(keys)) if keys \
-        else lens.select("doc_id", "_len", weight.alias("_w")).crossJoin(table)
-    full = grid.join(seen, [*keys, "doc_id", "label"], "left")
-    full = full.withColumn(
-        "_s", F.coalesce(F.col("_seen"), F.lit(0.0)) + F.col("_len") * F.log(F.lit(a))
-    )
-    return full.select(*keys, "doc_id", "label", _log_score(a).alias("log_score"))
-
-
 def predict(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, doc_id, label, log_score): each document's best class.
 
@@ -149,7 +141,7 @@ def posteriors(scores: DataFrame) -> DataFrame:
     """(doc_id, label, posterior): log scores turned into probabilities per document.
 
     Shifting by the document's best score keeps exp() from underflowing; a -Infinity class
-    gets exactly 0.
+    gets exactly 0, also where no class has another score.
     """
     w = Window.partitionBy("doc_id")
     top = F.max("log_score").over(w)
@@ -158,7 +150,7 @@ def posteriors(scores: DataFrame) -> DataFrame:
     )
     with_w = scores.select("doc_id", "label", "log_score", weight.alias("_e"))
     return with_w.select(
-        "doc_id", "label", (F.col("_e") / F.sum("_e").over(w)).alias("posterior")
+        "doc_id", "label", F.try_divide("_e", F.sum("_e").over(w)).alias("posterior")
     ).fillna(0.0, ["posterior"])
 
 
@@ -192,11 +184,8 @@ def low_margin(scores: DataFrame, max_margin: float = 1.0) -> DataFrame:
 
 
 def _each_class(classes: DataFrame) -> F.Column:
-    """An array of the (bounded) class list, to expand a row over every class in place."""
-    labels = class_labels(classes)
-    if labels is None:
-        raise ValueError(f"more than {MAX_CLASS_COLUMNS} classes; use the sparse scoring form")
-    return F.array(*[F.lit(c) for c in labels])
+    """An array of the class list, to expand a row over every class in place."""
+    return F.array(*[F.lit(c) for c in class_labels(classes)])
 
 
 def lookup_term_counts(
@@ -227,7 +216,7 @@ def term_contributions(
 def term_likelihoods(model: CountModel, terms: DataFrame, classes: DataFrame) -> DataFrame:
     """(term, label, n, log_likelihood) for each given term and class, unseen pairs included."""
     distinct_terms = terms.select("term").distinct()
-    joined = distinct_terms.join(counts_by_term(model.term_class), "term", "left")
+    joined = distinct_terms.join(saved_by_term(model), "term", "left")
     per_class = joined.select("term", "counts", F.explode(_each_class(classes)).alias("label"))
     table = F.broadcast(class_table(model, classes))
     n = count_of(F.col("label"))
@@ -246,7 +235,7 @@ def term_groups(model: CountModel, test_terms: DataFrame) -> DataFrame:
     This is the full outer match on term, written as a left join plus an anti join so that
     adaptive execution can split a hot term; a full outer join cannot be split.
     """
-    by_term = counts_by_term(model.term_class)
+    by_term = saved_by_term(model)
     test_side = test_terms.join(by_term, "term", "left").select("term", "counts", "doc_id", "tf")
     test_vocab = test_terms.select("term").distinct()
     model_only = by_term.join(test_vocab, "term", "left_anti").select(

@@ -48,30 +48,22 @@ def approx_distinct_terms_per_label(docs: DataFrame) -> DataFrame:
 
 
 def approx_top_terms(
-    docs: DataFrame,
-    k: int = 100,
-    candidates: int = 2000,
-    sample_rows: int = 20_000_000,
-    seed: int = 17,
+    docs: DataFrame, k: int = 100, candidates: int = 2000, tracked: int = 100_000
 ) -> DataFrame:
     """(term, est): the ``k`` most frequent training terms over labelled documents, a term
     counted once per label of its document (the vocabulary total).
 
-    A Bernoulli sample of about ``sample_rows`` weighted occurrences proposes the
-    ``candidates`` most frequent terms; only those (a broadcast set of bounded size) are then
-    counted over all occurrences, which shuffles at most ``candidates`` rows per task. Both
-    top lists are ordered limits, which Spark runs as a per-task top-k before one small merge.
+    A frequent-items sketch over all occurrences, which tracks ``tracked`` terms, proposes the
+    ``candidates`` most frequent ones; only these (a broadcast set of bounded size) are then
+    counted exactly.
     """
-    weighted = docs.where(F.size("labels") > 0).select(
-        F.size("labels").cast("long").alias("w"), text.each(text.terms("text")).alias("term")
+    occurrences = docs.select(F.explode("labels"), "text").select(
+        text.each(text.terms("text")).alias("term")
     ).where(F.col("term").isNotNull())
-    total = weighted.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sampled = weighted.sample(False, fraction, seed) if fraction < 1.0 else weighted
-    proposed = sampled.groupBy("term").agg(F.sum("w").alias("_n"))
-    shortlist = proposed.orderBy(F.col("_n").desc(), "term").limit(candidates).select("term")
-    counted = weighted.join(F.broadcast(shortlist), "term").groupBy("term").agg(
-        F.sum("w").cast("long").alias("est")
+    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(candidates), F.lit(tracked))
+    shortlist = occurrences.agg(sketch.alias("top")).select(F.explode("top.item").alias("term"))
+    counted = occurrences.join(F.broadcast(shortlist), "term").groupBy("term").agg(
+        F.count(F.lit(1)).alias("est")
     )
     return counted.orderBy(F.col("est").desc(), "term").limit(k).select("term", "est")
 

@@ -58,17 +58,51 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.overall_accuracy(scoring.predict(scores), test)
 
 
-def smoothing_sweep(
-    spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = SWEEP_ALPHAS
-) -> DataFrame:
-    """(alpha, n_docs, n_correct, accuracy) of the hold-out split for each smoothing strength."""
+def _sweep(
+    spark: SparkSession, data_dir: str, alphas: tuple[float, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """Predictions of the hold-out split for each smoothing strength, and its documents."""
     docs = inputs.train_docs(spark, data_dir)
     model = fit_and_save(spark, counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
     test = _held_out(docs.where(F.col("doc_id") % 5 == 0))
     scores = evaluation.alpha_sweep_scores(
         model, counts.scoring_term_counts(test), inputs.scored_classes(spark, data_dir), alphas
     )
-    preds = scoring.predict(scores, ["alpha"])
+    return scoring.predict(scores, ["alpha"]), test
+
+
+def alpha_per_class_report(
+    spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = SWEEP_ALPHAS
+) -> DataFrame:
+    """(alpha, label, n_docs, n_correct, accuracy, n_as_class): the smoothing sweep by class.
+
+    Of the n_docs held-out documents that carry the class, n_correct have a prediction among
+    their labels and n_as_class are predicted as this very class.
+    """
+    preds, test = _sweep(spark, data_dir, alphas)
+    judged = preds.join(test.select("doc_id", F.array_distinct("labels").alias("labels")), "doc_id").select(
+        "alpha",
+        F.explode("labels").alias("of"),
+        F.array_contains("labels", F.col("label")).cast("long").alias("correct"),
+        F.col("label").alias("predicted"),
+    )
+    by_class = judged.groupBy("alpha", F.col("of").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum("correct").alias("n_correct"),
+        F.count_if(F.col("predicted") == F.col("of")).alias("n_as_class"),
+    )
+    each_alpha = F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha")
+    classes = inputs.scored_classes(spark, data_dir).select("label", each_alpha)
+    report = classes.join(by_class, ["alpha", "label"], "left").fillna(0, ["n_docs", "n_correct", "n_as_class"])
+    accuracy = F.try_divide("n_correct", "n_docs").alias("accuracy")
+    return report.select("alpha", "label", "n_docs", "n_correct", accuracy, "n_as_class")
+
+
+def smoothing_sweep(
+    spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = SWEEP_ALPHAS
+) -> DataFrame:
+    """(alpha, n_docs, n_correct, accuracy) of the hold-out split for each smoothing strength."""
+    preds, test = _sweep(spark, data_dir, alphas)
     return evaluation.accuracy(preds, test, ["alpha"]).select(
         "alpha", "n_docs", "n_correct", "accuracy"
     )

@@ -25,6 +25,7 @@ from tallybayes.operators.model import (
     EmptyModelError,
     class_doc_counts,
     class_token_totals,
+    counts_by_term,
     model_totals,
     term_class_counts,
 )
@@ -78,11 +79,12 @@ def write_model(spark: SparkSession, train_terms: DataFrame, path: str, log=None
     totals = run_stage(
         spark, f"{path}/totals", lambda: model_totals(class_stats, term_class), log
     )
-    return CountModel(term_class, class_stats, totals)
+    by_term = run_stage(spark, f"{path}/by_term", lambda: counts_by_term(term_class), log)
+    return CountModel(term_class, class_stats, totals, by_term)
 
 
 def read_model(spark: SparkSession, path: str) -> CountModel:
-    return CountModel(*(storage.read_stage(spark, f"{path}/{n}") for n in ("term_class", "class_stats", "totals")))
+    return CountModel(*(storage.read_stage(spark, f"{path}/{n}") for n in ("term_class", "class_stats", "totals", "by_term")))
 
 
 STAGES = ("train_terms", "model", "test_terms", "term_groups", "scores")

@@ -1,8 +1,8 @@
 """A count model kept up to date in place, one published version after another.
 
 The store at ``path`` holds versions ``v00000001``, ``v00000002``, ... Each version is a
-complete model (term_class, class_stats, totals) plus ``seen_lines``, the ids of every line
-it has counted. A version is written into an attempt folder and published by one rename, so
+complete model (term_class, class_stats, totals) plus ``seen_lines``, the ids of the lines
+that it counted beyond the version before. A version is written into an attempt folder and published by one rename, so
 readers always take the newest complete version and a stopped update leaves nothing
 visible. Updating is idempotent: lines already seen are not counted again.
 """
@@ -19,7 +19,7 @@ from tallybayes.operators.model import CountModel, model_totals
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import storage
 
-_PARTS = ("term_class", "class_stats", "totals", "seen_lines")
+_PARTS = ("term_class", "class_stats", "totals")
 
 
 def _version_name(n: int) -> str:
@@ -47,8 +47,9 @@ def latest(spark: SparkSession, path: str) -> int:
 
 def read_version(spark: SparkSession, path: str, version: int) -> tuple[CountModel, DataFrame]:
     base = f"{path}/{_version_name(version)}"
-    parts = [storage.read_stage(spark, f"{base}/{p}") for p in _PARTS]
-    return CountModel(*parts[:3]), parts[3]
+    model = CountModel(*[storage.read_stage(spark, f"{base}/{p}") for p in _PARTS])
+    earlier = [_version_name(v) for v in versions(spark, path) if v <= version]
+    return model, spark.read.parquet(*[f"{path}/{v}/seen_lines" for v in earlier])
 
 
 def read_latest(spark: SparkSession, path: str) -> tuple[CountModel, DataFrame] | None:
@@ -83,9 +84,9 @@ def merge(
     the totals (D, the label count and V) are recomputed from the merged tables."""
     d_terms, d_stats, d_seen = delta
     if previous is None:
-        term_class, class_stats, seen = d_terms, d_stats, d_seen
+        term_class, class_stats = d_terms, d_stats
     else:
-        model, p_seen = previous
+        model, _ = previous
         term_class = (
             model.term_class.select("term", "label", "n").unionByName(d_terms)
             .groupBy("term", "label").agg(F.sum("n").cast("long").alias("n"))
@@ -98,9 +99,8 @@ def merge(
                 F.sum("n_docs").cast("long").alias("n_docs"),
             )
         )
-        seen = p_seen.unionByName(d_seen)
     totals = model_totals(class_stats, term_class)
-    return CountModel(term_class, class_stats, totals), seen
+    return CountModel(term_class, class_stats, totals), d_seen
 
 
 def publish_version(
@@ -138,6 +138,9 @@ def update(spark: SparkSession, path: str, lines: DataFrame, version: int | None
     new_lines = lines.dropDuplicates(["line_id"])
     if previous is not None:
         new_lines = new_lines.join(previous[1], "line_id", "left_anti")
+    new_lines = storage.materialize(new_lines, "new-lines")
+    if previous is not None and new_lines.isEmpty():
+        return current
     merged = merge(previous, delta_model(new_lines))
     target = version if version is not None else current + 1
     publish_version(spark, path, target, *merged)

@@ -24,9 +24,9 @@ from tallybayes.functions.text import LABEL_PATTERN
 from tallybayes.operators.model import CountModel
 
 # A valid line: a non-empty key without tabs, exactly one tab, then decimal digits only.
-VALID_LINE = "^([^\\t]+)\\t([0-9]+)$"
-TOKENS_KEY = f"^{LABEL_PATTERN}$"
-DOCS_KEY = f"^doc{LABEL_PATTERN}$"
+VALID_LINE = "^([^\\t]+)\\t([0-9]+)\\z"
+TOKENS_KEY = f"^{LABEL_PATTERN}\\z"
+DOCS_KEY = f"^doc{LABEL_PATTERN}\\z"
 TOTAL_KEYS = ("docTotal", "labels", "vocab")
 
 

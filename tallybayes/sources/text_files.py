@@ -18,10 +18,10 @@ from tallybayes.sources import saved_model, storage
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The line table of text files: one row per line, empty lines included.
+    """The line table of text files: one row per line that is not empty.
 
-    line_id numbers all lines densely from 1 in (file path, position) order, so it is
-    unique across every file; line_no is the 1-based position in its file; landed_at is the
+    line_id numbers these lines densely from 1 in (file path, position) order, so it is
+    unique across every file; line_no is the 1-based position among those of its file; landed_at is the
     file's modification time; filed_at is unknown (null).
     """
     raw = spark.read.text(paths).select(
@@ -30,7 +30,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("_pos"),
-    )
+    ).where(F.col("value") != "")
     numbered = number_rows(raw, ["file_path", "_block", "_pos"], "line_id")
     starts = numbered.groupBy("file_path").agg(F.min("line_id").alias("_first"))
     return numbered.join(starts, "file_path").select(

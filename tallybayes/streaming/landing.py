@@ -4,12 +4,12 @@ Every job reads a landing folder of Parquet line files as a stream, keeps its pr
 checkpoint folder, and writes to a sink folder. Restarting a job with the same folders
 continues where it stopped: the streaming checkpoint records which files were consumed, the
 de-duplication state remembers the line ids already passed on, and every sink write is
-either Spark's exactly-once file sink or an idempotent overwrite of one batch's folder.
+an idempotent overwrite of one batch's folder, or Spark's exactly-once file sink.
 
-Redelivered copies of a line are identical rows, landed at the same time. De-duplication
-therefore uses a watermark on ``landed_at``: a line id is remembered until the stream has
-moved ``dedup_delay`` past its landing time, which bounds the state by the lines of that
-window instead of by every line ever seen.
+Redelivered copies of a line are identical rows, landed at the same time. The ids of all lines
+passed on are kept in a table by landing day, to which each batch appends its own, and a batch is
+checked against the days that its lines landed on. A first copy is never dropped, however late
+it comes, and no state grows in memory.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ from tallybayes.functions import time as utc
 from tallybayes.operators import asof, counts, scoring
 from tallybayes.operators.model import CountModel
 from tallybayes.sources import lines as line_source
-from tallybayes.sources import model_store
-
-DEDUP_DELAY = "1 hour"
+from tallybayes.sources import model_store, storage
 
 
 def read_landing(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,11 +34,29 @@ def read_landing(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
-def distinct_lines(stream: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each line id once, however many copies arrive in the same or later batches."""
-    return stream.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(
-        ["line_id"]
-    )
+def first_deliveries(
+    batch: DataFrame, checkpoint: str, batch_id: int, keys: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """The lines of a micro-batch that no earlier batch has passed on, each once, saved.
+
+    A batch replayed after a failure is only checked against the batches before it.
+    """
+    spark, seen = batch.sparkSession, f"{checkpoint}-lines"
+    day = F.floor(F.unix_seconds("landed_at") / 86400)
+    lines = batch.dropDuplicates(list(keys)).withColumn("_day", day)
+    if storage.exists(spark, seen):
+        lines = storage.materialize(lines, "batch-lines")
+        days = [r["_day"] for r in lines.select("_day").distinct().collect()]
+        kinds = {f.name: f.dataType.simpleString() for f in batch.schema}
+        schema = ", ".join(f"{k} {kinds[k]}" for k in keys) + ", batch long, _day long"
+        earlier = spark.read.schema(schema).parquet(seen).where(
+            (F.col("batch") < batch_id) & F.col("_day").isin(days)
+        )
+        lines = lines.join(earlier.select(*keys, "_day"), [*keys, "_day"], "left_anti")
+    lines = storage.materialize(lines, "new-lines")
+    ids = lines.select(*keys, "_day")
+    ids.write.mode("overwrite").partitionBy("_day").parquet(f"{seen}/batch={batch_id}")
+    return lines.drop("_day")
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -54,9 +70,14 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def start_dedup(
     stream: DataFrame, sink: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Pass every line id on once to a Parquet sink (Spark's exactly-once file sink)."""
-    out = distinct_lines(stream).select("line_id", "file_path", "line_no", "value", "landed_at")
-    return _run(out.writeStream.format("parquet").option("path", sink), checkpoint, available_now)
+    """Pass every line id on once to ``sink`` (see ``read_batches``)."""
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, checkpoint, batch_id)
+        out = new.select("line_id", "file_path", "line_no", "value", "landed_at")
+        _overwrite_batch(out, sink, batch_id)
+
+    return _run(stream.writeStream.foreachBatch(pass_on), checkpoint, available_now)
 
 
 def _overwrite_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -80,12 +101,11 @@ def start_scoring(
     """
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = line_source.documents(batch)
+        docs = line_source.documents(first_deliveries(batch, checkpoint, batch_id))
         scores = scoring.score_documents(model, counts.scoring_term_counts(docs), classes)
         _overwrite_batch(scores, sink, batch_id)
 
-    lines = distinct_lines(stream)
-    return _run(lines.writeStream.foreachBatch(score_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(score_batch), checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
@@ -105,8 +125,7 @@ def start_training(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         model_store.update(batch.sparkSession, store, batch, version=batch_id + 1)
 
-    lines = distinct_lines(stream)
-    return _run(lines.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def label_volume_hourly(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
@@ -151,7 +170,7 @@ def start_predictions_by_hour(
     """
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = line_source.documents(batch)
+        docs = line_source.documents(first_deliveries(batch, checkpoint, batch_id))
         scores = scoring.score_documents(model, counts.scoring_term_counts(docs), classes)
         best = scoring.predict(scores).join(docs.select("doc_id", "landed_at"), "doc_id")
         partial = best.groupBy(utc.utc_hour("landed_at").alias("hour"), "label").agg(
@@ -159,8 +178,7 @@ def start_predictions_by_hour(
         )
         _overwrite_batch(partial, sink, batch_id)
 
-    lines = distinct_lines(stream)
-    return _run(lines.writeStream.foreachBatch(count_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(count_batch), checkpoint, available_now)
 
 
 def predictions_by_hour(spark: SparkSession, sink: str) -> DataFrame:
@@ -193,12 +211,10 @@ def start_asof_scoring(
     tagged = train_stream.withColumn("_train", F.lit(True)).unionByName(
         score_stream.withColumn("_train", F.lit(False))
     )
-    once = tagged.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        ["_train", "line_id"]
-    )
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = first_deliveries(batch, checkpoint, batch_id, ("_train", "line_id"))
         trained = batch.where(F.col("_train")).drop("_train")
         earlier = [v for v in model_store.versions(spark, store) if v <= batch_id]
         base = model_store.read_version(spark, store, earlier[-1])[0] if earlier else None
@@ -207,4 +223,4 @@ def start_asof_scoring(
         _overwrite_batch(scores, sink, batch_id)
         model_store.update(spark, store, trained, version=batch_id + 1)
 
-    return _run(once.writeStream.foreachBatch(score_batch), checkpoint, available_now)
+    return _run(tagged.writeStream.foreachBatch(score_batch), checkpoint, available_now)

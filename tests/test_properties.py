@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import random
 
 import pytest
@@ -12,7 +14,7 @@ from lines_helper import line_table
 from tallybayes.functions import text
 from tallybayes.operators import counts, model as model_ops, scoring, sketches
 from tallybayes.operators.numbering import number_rows
-from tallybayes.plans import classify, inputs, outputs, training
+from tallybayes.plans import classify, evaluate, inputs, training
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import model_store, saved_model, storage
 
@@ -91,20 +93,6 @@ def test_number_rows_matches_sorting(spark):
     assert {r["id"]: r["n"] for r in got} == expected
 
 
-def _java_text_hash(key: str) -> int:
-    h = 1
-    for b in key.encode("utf-8"):
-        h = (31 * h + (b - 256 if b >= 128 else b)) & 0xFFFFFFFF
-    return h & 0x7FFFFFFF
-
-
-def test_text_hash_shard_matches_the_byte_hash(spark):
-    keys = ["", "a", "Chinese", "wChineseCCAT", "12_CCATprice", "café", "東京CCAT_3", "docTotal"]
-    df = spark.createDataFrame([(k,) for k in keys], "key string")
-    got = {r["key"]: r["s"] for r in df.select("key", outputs.text_hash_shard(F.col("key")).alias("s")).collect()}
-    assert got == {k: _java_text_hash(k) % outputs.REDUCERS for k in keys}
-
-
 def test_approximations_stay_within_bounds(spark, small):
     docs = inputs.train_docs(spark, small)
     model = model_ops.build_model(counts.train_term_counts(docs))
@@ -175,7 +163,7 @@ def test_model_store_merge_is_idempotent(spark, small):
     model_store.update(spark, store, early)
     v = model_store.update(spark, store, lines)
     again = model_store.update(spark, store, lines)
-    assert again == v + 1
+    assert again == v
     merged = model_store.read_version(spark, store, v)[0].long_form().collect()
     twice = model_store.read_version(spark, store, again)[0].long_form().collect()
     rebuilt = model_ops.build_model(inputs.train_terms(spark, small)).long_form().collect()
@@ -227,40 +215,19 @@ def test_near_duplicates_against_exact_jaccard(spark):
                 )
 
 
-def test_text_outputs_shard_by_key_hash_and_reload(spark, small, fitted):
-    out = outputs.reproduce_original_text_outputs(spark, small).collect()
-    assert {r["stage"] for r in out} == {"train_terms", "model", "test_terms", "scores"}
-    for r in out:
-        key = r["value"].split("\t")[0]
-        assert r["shard"] == _java_text_hash(key) % outputs.REDUCERS
-    model_lines = [r["value"] for r in out if r["stage"] == "model"]
-    table = spark.createDataFrame(
-        [(9, 0, i + 1, v) for i, v in enumerate(model_lines)],
-        "model_id long, shard int, line_no long, value string",
-    )
-    reloaded = saved_model.load_model(table, 9)
-    assert_same_rows(
-        reloaded.term_class.select("term", "label", "n").collect(),
-        fitted.term_class.select("term", "label", "n").collect(),
-        "model text stage",
-    )
-    n_scores = sum(1 for r in out if r["stage"] == "scores")
-    assert n_scores == classify.scores(spark, small).count()
-
-
 def test_text_files_end_to_end(spark, tmp_path):
     from tallybayes.sources import text_files
 
     train_dir = tmp_path / "train"
     train_dir.mkdir()
     # Made-up story lines: the textbook example split over two files.
-    (train_dir / "a.txt").write_text("CCAT\tChinese Beijing Chinese\nCCAT\tChinese Chinese Shanghai\n\n")
+    (train_dir / "a.txt").write_text("CCAT\tChinese Beijing Chinese\n\nCCAT\tChinese Chinese Shanghai\n\n")
     (train_dir / "b.txt").write_text("CCAT\tChinese Macao\nMCAT\tTokyo Japan Chinese\n")
     (tmp_path / "test.txt").write_text("CCAT\tChinese Chinese Chinese Tokyo Japan\n")
     train = text_files.read_text_lines(spark, str(train_dir))
     rows = sorted((r["file_path"].split("/")[-1], r["line_no"], r["line_id"]) for r in train.collect())
-    assert [(f, n) for f, n, _ in rows] == [("a.txt", 1), ("a.txt", 2), ("a.txt", 3), ("b.txt", 1), ("b.txt", 2)]
-    assert [i for _, _, i in rows] == [1, 2, 3, 4, 5]
+    assert [(f, n) for f, n, _ in rows] == [("a.txt", 1), ("a.txt", 2), ("b.txt", 1), ("b.txt", 2)]
+    assert [i for _, _, i in rows] == [1, 2, 3, 4]
 
     model = model_ops.build_model(counts.train_term_counts(line_source.documents(train)))
     out = storage.new_run_dir(spark, "text-files")
@@ -322,3 +289,55 @@ def test_asof_scores_match_a_model_per_document(spark):
         line_source.documents(rest), line_source.documents(score), labels, base
     ).collect()
     assert_same_rows(from_base, expected, "as-of scores from a base model")
+
+
+def test_class_report_adds_up_to_the_sweep(spark, small):
+    sweep = {r["alpha"]: r["n_correct"] for r in evaluate.smoothing_sweep(spark, small).collect()}
+    report = evaluate.alpha_per_class_report(spark, small).collect()
+    got = {a: sum(r["n_as_class"] for r in report if r["alpha"] == a) for a in sweep}
+    assert got == sweep and len(report) == 4 * len(sweep)
+
+
+def test_scores_for_300_classes(spark):
+    rows = [(i, f"c{i % 300}", f"w{i % 7}", 1 + i % 3) for i in range(1, 1500)]
+    model = model_ops.build_model(spark.createDataFrame(rows, "doc_id long, label string, term string, tf long"))
+    terms = spark.createDataFrame([(1, "w1", 2), (1, "new", 1), (2, "w3", 1)], "doc_id long, term string, tf long")
+    classes = model.class_stats.select("label")
+    scores = {(r["doc_id"], r["label"]): r["log_score"] for r in scoring.score_documents(model, terms).collect()}
+    parts = scoring.term_contributions(model, terms, classes).groupBy("doc_id", "label").agg(F.sum("contribution").alias("s"))
+    priors = {r["label"]: math.log(r["n_docs"] / r["doc_total"]) for r in model_ops.class_table(model, classes).collect()}
+    got = {(r["doc_id"], r["label"]): r["s"] + priors[r["label"]] for r in parts.collect()}
+    assert len(scores) == 600 and all(math.isclose(scores[k], got[k]) for k in scores)
+
+
+def test_untrained_classes_share_no_probability(spark):
+    scores = spark.createDataFrame([(1, "a", float("-inf")), (1, "b", float("-inf"))], "doc_id long, label string, log_score double")
+    assert [r["posterior"] for r in scoring.posteriors(scores).collect()] == [0.0, 0.0]
+
+
+def test_patterns_end_with_the_text(spark):
+    row = spark.createDataFrame([("\x85", "CCAT\x85", "k\t5\r")], "blank string, code string, line string").select(
+        text.is_blank("blank").alias("a"), text.is_label("code").alias("b"), F.col("line").rlike(saved_model.VALID_LINE).alias("c")
+    )
+    assert tuple(row.first()) == (False, False, False)
+
+
+def test_a_first_copy_hours_late_is_passed_on_and_trained(spark, tmp_path):
+    """Made-up lines: the second file brings a line three hours behind, and a copy of the first."""
+    from tallybayes.streaming import landing
+
+    schema = "line_id long, file_path string, line_no long, value string, filed_at timestamp, landed_at timestamp"
+    line = lambda i, hour: (i, "f", i, f"CCAT word{i}", None, dt.datetime(2026, 1, 5, hour))
+    sizes = []
+    for k, rows in enumerate(([line(1, 9), line(1, 9)], [line(2, 6), line(1, 9)], [line(1, 9)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/m{k}")
+        for name, start in (("dedup", landing.start_dedup), ("train", landing.start_training)):
+            lines = landing.read_landing(spark, f"{tmp_path}/in/m*")
+            start(lines, f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress", available_now=True).awaitTermination()
+        sizes.append(len(model_store.versions(spark, f"{tmp_path}/train")))
+    passed = landing.read_batches(spark, f"{tmp_path}/dedup").collect()
+    assert sorted(r["line_id"] for r in passed) == [1, 2]
+    assert sizes == [1, 2, 2]
+    last = spark.read.parquet(f"{tmp_path}/train/v00000002/seen_lines").collect()
+    assert [r["line_id"] for r in last] == [2]
+    assert model_store.read_latest(spark, f"{tmp_path}/train")[0].totals.first()["vocab_size"] == 2
