@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybayes.llm.joins import few
 from tallybayes.sources.storage import materialize
 
 PERMUTATIONS = 32
 WANTED = 12
-#: Signature rows that may be broadcast: about 50 bytes each.
-BROADCAST_ROWS = 1_000_000
 
 
 def shingles(text: str, width: int) -> Column:
@@ -73,9 +72,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     items = items.select("item_id", "text").distinct()
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), shingles("text", width).alias("shingles"))
     items = materialize(items.where(F.size("shingles") > 0), "items")
-    signature = materialize(signatures(items), "signatures")
-    if signature.count() <= BROADCAST_ROWS:
-        signature = F.broadcast(signature)
+    signature = few(signatures(items), "signatures")
 
     held = docs.select("doc_id", shingles("text", width).alias("s")).select(
         "doc_id", F.size("s").alias("held"), F.explode("s").alias("shingle")
@@ -85,7 +82,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     pairs = hits.groupBy("doc_id", "item", "size").agg(F.sum("weight").alias("weight"))
     pairs = materialize(pairs.where(F.col("weight") >= wanted).select("doc_id", "item"), "candidates")
 
-    texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.join(few(pairs.select("doc_id").distinct(), "candidate-ids"), "doc_id", "left_semi")
     texts = materialize(texts.select("doc_id", shingles("text", width).alias("s")), "candidate-texts")
     shared = F.size(F.array_intersect("s", "shingles"))
     checked = pairs.join(texts, "doc_id").join(items, "item").select(

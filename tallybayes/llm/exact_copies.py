@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybayes.llm.joins import few
 from tallybayes.llm.words import small_batches, text_bytes
 from tallybayes.sources.storage import materialize
 
@@ -139,7 +140,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     every = materialize(every.dropDuplicates(["doc_id"]), "fingerprints")
     group = [F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     groups = materialize(every.groupBy(*KEY).agg(*group), "fingerprint-groups")
-    shared = every.join(groups.where("group_size > 1"), KEY).select("doc_id", "keep_id")
+    shared = few(every.join(groups.where("group_size > 1"), KEY).select("doc_id", "keep_id"), "copies")
     differing = materialize(_differing(docs, shared), "colliding-groups")
     if not differing.isEmpty():
         mixed = groups.join(differing, "keep_id", "left_semi").select(*KEY, F.lit(True).alias("mixed"))

@@ -24,9 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybayes.llm.joins import few
 from tallybayes.llm.words import hash_words, mix, seeds, shingles, small_batches, split_words
 from tallybayes.operators.near_duplicates import connected_components
 from tallybayes.sources.storage import materialize
@@ -34,8 +35,8 @@ from tallybayes.sources.storage import materialize
 BANDS = 40
 PERMUTATIONS = 192
 PER_BAND = 3
-#: Signatures have a standard deviation of 0.02 at a similarity of 0.8: this is five of them.
-SLACK = 0.1
+#: Signatures have a standard deviation of 0.02 at a similarity of 0.8: this is four of them.
+SLACK = 0.08
 #: Nodes of a bucket that one block compares with as many others.
 BLOCK = 512
 #: Rows that one group of blocks holds, about.
@@ -110,7 +111,8 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The (src, dst) pairs whose full sets reach the similarity; saved."""
     pairs = materialize(pairs, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
+    ids = few(ids, "candidate-ids")
     sets = materialize(
         shingle_sets(docs.join(ids, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]),
         "candidate-sets",
