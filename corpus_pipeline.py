@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybayes.llm import queries
 from tallybayes.llm.contained_items import contained_items
 from tallybayes.llm.exact_copies import exact_copies
+from tallybayes.llm.joins import few
 from tallybayes.llm.near_copies import near_copies
 from tallybayes.llm.packing import pack
 from tallybayes.llm.tokens import read_tokenizer
@@ -26,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, and one row of each document."""
     copies = exact_copies(docs).where("NOT kept").select("doc_id")
-    kept = docs.join(materialize(copies, "exact-copies"), "doc_id", "left_anti")
+    kept = docs.join(few(copies, "exact-copies"), "doc_id", "left_anti")
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     repeated = materialize(repeated.select("doc_id"), "repeated-documents")
     if repeated.isEmpty():
@@ -38,14 +39,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-copies."""
     copies = near_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(materialize(copies, "near-copies"), "doc_id", "left_anti")
+    return docs.join(few(copies, "near-copies"), "doc_id", "left_anti")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(materialize(leaks, "benchmark-texts"), "doc_id", "left_anti")
+    return docs.join(few(leaks, "benchmark-texts"), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
