@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,18 +93,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(rows: dict[str, np.ndarray], toxic: np.ndarray, prior: float) -> Model:
-    """`rows` holds text, feature and value, by text; `toxic` marks the positives among the texts."""
+def train(
+    first: np.ndarray, feature: np.ndarray, value: np.ndarray, toxic: np.ndarray, prior: float
+) -> Model:
+    """Text i has the features and values first[i]:first[i + 1]; `toxic` marks the positives."""
     rng, size = np.random.default_rng(0), 1 << BUCKET_BITS
-    features, index = np.unique(rows["feature"], return_inverse=True)
-    first = np.searchsorted(rows["text"], np.arange(len(toxic) + 1))
-    weight, square, bias = np.zeros(len(features)), np.full(len(features), 1e-6), np.log(prior / (1 - prior))
+    weight, square, bias = np.zeros(size), np.full(size, 1e-6), np.log(prior / (1 - prior))
 
     def margins(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count = first[texts + 1] - first[texts]
         owner = np.repeat(np.arange(len(texts)), count)
         at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + first[texts][owner]
-        return owner, at, np.bincount(owner, weight[index[at]] * rows["value"][at], len(texts)) + bias
+        return owner, at, np.bincount(owner, weight[feature[at]] * value[at], len(texts)) + bias
 
     positive, unlabelled = np.flatnonzero(toxic), np.flatnonzero(~toxic)
     steps = max(1, min(len(positive), max(8, len(unlabelled) // 512)))
@@ -118,8 +119,8 @@ def train(rows: dict[str, np.ndarray], toxic: np.ndarray, prior: float) -> Model
                 slope_p = np.full(len(p), -prior / len(p))  # of both terms with positives
             else:
                 slope_u = -slope_u
-            gradient = np.bincount(index[at_p], slope_p[owner_p] * rows["value"][at_p], len(features))
-            gradient += np.bincount(index[at_u], slope_u[owner_u] * rows["value"][at_u], len(features))
+            gradient = np.bincount(feature[at_p], slope_p[owner_p] * value[at_p], size)
+            gradient += np.bincount(feature[at_u], slope_u[owner_u] * value[at_u], size)
             square += gradient**2
             weight -= STEP * gradient / np.sqrt(square)
             bias -= 0.1 * (slope_p.sum() + slope_u.sum())
@@ -127,9 +128,7 @@ def train(rows: dict[str, np.ndarray], toxic: np.ndarray, prior: float) -> Model
     # median positive 19 to 1.
     even = np.quantile(margins(unlabelled)[2], 1 - prior)
     scale = 3 / max(np.median(margins(positive)[2]) - even, 1e-3)
-    weights = np.zeros(size)
-    weights[features] = scale * weight
-    return Model(weights, float(scale * (bias - even)))
+    return Model(scale * weight, float(scale * (bias - even)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, positives: int = 5_000, unlabelled: int = 20_000) -> Model:
@@ -159,20 +158,21 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = 5_000, unlabelled:
         for batch in small_batches(batches):
             text, feature, value = _values(batch["text"], used)
             first = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            lists = [pa.ListArray.from_arrays(first.astype(np.int32), pa.array(x)) for x in (feature, value)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *lists], names=["doc_id", "toxic", "feature", "value"])
+            flat = pa.array(feature.astype(np.int32)), pa.array(value.astype(np.float32))
+            lists = [pa.ListArray.from_arrays(first.astype(np.int32), x) for x in flat]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *lists], names=["toxic", "feature", "value"])
 
-    rows = sample.select("doc_id", "toxic", "text").mapInArrow(
-        values, "doc_id long, toxic boolean, feature array<long>, value array<double>"
+    rows = sample.select("toxic", "text").mapInArrow(
+        values, "toxic boolean, feature array<int>, value array<float>"
     )
-    rows = rows.toArrow().to_pandas().sort_values(["doc_id", "toxic"], kind="stable")
-    marks = rows["toxic"].to_numpy(bool)
+    rows = rows.toArrow().combine_chunks()
+    marks = rows["toxic"].to_numpy().astype(bool)
     if not used.any() or not marks.any() or marks.all():
         return Model(np.zeros(1 << BUCKET_BITS), -np.inf)
-    flat = {c: np.concatenate(rows[c].to_list()) for c in ("feature", "value")}
-    flat["feature"] = flat["feature"].astype(np.int64)  # lists without entries arrive as floats
-    flat["text"] = np.repeat(np.arange(len(rows)), rows["value"].map(len))
-    return train(flat, marks, min(max(share, 1e-4), 0.5))
+    size = pc.list_value_length(rows["feature"]).to_numpy()
+    first = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+    feature, value = (pc.list_flatten(rows[c]).to_numpy() for c in ("feature", "value"))
+    return train(first, feature, value, marks, min(max(share, 1e-4), 0.5))
 
 
 def _scores(texts: pa.Array, model: Model, used: np.ndarray) -> np.ndarray:
