@@ -7,11 +7,12 @@ distinct ids, and a group of copies is bounded by how often one story is syndica
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybayes.functions import text
 from tallybayes.sources.lines import distinct_lines
+from tallybayes.sources.storage import materialize
 
 
 def header_codes(docs: DataFrame, topic_codes: DataFrame) -> DataFrame:
@@ -64,33 +65,18 @@ def file_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _text_key(value: str = "value") -> list[F.Column]:
-    """A 96-bit fingerprint of a text plus its length: equal texts always share it."""
-    v = F.col(value)
-    return [F.xxhash64(v).alias("_h64"), F.hash(v).alias("_h32"), F.length(v).alias("_len")]
-
-
-_KEY = ["_h64", "_h32", "_len"]
+def digest(value: str) -> Column:
+    """The SHA-256 of a text, which stands for the text wherever only equality matters."""
+    return F.unhex(F.sha2(F.col(value), 256))
 
 
 def duplicate_texts(lines: DataFrame) -> DataFrame:
     """(first_line_id, n_lines, line_ids) for every full line text held by 2+ distinct lines.
 
-    Lines are first grouped by a fingerprint of their text, which shuffles ids and hashes
-    only. Only the lines whose fingerprint is shared by two or more ids then move with
-    their text, and are grouped by the text itself, so the result is exact and the bulk
-    of unique text is never shuffled.
+    Lines are grouped by the digest of their text, so no text is shuffled.
     """
-    kept = lines.where(~text.is_blank("value"))
-    ids = kept.select("line_id", *_text_key()).distinct()
-    shared = ids.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    candidates = (
-        kept.select("line_id", "value", *_text_key())
-        .join(shared, _KEY, "left_semi")
-        .select("line_id", "value")
-        .dropDuplicates(["line_id"])
-    )
-    groups = candidates.groupBy("value").agg(
+    ids = lines.where(~text.is_blank("value")).select("line_id", digest("value").alias("digest"))
+    groups = ids.distinct().groupBy("digest").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("line_id").alias("first_line_id"),
         F.array_sort(F.collect_list("line_id")).alias("line_ids"),
@@ -99,24 +85,18 @@ def duplicate_texts(lines: DataFrame) -> DataFrame:
 
 
 def text_overlap(docs: DataFrame, reference_docs: DataFrame) -> DataFrame:
-    """(doc_id, train_doc_id, n_matches): documents whose non-empty text equals the text of
-    at least one reference document; the smallest matching id and the number of matches.
+    """(doc_id, train_doc_id, n_matches): documents whose text equals the text of at least one
+    reference document; the smallest matching id and the number of matches.
 
-    Text fingerprints present on both sides are found first, from hashes alone. Only the
-    documents carrying such a fingerprint move with their text; the reference side is then
-    reduced to one row per text, so a text repeated by many reference documents never
-    multiplies the join output.
+    Both sides are (doc_id, digest); a document without a digest matches nothing. The
+    reference side is reduced to one row per text, so repeated texts never multiply the
+    output. It is saved, so that Spark can split the join where many documents share a text.
     """
-    left = docs.where(F.col("text") != "").select("doc_id", "text", *_text_key("text"))
-    right = reference_docs.where(F.col("text") != "").select(
-        "doc_id", "text", *_text_key("text")
-    )
-    common = left.select(*_KEY).distinct().join(right.select(*_KEY).distinct(), _KEY)
-    ref = right.join(common, _KEY, "left_semi").groupBy("text").agg(
+    texts = reference_docs.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("train_doc_id"), F.count(F.lit(1)).alias("n_matches")
     )
-    found = left.join(common, _KEY, "left_semi").select("doc_id", "text")
-    return found.join(ref, "text").select("doc_id", "train_doc_id", "n_matches")
+    found = docs.join(materialize(texts, "reference-texts"), "digest")
+    return found.select("doc_id", "train_doc_id", "n_matches")
 
 
 def redelivered(lines: DataFrame) -> DataFrame:
@@ -140,7 +120,7 @@ def late(lines: DataFrame, max_delay_seconds: int) -> DataFrame:
     )
 
 
-def rejection_reason(value: str = "value") -> F.Column:
+def rejection_reason(value: str = "value") -> Column:
     """Why a line adds nothing to the model, or null when it contributes.
 
     The first reason that applies wins: 'empty', 'blank', 'no_label', 'no_terms'.

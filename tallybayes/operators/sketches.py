@@ -2,7 +2,7 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose per-task sketches merge
 in a fixed-size shuffle. Quantiles use Spark's mergeable quantile summaries. The frequent
-terms are found in two passes: a sample proposes candidates, and the candidates alone are
+terms are found in two passes: a sketch proposes candidates, and the candidates alone are
 then counted exactly, so the full vocabulary is never aggregated.
 """
 
@@ -68,14 +68,13 @@ def approx_top_terms(
     return counted.orderBy(F.col("est").desc(), "term").limit(k).select("term", "est")
 
 
-def approx_length_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """(p50, p90, p99): term-count quantiles of documents with at least one term.
+def approx_length_quantiles(lengths: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """(p50, p90, p99): quantiles of `len`, the documents' term counts, where it isn't 0.
 
     ``accuracy`` bounds the rank error of each quantile by 1/accuracy of the documents.
     """
-    lengths = docs.select(F.size(text.terms("text")).alias("len")).where("len > 0")
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
-    return lengths.agg(q.alias("q")).select(
+    return lengths.where("len > 0").agg(q.alias("q")).select(
         F.col("q")[0].cast("long").alias("p50"),
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallybayes.operators import counts
 from tallybayes.sources import lines
@@ -36,6 +36,14 @@ def score_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.documents(score_lines(spark, data_dir))
 
 
+def train_facts(spark: SparkSession, data_dir: str, *facts: str | Column) -> DataFrame:
+    return lines.document_facts(train_lines(spark, data_dir), *facts)
+
+
+def score_facts(spark: SparkSession, data_dir: str, *facts: str | Column) -> DataFrame:
+    return lines.document_facts(score_lines(spark, data_dir), *facts)
+
+
 def scored_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.scored_classes(topic_codes(spark, data_dir))
 

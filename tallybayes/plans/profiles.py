@@ -14,7 +14,7 @@ from tallybayes.sources import storage
 def header_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(code, n_docs, is_label, known) for every code written in training headers."""
     return profiling.header_codes(
-        inputs.train_docs(spark, data_dir), inputs.topic_codes(spark, data_dir)
+        inputs.train_facts(spark, data_dir, "header"), inputs.topic_codes(spark, data_dir)
     )
 
 
@@ -30,8 +30,9 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_score_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, train_doc_id, n_matches): scoring documents whose text is also training text."""
+    digest = F.when(F.col("text") != "", profiling.digest("text")).alias("digest")
     return profiling.text_overlap(
-        inputs.score_docs(spark, data_dir), inputs.train_docs(spark, data_dir)
+        inputs.score_facts(spark, data_dir, digest), inputs.train_facts(spark, data_dir, digest)
     )
 
 

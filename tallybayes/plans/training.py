@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybayes.functions import text
 from tallybayes.functions import time as utc
 from tallybayes.operators import counts, model as model_ops
 from tallybayes.operators.model import CountModel
@@ -147,11 +148,10 @@ def discriminative_terms(
 
 def doc_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """(label, n_docs, min_terms, max_terms, avg_terms) over training documents with terms."""
-    docs = inputs.train_docs(spark, data_dir)
-    lengths = docs.select(
-        "doc_id", F.array_distinct("labels").alias("labels"), F.size(_terms("text")).alias("len")
-    ).where((F.col("len") > 0) & (F.size("labels") > 0))
-    per_label = lengths.select("doc_id", F.explode("labels").alias("label"), "len")
+    lengths = inputs.train_facts(
+        spark, data_dir, F.array_distinct("labels").alias("labels"), F.size(text.terms("text")).alias("len")
+    ).where("len > 0")
+    per_label = lengths.select(F.explode("labels").alias("label"), "len")
     return per_label.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.min("len").cast("long").alias("min_terms"),
@@ -160,33 +160,25 @@ def doc_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _terms(col: str):
-    from tallybayes.functions import text
-
-    return text.terms(col)
-
-
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """(label_a, label_b, n_docs): pairs of different labels given to the same story.
 
     A header holds few labels, so the pairs of one document are formed inside its row.
     """
-    docs = inputs.train_docs(spark, data_dir)
-    labs = docs.select(F.array_sort(F.array_distinct("labels")).alias("l")).where(F.size("l") > 1)
-    a = labs.select("l", F.posexplode("l").alias("i", "label_a"))
-    pairs = a.select(
-        "label_a", F.explode(F.slice("l", F.col("i") + 2, F.lit(1 << 20))).alias("label_b")
-    )
+    labs = inputs.train_facts(spark, data_dir, F.array_sort(F.array_distinct("labels")).alias("l"))
+    a = labs.where(F.size("l") > 1).select("l", F.posexplode("l").alias("i", "label_a"))
+    pairs = a.select("label_a", F.explode(F.slice("l", F.col("i") + 2, F.size("l"))).alias("label_b"))
     return pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def class_priors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """(month, label, n_docs, prior): each trained label's share of documents per landing month."""
-    docs = inputs.train_docs(spark, data_dir)
-    labelled = docs.select(
+    labelled = inputs.train_facts(
+        spark,
+        data_dir,
         utc.utc_month("landed_at").alias("month"),
         F.array_distinct("labels").alias("labels"),
-        F.size(_terms("text")).alias("len"),
+        F.size(text.terms("text")).alias("len"),
     ).where("len > 0")
     per = labelled.select("month", F.explode("labels").alias("label")).groupBy("month", "label").agg(
         F.count(F.lit(1)).alias("n_docs")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -76,9 +76,21 @@ def documents(lines: DataFrame) -> DataFrame:
     doc_id is the line_id, which is unique across all files. Whitespace-only lines stay as
     documents with an empty header, body and label list.
     """
-    kept = distinct_lines(lines.where(F.col("value") != ""))
+    return _parsed(distinct_lines(lines.where(F.col("value") != "")))
+
+
+def document_facts(lines: DataFrame, *facts: str | Column) -> DataFrame:
+    """(doc_id, *facts) of every document; a fact is a column of `documents` or made of them.
+
+    Facts are worked out before copies are dropped, so they are shuffled and the text is not.
+    """
+    every = _parsed(lines.where(F.col("value") != ""))
+    return every.select("doc_id", *facts).dropDuplicates(["doc_id"])
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
     head = text.header("value")
-    return kept.select(
+    return lines.select(
         F.col("line_id").alias("doc_id"),
         "file_path",
         "line_no",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lines_helper import line_table
 from tallybayes.functions import text
 from tallybayes.operators import counts, model as model_ops, scoring, sketches
 from tallybayes.operators.numbering import number_rows
-from tallybayes.plans import classify, evaluate, inputs, training
+from tallybayes.plans import classify, estimates, evaluate, inputs, profiles, training
 from tallybayes.sources import lines as line_source
 from tallybayes.sources import model_store, saved_model, storage
 
@@ -123,7 +124,7 @@ def test_length_quantiles_rank_within_one_percent(spark, small):
     lengths = sorted(
         r["n"] for r in docs.select(F.size(text.terms("text")).alias("n")).where("n > 0").collect()
     )
-    q = sketches.approx_length_quantiles(docs).first()
+    q = sketches.approx_length_quantiles(docs.select(F.size(text.terms("text")).alias("len"))).first()
     for target, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
         share = sum(1 for x in lengths if x <= q[col]) / len(lengths)
         assert abs(share - target) <= 0.01 or (
@@ -341,3 +342,32 @@ def test_a_first_copy_hours_late_is_passed_on_and_trained(spark, tmp_path):
     last = spark.read.parquet(f"{tmp_path}/train/v00000002/seen_lines").collect()
     assert [r["line_id"] for r in last] == [2]
     assert model_store.read_latest(spark, f"{tmp_path}/train")[0].totals.first()["vocab_size"] == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        profiles.header_code_report,
+        profiles.duplicate_texts,
+        profiles.train_score_overlap,
+        training.label_cooccurrence,
+        training.doc_length_by_class,
+        training.class_priors_by_month,
+        estimates.approx_doc_length_quantiles,
+    ],
+)
+def test_reports_shuffle_no_text(spark, small, job, capsys):
+    job(spark, small).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffled = [n for n in nodes if ") Exchange\n" in n]
+    assert shuffled
+    assert not [n for n in shuffled if re.search(r"\b(value|text)#", n)]
+
+
+def test_overlap_counts_each_matching_line_once(spark, tmp_path):
+    train = line_table(spark, ["CCAT same words", "MCAT same words", "CCAT other", "CCAT"])
+    score = line_table(spark, ["GCAT same words", "GCAT same words ", "GCAT", ""], first_id=11)
+    train.union(train.where("line_id = 1")).write.parquet(f"{tmp_path}/train_lines.parquet")
+    score.write.parquet(f"{tmp_path}/score_lines.parquet")
+    found = profiles.train_score_overlap(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(11, 1, 2)]
