@@ -2,39 +2,44 @@
 
 Symbols are the bytes of a text's lower-case words, with one space between words and a line feed
 as the end. A node of the tree is a context of up to DEPTH bytes with a distribution of the next
-one. All runs of DEPTH + 1 bytes of the training texts are counted; shorter contexts are sums
-of longer ones. A context is a node
+one. A context is a node
 
-* if it makes up LEAST_SHARE of the training text, so that the tree has at most DEPTH / LEAST_SHARE
-  nodes, however large the corpus is;
-* and if its distribution, or that of a longer context below it, diverges from its parent's:
-  the training text behind it is more likely by a factor of e^LEAST_GAIN.
+* if it has at most SHORT bytes;
+* or if it occurs LEAST_COUNT times in the training texts, however many there are, and its
+  distribution, or that of a longer context that ends with it, diverges from its parent's: the
+  training text behind it is more likely by a factor of e^LEAST_GAIN.
 
 Each distribution is smoothed with its parent's, by the number of different symbols seen. A text
 is scored by the longest node that its last bytes match, byte by byte.
+
+The tree grows with the corpus, so no process holds it whole. Documents are split into blocks, and
+the distinct runs of DEPTH + 1 bytes of each block are dealt out by the end of their context. All
+that a branch of the tree needs is then in one place, where it is built and gives each run its
+score; the scores go back to the blocks. Only the contexts of up to SHORT bytes, whose number the
+alphabet bounds, are sent to every branch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybayes.llm.words import hash_words, small_batches, split_words
+from tallybayes.llm.words import hash_words, mix, small_batches, split_words
 from tallybayes.sources.storage import materialize
 
 DEPTH = 6
-LEAST_SHARE = 1e-6
+SHORT = 2
+LEAST_COUNT = 2
 LEAST_GAIN = 5.0
+#: Parts of the tree that are built apart.
+BRANCHES = 1024
 #: Documents whose words are looked up together.
 BLOCK_DOCS = 8192
-#: Runs that a process remembers the scores of, as a power of two.
-MEMORY_BITS = 22
 START = b"\n" * DEPTH
 
 
@@ -55,180 +60,153 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return distinct, np.bincount(index, counts, len(distinct)).astype(np.int64)
 
 
-def count_runs(texts: DataFrame) -> DataFrame:
-    """(run, n) of all runs of DEPTH + 1 bytes."""
+def _predicted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends with each byte of each text, and where each text's runs begin."""
+    runs, first = _stream(texts)
+    inside = np.ones(len(runs), bool)
+    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
+    return runs[inside].view(np.int64), first - DEPTH * np.arange(len(first))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list = []
-        for batch in small_batches(batches):
-            runs, first = _stream(batch["text"])
-            predicted = np.ones(len(runs), bool)
-            predicted[(first[:, None] + np.arange(DEPTH)).ravel()] = False
-            held.append(np.unique(runs[predicted], return_counts=True))
-            if sum(len(k) for k, _ in held) > 1 << 21:
-                held = [_merged(held)]
-                if len(held[0][0]) > 1 << 20:
-                    yield pa.RecordBatch.from_pydict({"run": held[0][0].view(np.int64), "n": held[0][1]})
-                    held = []
-        if held:
-            keys, counts = _merged(held)
-            yield pa.RecordBatch.from_pydict({"run": keys.view(np.int64), "n": counts})
-
-    counted = texts.select("text").mapInArrow(count, "run long, n long")
-    return counted.groupBy("run").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Tree:
-    """Logarithms by key. The key of a symbol behind a context of k bytes is their bytes and k + 1
-    above; that of a context's weight for symbols never seen behind it has k + 9 above."""
-
-    keys: np.ndarray
-    values: np.ndarray
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-
-def build_tree(runs: DataFrame) -> Tree:
-    """The tree of counted runs."""
-    level = materialize(runs, "byte-runs")
-    total = level.agg(F.sum("n")).first()[0] or 0
-    least = max(2, int(total * LEAST_SHARE))
-    levels: list[dict[str, np.ndarray]] = []
-    for k in range(DEPTH, -1, -1):
-        mask = (1 << 8 * (k + 1)) - 1
-        level = level.groupBy(F.col("run").bitwiseAND(F.lit(mask).cast("long")).alias("run")).agg(F.sum("n").alias("n"))
-        level = materialize(level, f"contexts-{k}")
-        context = F.shiftright("run", 8)
-        often = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        rows = level.withColumn("context", context).join(often, "context").select("run", "n").toArrow()
-        order = np.argsort(rows["run"].to_numpy())
-        levels.append({c: rows[c].to_numpy()[order] for c in ("run", "n")})
-    return _prune(levels[::-1])
-
-
-def _prune(levels: list[dict[str, np.ndarray]]) -> Tree:
-    """Smooth from short to long contexts, then keep what diverges, from long to short ones."""
-    for k, level in enumerate(levels):
-        run, n = level["run"], level["n"].astype(float)
-        level["context"], index, kinds = np.unique(run >> 8, return_inverse=True, return_counts=True)
-        total = np.bincount(index, n, len(kinds))
-        if k:
-            parent = levels[k - 1]
-            at = np.searchsorted(parent["run"], run & ((1 << 8 * k) - 1))
-            before = parent["p"][at]
-        else:
-            before = np.full(len(run), 1 / 256)
-        level["p"] = (n + kinds[index] * before) / (total + kinds)[index]
-        level["unseen"] = kinds / (total + kinds)
-        level["index"] = index
-        level["keep"] = np.bincount(index, n * np.log(level["p"] / before), len(kinds)) >= LEAST_GAIN
-    for k in range(len(levels) - 1, 0, -1):
-        parents = levels[k]["context"][levels[k]["keep"]] & ((1 << 8 * (k - 1)) - 1)
-        levels[k - 1]["keep"][np.searchsorted(levels[k - 1]["context"], parents)] = True
-    keys, values = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for k, level in enumerate(levels):
-        keep = level["keep"] | (k == 0)
-        seen = keep[level["index"]]
-        keys += [level["run"][seen] + ((k + 1) << 56), level["context"][keep] + ((k + 9) << 56)]
-        values += [np.log10(level["p"][seen]), np.log10(level["unseen"][keep])]
-    return Tree(np.concatenate([k.astype(np.uint64) for k in keys]), np.concatenate(values).astype(np.float32))
-
-
-class Table:
-    """A tree's keys in a hash table, for many lookups at once."""
-
-    def __init__(self, tree: Tree):
-        bits = max(4, int(len(tree.keys) * 2).bit_length())
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys, self.values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
-        keys, values, slot = tree.keys, tree.values, self._slot(tree.keys)
-        self.known = np.zeros(1 << MEMORY_BITS, np.uint64)
-        self.known_values = np.zeros(1 << MEMORY_BITS, np.float32)
-        while len(keys):
-            free = np.flatnonzero(self.keys[slot] == 0)
-            chosen = free[np.unique(slot[free], return_index=True)[1]]
-            self.keys[slot[chosen]], self.values[slot[chosen]] = keys[chosen], values[chosen]
-            rest = np.ones(len(keys), bool)
-            rest[chosen] = False
-            keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) & self.mask
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and its value or 0."""
-        slot = self._slot(keys)
-        there = self.keys[slot]
-        found, open_ = there == keys, np.flatnonzero((there != keys) & (there != 0))
-        values = np.where(found, self.values[slot], np.float32(0))
-        while len(open_):
-            slot[open_] = (slot[open_] + 1) & self.mask
-            there = self.keys[slot[open_]]
-            hit = open_[there == keys[open_]]
-            found[hit], values[hit] = True, self.values[slot[hit]]
-            open_ = open_[(there != keys[open_]) & (there != 0)]
-        return found, values
-
-    def score_runs(self, runs: np.ndarray) -> np.ndarray:
-        """The log10 probability of the last byte of each run behind the others."""
-        out, left = np.zeros(len(runs)), np.arange(len(runs))
-        for k in range(DEPTH, -1, -1):
-            run = runs[left] & np.uint64((1 << 8 * (k + 1)) - 1)
-            found, value = self.get(run + np.uint64((k + 1) << 56))
-            out[left] += value
-            left, run = left[~found], run[~found]
-            out[left] += self.get((run >> np.uint64(8)) + np.uint64((k + 9) << 56))[1]
-        out[left] -= np.log10(256)
-        return out
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text. Frequent runs are looked up once and remembered."""
-        runs, first = _stream(texts)
-        out = np.empty(len(runs))
-        for a in range(0, len(runs), 1 << 16):
-            run = runs[a : a + (1 << 16)]
-            place = ((run * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
-            new = np.flatnonzero(self.known[place] != run)
-            values = self.known_values[place]
-            values[new] = self.score_runs(run[new])
-            self.known[place[new]], self.known_values[place[new]] = run[new], values[new]
-            out[a : a + (1 << 16)] = values
-        out[(first[:, None] + np.arange(DEPTH)).ravel()] = 0  # no byte is predicted there
-        return np.add.reduceat(out, first) if len(first) else np.zeros(0)
-
-
-_TABLES: dict[str, Table] = {}
-
-
-def table(tree: Tree) -> Table:
-    """This process's hash table for a tree."""
-    if tree.name not in _TABLES:
-        _TABLES.clear()
-        _TABLES[tree.name] = Table(tree)
-    return _TABLES[tree.name]
-
-
-def _words_by_block(docs: DataFrame) -> DataFrame:
-    """(block, word, n): the words of each block and how often its training texts have them."""
+
+def _shorter(run: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct last `size` bytes of runs, their counts, and which of them each run has."""
+    short, up = np.unique(run & ((1 << 8 * size) - 1), return_inverse=True)
+    return short, np.bincount(up, n, len(short)), up
+
+
+def _smoothed(run: np.ndarray, n: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probability of each run's last byte, the number of its context, and which contexts diverge.
+
+    Runs ascend; `before` has the probabilities behind the parents of their contexts.
+    """
+    context = np.cumsum(np.diff(run >> 8, prepend=-1) != 0) - 1
+    total, kinds = np.bincount(context, n), np.bincount(context, n > 0)
+    seen = np.maximum(total + kinds, 1)[context]
+    p = np.where(total[context] > 0, (n + kinds[context] * before) / seen, before)
+    gain = np.bincount(context, n * np.log(p / before))
+    return p, context, (total >= LEAST_COUNT) & (gain >= LEAST_GAIN)
+
+
+def short_contexts(run: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The probability of the last byte of each run of SHORT + 1 bytes; runs are distinct and ascend."""
+    steps = []
+    for size in range(SHORT, -1, -1):
+        shorter, count, up = _shorter(run, n, size)
+        steps.append((run, n, up))
+        run, n = shorter, count
+    p = np.full(len(run), 1 / 256)
+    for run, n, up in reversed(steps):
+        p = _smoothed(run, n, p[up])[0]
+    return p
+
+
+def score_runs(run: np.ndarray, n: np.ndarray, short_run: np.ndarray, short_p: np.ndarray) -> np.ndarray:
+    """The log10 probability of the last byte of each run behind the others.
+
+    Runs are distinct and ascend, and n is how often the training texts have them, which can be 0.
+    They are all those whose contexts have certain last SHORT + 1 bytes.
+    """
+    steps = []
+    for size in range(DEPTH, SHORT, -1):
+        shorter, count, up = _shorter(run, n, size)
+        steps.append((run, n, up))
+        run, n = shorter, count
+    p = score = short_p[np.searchsorted(short_run, run)]
+    levels = []
+    for run, n, up in reversed(steps):
+        p, context, node = _smoothed(run, n, p[up])
+        levels.append((p, context, node, up))
+    for (_, parent, above, _), (_, context, node, up) in zip(levels[-2::-1], levels[:0:-1]):
+        above[parent[up[node[context]]]] = True
+    for p, context, node, up in levels:
+        score = np.where(node[context], p, score[up])
+    return np.log10(score)
+
+
+def _count_by_block(docs: DataFrame, blocks: int) -> DataFrame:
+    """The words and runs of each block and how often its training texts have them.
+
+    A row has either a word and its n, or a branch of the tree and lists of its runs and their counts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        for batch in small_batches(batches):
-            words = split_words(batch["text"])
-            hashes, text = hash_words(words), words.text_of()
-            block, trained = batch["block"].to_numpy()[text], ~batch["held_out"].to_numpy(zero_copy_only=False)[text]
+        held: dict[tuple[int, str], list] = {}
+
+        def add(kind: str, keys: np.ndarray, block: np.ndarray, trained: np.ndarray) -> None:
             for b in np.unique(block):
                 here = block == b
-                distinct, index = np.unique(hashes[here], return_inverse=True)
-                held.setdefault(int(b), []).append((distinct, np.bincount(index, trained[here], len(distinct))))
-                if len(held[int(b)]) > 8:
-                    held[int(b)] = [_merged(held[int(b)])]
-        for b, parts in held.items():
-            if sum(len(k) for k, _ in parts):
-                keys, counts = _merged(parts)
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), b), "word": keys.view(np.int64), "n": counts})
+                distinct, index = np.unique(keys[here], return_inverse=True)
+                parts = held.setdefault((int(b), kind), [])
+                parts.append((distinct, np.bincount(index, trained[here], len(distinct)).astype(np.int64)))
+                if len(parts) > 8:
+                    parts[:] = [_merged(parts)]
 
-    return docs.repartition("block").select("block", "held_out", "text").mapInArrow(count, "block long, word long, n long")
+        for batch in small_batches(batches):
+            block, trained = batch["block"].to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)
+            words = split_words(batch["text"])
+            text = words.text_of()
+            add("word", hash_words(words).view(np.int64), block[text], trained[text])
+            runs, first = _predicted(batch["text"])
+            text = np.repeat(np.arange(len(first)), np.diff(first, append=len(runs)))
+            add("run", runs, block[text], trained[text])
+        for b, kind in list(held):
+            keys, counts = _merged(held.pop((b, kind)))
+            if kind == "word":
+                columns = {"word": pa.array(keys), "n": pa.array(counts)}
+            else:
+                branch = _branch(keys)
+                order = np.argsort(branch, kind="stable")
+                found, begin = np.unique(branch[order], return_index=True)
+                begin = pa.array(np.append(begin, len(keys)), pa.int32())
+                columns = {"branch": pa.array(found)}
+                columns |= {c: pa.ListArray.from_arrays(begin, pa.array(v[order])) for c, v in (("runs", keys), ("counts", counts))}
+            size = len(next(iter(columns.values())))
+            columns["block"] = pa.array(np.full(size, b))
+            yield pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+    lists = pa.list_(pa.int64())
+    schema = pa.schema([*[(c, pa.int64()) for c in ("block", "word", "n", "branch")], ("runs", lists), ("counts", lists)])
+    return docs.repartition(blocks, "block").select("block", "held_out", "text").mapInArrow(
+        count, "block long, word long, n long, branch long, runs array<long>, counts array<long>"
+    )
+
+
+def _branch(runs: np.ndarray) -> np.ndarray:
+    """The branch of the tree that each run belongs to, by the last SHORT + 1 bytes of its context."""
+    end = (runs >> 8) & ((1 << 8 * (SHORT + 1)) - 1)
+    return (mix(end.astype(np.uint64)) % np.uint64(BRANCHES)).astype(np.int64)
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
+def _scores_by_block(counted: DataFrame) -> DataFrame:
+    """(block, runs, scores): the runs of each block and the log10 probabilities of their last bytes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for batch in batches:
+            run, n, _ = _shorter(batch["runs"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), SHORT + 1)
+            held = [_merged([*held, (run, n)])]
+        yield pa.RecordBatch.from_pydict({"run": held[0][0], "n": held[0][1]})
+
+    short = counted.select("runs", "counts").mapInArrow(shorten, "run long, n long")
+    short = short.groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
+    run = short["run"].to_numpy()
+    shared = counted.sparkSession.sparkContext.broadcast((run, short_contexts(run, short["n"].to_numpy())))
+
+    def score(rows: pa.Table) -> pa.Table:
+        runs, index = np.unique(_flat(rows["runs"]), return_inverse=True)
+        scores = score_runs(runs, np.bincount(index, _flat(rows["counts"]), len(runs)), *shared.value)
+        listed = rows["runs"].combine_chunks()
+        begin = np.append(0, np.cumsum(listed.value_lengths().to_numpy()))
+        scores = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(scores[index].astype(np.float32)))
+        return pa.table({"block": rows["block"], "runs": listed, "scores": scores})
+
+    return counted.select("branch", "block", "runs", "counts").groupBy("branch").applyInArrow(
+        score, "block long, runs array<long>, scores array<float>"
+    )
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -246,8 +224,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
     )
-    tree = docs.sparkSession.sparkContext.broadcast(build_tree(count_runs(docs.where("NOT held_out"))))
-    words = materialize(_words_by_block(docs), "words-by-block")
+    counted = materialize(_count_by_block(docs, blocks), "counts-by-block")
+    words = counted.where("word IS NOT NULL").select("block", "word", "n")
+    runs = _scores_by_block(counted.where("branch IS NOT NULL"))
     counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = docs.where("NOT held_out").count()
     seen = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -256,8 +235,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["word"].to_numpy())
-        word, count = known["word"].to_numpy()[order], known["n"].to_numpy()[order]
+        words_known = known.filter(pc.is_valid(known["word"])).sort_by("word")
+        word, count = words_known["word"].to_numpy(), words_known["n"].to_numpy()
+        run, run_score = _flat(known["runs"]), _flat(known["scores"])
+        order = np.argsort(run)
+        run, run_score = run[order], run_score[order]
         parts = []
         for batch in small_batches(texts.to_batches()):
             words = split_words(batch["text"])
@@ -267,13 +249,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
             base = np.bincount(text, np.log10((c + 0.1) / below), n) + np.log10((ends + 0.1) / below)
             n_known = np.bincount(text, c > 0, n).astype(np.int64) + (ends > 0)
             columns = [batch["doc_id"], batch["held_out"], np.diff(words.first) + 1, n_known, np.full(n, tokens), base]
-            columns.append(table(tree.value).score(batch["text"]))
+            runs, first = _predicted(batch["text"])
+            columns.append(np.add.reduceat(run_score[np.searchsorted(run, runs)].astype(float), first))
             parts.append(pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names))
         schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), *[(c, pa.int64()) for c in names[2:5]], *[(c, pa.float64()) for c in names[5:]]])
         return pa.Table.from_batches(parts, schema)
 
-    counted = words.select("block", "word").join(counts, "word")
-    return docs.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    known = words.select("block", "word").join(counts, "word").unionByName(runs, allowMissingColumns=True)
+    return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -47,35 +47,58 @@ def test_scores(make_docs, monkeypatch):
     assert sum(r.score for r in rows.values() if r.held_out) > 0.75 * plain
 
 
+def run_of(context: bytes, symbol: int) -> int:
+    return int.from_bytes(context + bytes([symbol]), "big")
+
+
+def tree_scores(texts: list, asked: list[bytes]) -> dict[int, float]:
+    """The score of each run of the texts, and of each byte behind the contexts asked for."""
+    count = Counter(st._predicted(pa.array(texts))[0].tolist())
+    count.update({run_of(c, s): 0 for c in asked for s in range(256)})
+    run = np.array(sorted(count))
+    n = np.array([count[r] for r in run.tolist()])
+    short_run, short_n, _ = st._shorter(run, n, st.SHORT + 1)
+    scores = st.score_runs(run, n, short_run, st.short_contexts(short_run, short_n))
+    return dict(zip(run.tolist(), scores.tolist()))
+
+
 def test_every_context_has_a_distribution():
-    """The probabilities of all bytes behind any context add up to one."""
-    texts = pa.array([t for t in corpus(60).values()])
-    runs, first = st._stream(texts)
-    levels = []
-    for k in range(st.DEPTH + 1):
-        keys, counts = np.unique(runs & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True)
-        levels.append({"run": keys.astype(np.int64), "n": counts})
-    table = st.Table(st._prune(levels))
-
-    def log_p(context: bytes, symbol: int) -> float:
-        for k in range(len(context), -1, -1):
-            run = int.from_bytes(context[len(context) - k :] + bytes([symbol]), "big")
-            found, value = table.get(np.array([run + ((k + 1) << 56)], np.uint64))
-            if found[0]:
-                return float(value[0])
-            rest = float(table.get(np.array([(run >> 8) + ((k + 9) << 56)], np.uint64))[1][0])
-            if k == 0:
-                return rest - math.log10(256)
-            if rest:
-                return rest + log_p(context[len(context) - k + 1 :], symbol)
-        raise AssertionError
-
-    for context in (b"the er", b"tion t", b"zzzzzz", b"\n" * 6):
-        assert math.isclose(sum(10 ** log_p(context, s) for s in range(256)), 1, rel_tol=1e-3)
-    text = b"the ertion\n"
-    stream = st.START + text
-    want = sum(log_p(stream[i : i + st.DEPTH], stream[i + st.DEPTH]) for i in range(len(text)))
-    assert math.isclose(table.score(pa.array(["The  ERtion"]))[0], want, rel_tol=1e-4)
+    """The probabilities of all bytes behind any context add up to one and equal plain recursion."""
+    texts = list(corpus(60).values())
+    asked = [b"the er", b"tion t", b"zzzzzz", b"\n" * 6]
+    got = tree_scores(texts, asked)
+    behind: dict[bytes, Counter] = {}
+    for t in texts:
+        stream = st.START + b" ".join((t or "").encode().lower().split()) + b"\n"
+        for i in range(st.DEPTH, len(stream)):
+            for k in range(st.DEPTH + 1):
+                behind.setdefault(stream[i - k : i], Counter())[stream[i]] += 1
+
+    def p(context: bytes, symbol: int) -> float:
+        before = p(context[1:], symbol) if context else 1 / 256
+        seen = behind.get(context, Counter())
+        return (seen[symbol] + len(seen) * before) / (seen.total() + len(seen)) if seen else before
+
+    nodes = {c for c in behind if len(c) <= st.SHORT}
+    for c, seen in behind.items():
+        gain = sum(n * math.log(p(c, s) / p(c[1:], s)) for s, n in seen.items()) if c else 0
+        if seen.total() >= st.LEAST_COUNT and gain >= st.LEAST_GAIN:
+            nodes |= {c[k:] for k in range(len(c))}
+    for context in asked:
+        assert math.isclose(sum(10 ** got[run_of(context, s)] for s in range(256)), 1, rel_tol=1e-3)
+    for run, score in got.items():
+        run = run.to_bytes(st.DEPTH + 1, "big")
+        node = next(run[k:-1] for k in range(st.DEPTH + 1) if run[k:-1] in nodes or k == st.DEPTH)
+        assert math.isclose(score, math.log10(p(node, run[-1])), rel_tol=1e-4, abs_tol=1e-9)
+
+
+def test_contexts_stay_when_other_text_is_added(make_docs):
+    """What ten texts teach about a rare word holds beside twenty million bytes of other text."""
+    rng = random.Random(5)
+    other = {i: 250 * " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(600)) for i in range(1, 25) if i % 5}
+    rare = {1000 + i: "xylozyq" for i in range(1, 11)}
+    alone, beside = (scored(make_docs, texts)[1000 + 5].score for texts in (rare, rare | other))
+    assert alone > -2 and beside > -3
 
 
 def test_odd_rows(make_docs):
