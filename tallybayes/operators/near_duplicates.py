@@ -1,15 +1,16 @@
 """Near-duplicate stories by MinHash signatures and locality-sensitive hashing.
 
 Each story becomes the set of its word shingles (``shingle`` consecutive lower-cased terms).
-A MinHash signature of ``bands * rows`` hashes estimates the Jaccard similarity of two sets
-by the share of equal positions. Stories whose signatures agree on every position of at
-least one band land in the same bucket.
-
-Pairs are never enumerated inside a bucket: every member is linked to the bucket's smallest
-story only, and that link is kept when the two signatures agree on at least ``threshold`` of
-their positions. Groups are the connected components of the kept links, found by repeated
-min-label propagation with pointer jumping; each round is checkpointed to the shared folder
-so lineage stays short and a lost executor never replays earlier rounds.
+Stories whose MinHash signatures of ``bands * rows`` hashes agree on every position of at least
+one band land in the same bucket. Buckets only propose pairs: a pair is linked when the exact
+Jaccard similarity of the two sets is at least ``threshold``.
+
+Stories with the same set are linked to the smallest of them, and only that one is compared with
+others. Every member of a bucket is compared with the bucket's smallest story first, which joins
+most of a group. Then all pairs of a bucket that are still in different groups are compared, so no
+near copy that shares a bucket is missed. Groups are the connected components of the links, found
+by repeated min-label propagation with pointer jumping; each round is checkpointed to the shared
+folder so lineage stays short and a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -45,33 +46,49 @@ def signatures(shingled: DataFrame, n_hashes: int, seed: int = 7) -> DataFrame:
     return shingled.select("doc_id", sig.alias("sig"))
 
 
-def _agreement(a: str, b: str) -> F.Column:
-    """Share of positions where two signatures are equal (the Jaccard estimate)."""
-    equal = F.zip_with(F.col(a), F.col(b), lambda x, y: F.when(x == y, 1).otherwise(0))
-    return F.aggregate(equal, F.lit(0), lambda acc, x: acc + x) / F.size(F.col(a))
+def _buckets(sigs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(doc_id, band, bucket): the buckets of each story."""
+    hashes = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    return sigs.select("doc_id", F.posexplode(hashes).alias("band", "bucket"))
 
 
-def candidate_links(sigs: DataFrame, bands: int, rows: int, threshold: float) -> DataFrame:
-    """(src, dst): each story linked to the smallest story of every bucket it shares, when
-    their signatures agree on at least ``threshold`` of the positions."""
-    bucketed = sigs.select(
-        "doc_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    roots = bucketed.groupBy("band", "bucket").agg(F.min("doc_id").alias("root"))
-    links = (
-        bucketed.join(roots, ["band", "bucket"])
-        .where(F.col("doc_id") != F.col("root"))
-        .select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
-        .distinct()
-    )
-    with_sig = (
-        links.join(sigs.select(F.col("doc_id").alias("src"), F.col("sig").alias("sig_a")), "src")
-        .join(sigs.select(F.col("doc_id").alias("dst"), F.col("sig").alias("sig_b")), "dst")
-    )
-    return with_sig.where(_agreement("sig_a", "sig_b") >= F.lit(threshold)).select("src", "dst")
+def _root_pairs(buckets: DataFrame) -> DataFrame:
+    """(src, dst): each story with the smallest story of every bucket it shares."""
+    roots = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("dst"))
+    pairs = buckets.join(roots, ["band", "bucket"]).where(F.col("doc_id") != F.col("dst"))
+    return pairs.select(F.col("doc_id").alias("src"), "dst").distinct()
+
+
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(src, dst): the pairs of each bucket whose stories are in different groups.
+
+    Groups are paired before their members, so pairs inside a group are never formed.
+    """
+    place = ["band", "bucket"]
+    members = buckets.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+    members = cut_lineage(members)
+    present = members.select(*place, "group_id").distinct()
+    apart = present.withColumnRenamed("group_id", "_a").join(present.withColumnRenamed("group_id", "_b"), place)
+    apart = apart.where(F.col("_a") < F.col("_b"))
+    side = lambda group, name: members.select(*place, F.col("group_id").alias(group), F.col("doc_id").alias(name))
+    pairs = apart.join(side("_a", "dst"), [*place, "_a"]).join(side("_b", "src"), [*place, "_b"])
+    return pairs.select("src", "dst").distinct()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose shingle sets have a Jaccard similarity of at least ``threshold``."""
+    side = lambda name, items: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(items))
+    both = pairs.join(side("src", "_a"), "src").join(side("dst", "_b"), "dst")
+    common = F.size(F.array_intersect("_a", "_b"))
+    return both.where(common / (F.size("_a") + F.size("_b") - common) >= F.lit(threshold)).select("src", "dst")
+
+
+def similar_links(sigs: DataFrame, sets: DataFrame, bands: int, rows: int, threshold: float) -> DataFrame:
+    """(src, dst): links that join all near copies which share a bucket."""
+    buckets = cut_lineage(_buckets(sigs, bands, rows))
+    first = cut_lineage(_similar(_root_pairs(buckets), sets, threshold))
+    rest = _pairs_between_groups(buckets, connected_components(first))
+    return first.unionByName(_similar(rest, sets, threshold))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -124,7 +141,14 @@ def near_duplicate_groups(
 
     group_id is the smallest doc_id of the group and n_docs the group's size.
     """
-    sigs = cut_lineage(signatures(shingles(docs, shingle), bands * rows))
-    groups = connected_components(candidate_links(sigs, bands, rows, threshold))
+    shingled = shingles(docs, shingle)
+    hashed = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s))).alias("shingles")
+    sets = cut_lineage(shingled.select("doc_id", hashed))
+    same = cut_lineage(sets.groupBy("shingles").agg(F.min("doc_id").alias("dst"), F.collect_list("doc_id").alias("src")))
+    copies = same.select(F.explode("src").alias("src"), "dst").where("src != dst")
+    distinct = same.select(F.col("dst").alias("doc_id"), "shingles")
+    sigs = cut_lineage(signatures(distinct, bands * rows))
+    links = similar_links(sigs, distinct, bands, rows, threshold)
+    groups = connected_components(copies.unionByName(links))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_docs"))
     return groups.join(sizes, "group_id").select("group_id", "doc_id", "n_docs")

@@ -216,6 +216,38 @@ def test_near_duplicates_against_exact_jaccard(spark):
                 )
 
 
+def test_near_duplicates_just_above_the_threshold(spark):
+    """200 pairs of stories at a Jaccard similarity of 58 / 70, with a threshold of 0.8."""
+    from tallybayes.operators.near_duplicates import near_duplicate_groups
+
+    stories = []
+    for pair in range(200):
+        words = [f"p{pair}w{i}" for i in range(66)]
+        stories.append((2 * pair, " ".join(words)))
+        words[20], words[40] = "edited", "changed"
+        stories.append((2 * pair + 1, " ".join(words)))
+    docs = spark.createDataFrame(stories, "doc_id long, text string")
+    rows = near_duplicate_groups(docs, threshold=0.8).collect()
+    assert {(r.doc_id, r.group_id, r.n_docs) for r in rows} == {(i, i - i % 2, 2) for i in range(400)}
+
+
+def test_near_duplicates_beside_a_smaller_story(spark):
+    """Two near copies are found in a bucket whose smallest story is like neither."""
+    from tallybayes.operators.near_duplicates import near_duplicate_groups, shingles, signatures
+
+    stories = []
+    for k in range(0, 90, 3):
+        words = [f"s{k}w{i}" for i in range(66)]
+        stories += [(k, " ".join(words[:40])), (k + 1, " ".join(words)), (k + 2, " ".join([*words[:-1], "edited"]))]
+    docs = spark.createDataFrame(stories, "doc_id long, text string")
+    sets = shingles(docs).select("doc_id", F.transform("shingles", lambda s: F.xxhash64(s)).alias("shingles"))
+    sig = {r.doc_id: r.sig for r in signatures(sets, 1).collect()}
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(docs, 0.8, bands=1, rows=1).collect()}
+    assert any(sig[k] == sig[k + 1] == sig[k + 2] for k in range(0, 90, 3))
+    want = {k + i: k + 1 for k in range(0, 90, 3) if sig[k + 1] == sig[k + 2] for i in (1, 2)}
+    assert groups == want
+
+
 def test_text_files_end_to_end(spark, tmp_path):
     from tallybayes.sources import text_files
 
