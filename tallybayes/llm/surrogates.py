@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 Found are e-mail addresses, IPv4 addresses, phone, card and similar numbers, account numbers
-(IBAN), and names behind a title. A surrogate is drawn by a keyed hash of the entity, so it
+(IBAN), and names behind a title, with all other mentions of such a name in the same document. A
+surrogate is drawn by a keyed hash of the entity, so it
 can be repeated with the key and not be reversed without it. It keeps
 
 * the kind and format: digits, separators and letter case stay where they were; addresses get
@@ -37,20 +38,16 @@ SURNAME_PARTS = {
 #: Attempts for which the format is kept as it is; later ones add a character each.
 SAME_LENGTH = 8
 
-_UPPER, _NAME = r"\p{Lu}", r"\p{Ll}{1,30}"
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-
-
-def _given(titles: str) -> str:
-    return rf"({_UPPER}(?<={_EDGE}(?:{titles})\.? {_UPPER}){_NAME}(?= {_UPPER}\p{{Ll}}))"
-
-
+#: A capital and letters of any case, with more such parts behind an apostrophe or hyphen.
+_NAME = r"\p{Lu}(?:[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+|['’]\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+)"
+#: A title, and the names and initials behind it.
+TITLED = (
+    rf"{_EDGE}(?:({MALE_TITLES})|({FEMALE_TITLES})|(?:{OTHER_TITLES}))\.? "
+    rf"((?:(?:\p{{Lu}}\. ?)*+{_NAME} (?=\p{{Lu}}))*(?:\p{{Lu}}\. ?)*+{_NAME})"
+)
 ENTITY = "|".join(
     [
-        _given(MALE_TITLES),
-        _given(FEMALE_TITLES),
-        _given(OTHER_TITLES),
-        rf"({_UPPER}(?<={_EDGE}(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? (?:{_UPPER}{_NAME} )?{_UPPER}){_NAME})",
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
         rf"{_EDGE}(?<!\d\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\.?\d){_END}",
         rf"{_EDGE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}",
@@ -62,25 +59,34 @@ ENTITY = "|".join(
 )
 
 
+def _titled_names(text: str) -> Column:
+    """Structs (kind, value) of the names behind titles: given names and, last, a surname."""
+    group = lambda n: F.regexp_extract_all(text, F.lit(TITLED), F.lit(n))
+    found = F.arrays_zip(*[group(n).alias(name) for n, name in enumerate(["male", "female", "names"], 1)])
+
+    def split(x: Column) -> Column:
+        given = F.when(x["male"] != "", "male").when(x["female"] != "", "female").otherwise("given")
+        names = F.regexp_extract_all(x["names"], F.lit(_NAME), F.lit(0))
+        return F.transform(
+            names, lambda n, i: F.struct(F.when(i == F.size(names) - 1, "surname").otherwise(given).alias("kind"), n.alias("value"))
+        )
+
+    return F.flatten(F.transform(found, split))
+
+
 def _entities(text: str) -> Column:
-    """Structs (kind, value) of all entities of a text, in order."""
-    group = lambda n: F.regexp_extract_all(text, F.lit(ENTITY), F.lit(n))
+    """Structs (kind, value) of all entities of a text but names."""
 
     def kind(x: Column) -> Column:
         return (
-            F.when(x["male"] != "", "male")
-            .when(x["female"] != "", "female")
-            .when(x["given"] != "", "given")
-            .when(x["surname"] != "", "surname")
-            .when(x["value"].contains("@"), "email")
-            .when(x["value"].rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
-            .when(x["value"].rlike("^[A-Z]"), "account")
+            F.when(x.contains("@"), "email")
+            .when(x.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
+            .when(x.rlike("^[A-Z]"), "account")
             .otherwise("number")
         )
 
-    names = ["value", "male", "female", "given", "surname"]
-    found = F.arrays_zip(*[group(n).alias(name) for n, name in enumerate(names)])
-    return F.transform(found, lambda x: F.struct(kind(x).alias("kind"), x["value"].alias("value")))
+    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    return F.transform(found, lambda x: F.struct(kind(x).alias("kind"), x.alias("value")))
 
 
 def _canonical(kind: Column, value: Column) -> Column:
@@ -199,25 +205,31 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     without doc_id are replaced like others. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = F.col("text").rlike(ENTITY)
-    hits = docs.where(found).select("row", F.explode(_entities("text")).alias("e")).select("row", "e.*")
-    hits = hits.distinct().withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
+    found = F.col("text").rlike(ENTITY) | F.col("text").rlike(TITLED)
+    hits = docs.where(found).select("row", F.explode(F.concat(_titled_names("text"), _entities("text"))).alias("e"))
+    # A word that is both a given name and a surname in a document is one name there.
+    hits = hits.groupBy("row", "e.value").agg(F.max("e.kind").alias("kind"))
+    hits = hits.withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
     hits = materialize(hits, "entity-rows")
+    is_name = F.col("kind").isin("male", "female", "given", "surname")
     written = hits.join(assign_surrogates(hits, key), ["kind", "canonical"]).select(
         "row",
-        F.struct(
-            F.concat_ws(":", "kind", "value").alias("key"),
-            _written(F.col("kind"), F.col("value"), F.col("surrogate")).alias("value"),
-        ).alias("pair"),
+        F.when(is_name, F.col("value")).alias("name"),
+        F.struct("value", _written(F.col("kind"), F.col("value"), F.col("surrogate")).alias("surrogate")).alias("pair"),
     )
     maps = materialize(
-        written.groupBy("row").agg(F.map_from_entries(F.collect_list("pair")).alias("surrogates")),
+        written.groupBy("row").agg(
+            F.map_from_entries(F.collect_list("pair")).alias("surrogates"), F.collect_list("name").alias("names")
+        ),
         "surrogates-by-row",
     )
-    texts = docs.where(found).join(maps, "row").select(
+    # Addresses and numbers come first, so that a name inside an address is no mention.
+    mentions = F.concat(F.lit(f"{ENTITY}|{_EDGE}(?:"), F.array_join("names", "|"), F.lit(f"){_END}"))
+    pattern = F.when(F.size("names") > 0, mentions).otherwise(ENTITY)
+    texts = docs.where(found).join(maps, "row").withColumn("pattern", pattern).select(
         "doc_id",
-        F.split("text", ENTITY).alias("gaps"),
-        F.transform(_entities("text"), lambda e: F.element_at("surrogates", F.concat_ws(":", e["kind"], e["value"]))).alias("new"),
+        F.split("text", F.col("pattern")).alias("gaps"),
+        F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), lambda e: F.element_at("surrogates", e)).alias("new"),
     )
     joined = F.zip_with("gaps", "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     replaced = texts.select("doc_id", F.array_join(joined, "").alias("text"), F.size("new").cast("long").alias("n_replaced"))

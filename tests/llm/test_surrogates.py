@@ -36,6 +36,20 @@ def test_kinds_format_and_coreference(make_docs):
     assert replaced(make_docs(texts), "other")[2] != got[2] == replaced(make_docs(texts))[2]
 
 
+def test_whole_names_and_bare_mentions(make_docs):
+    texts = {
+        1: "Mrs. Edith Stone left. Stone said Edith's Stonework was fine.",
+        2: "Mr. McDonald, Mr. Smith-Jones, Mr. O'Brien and Mrs. Anna Maria Stone met Dr. J. Stone's aunt.",
+        3: "Stone is hard.",
+    }
+    got = replaced(make_docs(texts))
+    first = re.fullmatch(r"Mrs\. ([\w-]+) (\w+) left\. (\w+) said ([\w-]+)'s Stonework was fine\.", got[1])
+    assert first[2] == first[3] != "Stone" and first[1] == first[4] != "Edith"
+    second = re.fullmatch(r"Mr\. (\w+), Mr\. (\w+), Mr\. (\w+) and Mrs\. ([\w-]+) ([\w-]+) (\w+) met Dr\. J\. (\w+)'s aunt\.", got[2])
+    assert second[6] == second[7] == first[2] and got[3] == texts[3]
+    assert not re.search("Donald|Smith|Jones|Brien|Anna|Stone", got[2])
+
+
 def test_distinct_entities_stay_distinct(make_docs):
     """200 given names from a list of 16, so most first draws collide."""
     syllables = [a + b for a in ("ka", "lo", "mi", "ne", "pu") for b in "bcdfghjklmnpqrstvwxyz"]
