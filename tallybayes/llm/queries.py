@@ -5,12 +5,15 @@ Each takes a Spark session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.llm import (
     contained_items,
     exact_copies,
+    merkle_manifest,
     near_copies,
     packing,
     passages,
@@ -19,6 +22,7 @@ from tallybayes.llm import (
     surrogates,
     token_files,
     toxicity,
+    warc,
 )
 from tallybayes.llm.tokens import read_tokenizer
 from tallybayes.sources.storage import new_run_dir
@@ -113,3 +117,46 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items of which a document holds four fifths of the five-word shingles."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     return contained_items.contained_items(documents(spark, folder), items)
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a doubtful copy still belongs to it.
+
+    In the copy, every third document or so has lost its capital letters.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle_manifest.row_digest(row)
+    leaves = docs.select(
+        F.col("lang").alias("part"),
+        F.col("doc_id").alias("key"),
+        leaf.alias("leaf"),
+        F.when(fold(3) == 0, merkle_manifest.row_digest([*row[:-1], folded])).alias("claim"),
+    )
+    path, claim = F.col("path"), F.coalesce("claim", "leaf")
+    return merkle_manifest.manifest(leaves).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.digest(merkle_manifest.proof(path)).alias("proof_sha256"),
+        merkle_manifest.fold(claim, path).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives, and what the archives then hold of each."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    pages = pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    archives = f"{new_run_dir(spark, 'warc')}/pages"
+    warc.write_archives(warc.with_copies(pages, least_bytes=1000), archives, date="2026-01-01T00:00:00Z")
+    page = lambda column: F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return warc.with_payload_sizes(warc.read_archives(spark, archives)).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "intact",
+    )
