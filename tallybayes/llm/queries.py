@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallybayes.llm import (
     contained_items,
     exact_copies,
+    lexical_search,
     merkle_manifest,
     near_copies,
     packing,
@@ -119,6 +120,12 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return contained_items.contained_items(documents(spark, folder), items)
 
 
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.search(lexical_search.build_index(documents(spark, folder)), items, k=10)
+
+
 def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a Merkle manifest, and whether a doubtful copy still belongs to it.
 
