@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallybayes.functions import text
 from tallybayes.operators import scoring
 from tallybayes.operators.model import CountModel, class_table, log_prior, model_totals
-from tallybayes.sources.storage import materialize
+from tallybayes.sources.storage import cut_lineage, materialize
 
 MODEL = "model"
 
@@ -160,12 +160,61 @@ def keyed_accuracy(
     label and a term are scored and counted.
     """
     labelled = test_docs.where(F.size("labels") > 0)
-    test_terms = keyed_test_terms(labelled)
+    scores = keyed_scores(model, labelled, classes, alpha)
     if isinstance(labelled.schema[MODEL].dataType, ArrayType):
         labelled = labelled.withColumn(MODEL, F.explode(MODEL))
-    scores = scoring.score_documents(model, test_terms, classes, keys=[MODEL], alpha=alpha)
-    preds = scoring.predict(scores, [MODEL])
-    return accuracy(preds, labelled, [MODEL])
+    return accuracy(scoring.predict(scores, [MODEL]), labelled, [MODEL])
+
+
+def keyed_scores(
+    model: CountModel, docs: DataFrame, classes: DataFrame, alpha: float = 1.0
+) -> DataFrame:
+    """(model, doc_id, label, log_score) of documents that name the model, or models, to score them."""
+    return scoring.score_documents(model, keyed_test_terms(docs), classes, keys=[MODEL], alpha=alpha)
+
+
+def suspect_labels(scores: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, labels, predicted_label, margin) of documents whose best class isn't among their labels.
+
+    margin is the lead of the predicted class over the best one of the document's own. Documents
+    without any scored label are left out, since no prediction could be right.
+    """
+    own = F.array_contains("labels", F.col("label"))
+    best = F.min_by(F.struct("label", "log_score"), F.struct((-F.col("log_score")).alias("neg"), "label"))
+    judged = scores.join(truth(docs), "doc_id").groupBy("doc_id").agg(
+        F.first("labels").alias("labels"),
+        best.alias("best"),
+        F.max(F.when(own, F.col("log_score"))).alias("own_score"),
+    )
+    wrong = judged.where(F.col("own_score").isNotNull() & ~F.array_contains("labels", F.col("best.label")))
+    lead = F.when(F.col("best.log_score") == float("-inf"), F.lit(0.0)).otherwise(
+        F.col("best.log_score") - F.col("own_score")
+    )
+    return wrong.select(
+        "doc_id", F.array_sort("labels").alias("labels"), F.col("best.label").alias("predicted_label"), lead.alias("margin")
+    )
+
+
+def lowest_reliable_margin(judged: DataFrame, target: float) -> DataFrame:
+    """One row (threshold): the smallest margin from which on the share of correct ones reaches ``target``.
+
+    ``judged`` has margin and correct. Rows are first counted by margin. The running counts
+    from the largest margin down are then summed within ranges of margins, one task each, and
+    the counts of the ranges before are added.
+    """
+    counted = judged.groupBy("margin").agg(F.count(F.lit(1)).alias("n"), F.count_if("correct").alias("right"))
+    ranges = cut_lineage(
+        counted.repartitionByRange(F.desc("margin")).withColumn("part", F.spark_partition_id())
+    )
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    offsets = ranges.groupBy("part").agg(F.sum("n").alias("n"), F.sum("right").alias("right")).select(
+        "part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "right")]
+    )
+    so_far = Window.partitionBy("part").orderBy(F.desc("margin"))
+    running = ranges.join(F.broadcast(offsets), "part").select(
+        "margin", *[(F.sum(c).over(so_far) + F.col(f"{c}_before")).alias(c) for c in ("n", "right")]
+    )
+    return running.where(F.col("right") / F.col("n") >= target).agg(F.min("margin").alias("threshold"))
 
 
 def keyed_test_terms(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ with a = 1 (add-one smoothing). A term never seen in training has n = 0 and does
 V. A class with D(c) = 0 scores exactly -Infinity.
 
 The scoring plan shuffles the test terms once by term (to meet the model's per-term counts)
-and once by document (to sum them). Only classes that the model has counts for are summed;
+and once by document, one row for each of its terms; they meet the classes only there. Only classes that the model has counts for are summed;
 the rest of a score follows from the document's length, so one plan serves any number of classes.
 """
 
@@ -87,12 +87,13 @@ def class_sums(joined: DataFrame, keys: Sequence[str], alphas: Sequence[float])
     # The empty label stands for every term, seen or not, and so sums up the length.
     every = F.create_map(F.lit(""), F.lit(1).cast("long"))
     entries = F.when(F.col("counts").isNull(), every).otherwise(F.map_concat("counts", every))
-    pairs = joined.select(*keys, "doc_id", "tf", F.explode(entries).alias("label", "n"))
+    by_doc = joined.select(*keys, "doc_id", "tf", "counts").repartition(*keys, "doc_id")
+    pairs = by_doc.select(*keys, "doc_id", "tf", F.explode(entries).alias("label", "n"))
     gains = [
         F.sum(F.col("tf") * (F.log(F.col("n") + F.lit(a)) - F.lit(math.log(a)))).alias(f"_g{i}")
         for i, a in enumerate(alphas)
     ]
-    by_label = pairs.repartition(*keys, "doc_id").groupBy(*keys, "doc_id", "label").agg(
+    by_label = pairs.groupBy(*keys, "doc_id", "label").agg(
         F.sum("tf").alias("_n"), *gains
     )
     gain = F.struct("label", F.array(*[f"_g{i}" for i in range(len(alphas))]).alias("g"))
@@ -171,6 +172,22 @@ def top_two(scores: DataFrame) -> DataFrame:
     )
 
 
+def margins(scores: DataFrame) -> DataFrame:
+    """(doc_id, label, margin): each document's best class and its lead over the second best.
+
+    The lead is rounded to 6 decimals, so that the order of summation doesn't show. It is
+    infinite where only one class has a finite score and 0 where none has.
+    """
+    none = float("-inf")
+    lead = F.round(F.col("best_score") - F.col("second_score"), 6)
+    margin = (
+        F.when(F.col("best_score") == none, F.lit(0.0))
+        .when(F.coalesce("second_score", F.lit(none)) == none, F.lit(float("inf")))
+        .otherwise(lead)
+    )
+    return top_two(scores).select("doc_id", F.col("best_label").alias("label"), margin.alias("margin"))
+
+
 def low_margin(scores: DataFrame, max_margin: float = 1.0) -> DataFrame:
     """(doc_id, best_label, second_label, margin) for documents whose two best classes are
     within ``max_margin``; a -Infinity runner-up is never close."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallybayes.functions import time as utc
 from tallybayes.operators import counts, evaluation, scoring
 from tallybayes.operators.evaluation import MODEL
+from tallybayes.operators.model import CountModel
 from tallybayes.plans import classify, inputs
 from tallybayes.plans.classify import predictions
 from tallybayes.plans.workflow import fit_and_save
@@ -47,14 +48,20 @@ def _held_out(docs: DataFrame) -> DataFrame:
     return docs.where(F.size("labels") > 0)
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(n_docs, n_correct, accuracy): train on line_id mod 5 <> 0, check the rest."""
+def holdout_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scores of the documents with line_id mod 5 = 0 under a model of the others, and these documents."""
     docs = inputs.train_docs(spark, data_dir)
     model = fit_and_save(spark, counts.train_term_counts(docs.where(F.col("doc_id") % 5 != 0)))
     test = _held_out(docs.where(F.col("doc_id") % 5 == 0))
     scores = scoring.score_documents(
         model, counts.scoring_term_counts(test), inputs.scored_classes(spark, data_dir)
     )
+    return scores, test
+
+
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_docs, n_correct, accuracy): train on line_id mod 5 <> 0, check the rest."""
+    scores, test = holdout_scores(spark, data_dir)
     return evaluation.overall_accuracy(scoring.predict(scores), test)
 
 
@@ -108,15 +115,21 @@ def smoothing_sweep(
     )
 
 
-def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """(fold, n_docs, n_correct, accuracy): fold f = line_id mod ``folds``; model f is trained
-    on every other fold. All ``folds`` models are built and scored in one plan."""
+def fold_models(spark: SparkSession, data_dir: str, folds: int) -> tuple[CountModel, DataFrame]:
+    """A model for each fold f = line_id mod ``folds``, trained on every other fold, and the
+    documents with the model that hasn't seen them."""
     docs = inputs.train_docs(spark, data_dir)
     terms = counts.train_term_counts(docs)
     group = (F.col("doc_id") % folds).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("group"))
     model, _ = evaluation.grouped_models(terms, group, others)
-    test = docs.withColumn(MODEL, (F.col("doc_id") % folds).cast("int"))
+    return model, docs.withColumn(MODEL, (F.col("doc_id") % folds).cast("int"))
+
+
+def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """(fold, n_docs, n_correct, accuracy): fold f = line_id mod ``folds``; model f is trained
+    on every other fold. All ``folds`` models are built and scored in one plan."""
+    model, test = fold_models(spark, data_dir, folds)
     acc = evaluation.keyed_accuracy(model, test, inputs.scored_classes(spark, data_dir))
     return acc.select(F.col(MODEL).alias("fold"), "n_docs", "n_correct", "accuracy")
 
@@ -217,12 +230,12 @@ FROM r
 """
 
 
-def _keyed_accuracy_sql(
+def keyed_scores_sql(
     members: str, test_model: str, test_where: str, alphas: str = "[1.0]::DOUBLE[]"
 ) -> str:
     """Models keyed by ``model``: a training document joins every model in ``members``; a
-    test document (``test_where``) is checked by model ``test_model``; one row per (model,
-    alpha) with n_train_docs, n_docs, n_correct and accuracy."""
+    test document (``test_where``) is scored by model ``test_model``. Table expressions, with
+    ``test`` and ``scores`` (model, alpha, doc_id, label, log_score) among them."""
     return f"""
 WITH docs AS ({inputs.TRAIN_DOCS_SQL}),
 tt AS ({inputs.TRAIN_TERMS_SQL}),
@@ -264,7 +277,12 @@ scores AS (
                 ELSE ln(any_value(p.n_docs) / any_value(p.doc_total))
                      + sum(p.tf * ln((p.n + a.alpha) / (p.n_tokens + a.alpha * p.vocab_size))) END AS log_score
     FROM pairs p CROSS JOIN (SELECT unnest({alphas}) AS alpha) a GROUP BY p.model, a.alpha, p.doc_id, p.label
-),
+)"""
+
+
+def _keyed_accuracy_sql(*args: str) -> str:
+    """One row per (model, alpha) with n_train_docs, n_docs, n_correct and accuracy."""
+    return f"""{keyed_scores_sql(*args)},
 best AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model, alpha, doc_id ORDER BY log_score DESC, label) AS rk
                    FROM scores) x WHERE rk = 1

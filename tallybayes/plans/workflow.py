@@ -87,6 +87,15 @@ def read_model(spark: SparkSession, path: str) -> CountModel:
     return CountModel(*(storage.read_stage(spark, f"{path}/{n}") for n in ("term_class", "class_stats", "totals", "by_term")))
 
 
+def save_model_tables(spark: SparkSession, model: CountModel, path: str) -> CountModel:
+    """Save a model that was put together from other models, its totals as they are."""
+    term_class = run_stage(spark, f"{path}/term_class", lambda: model.term_class)
+    run_stage(spark, f"{path}/class_stats", lambda: model.class_stats)
+    run_stage(spark, f"{path}/totals", lambda: model.totals)
+    run_stage(spark, f"{path}/by_term", lambda: counts_by_term(term_class))
+    return read_model(spark, path)
+
+
 STAGES = ("train_terms", "model", "test_terms", "term_groups", "scores")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from tallybayes.plans import classify, evaluate, profiles, saved, training
+from tallybayes.plans import classify, evaluate, models, profiles, saved, topics, training
 
 CASES = [
     (training.ingest_story_lines, training.INGEST_STORY_LINES_SQL),
@@ -65,6 +65,13 @@ CASES = [
     (saved.saved_model_diff, saved.SAVED_DIFF_SQL),
     (saved.score_with_saved_model, saved.SAVED_MODEL_SCORES_SQL),
     (saved.save_model_text, saved.MODEL_TEXT_SQL),
+    (topics.assign_all_topics, topics.ALL_TOPICS_SQL),
+    (topics.classify_subtopics, topics.SUBTOPICS_SQL),
+    (topics.route_incoming_stories, topics.ROUTES_SQL),
+    (topics.audit_training_labels, topics.SUSPECT_LABELS_SQL),
+    (models.compact_count_model, models.COMPACT_MODEL_SQL),
+    (models.combine_saved_models, models.COMBINED_MODEL_SQL),
+    (models.choose_serving_model, models.SERVING_MODEL_SQL),
 ]
 
 
