@@ -25,6 +25,8 @@ from tallybayes.sources.storage import materialize
 
 #: Ids in a shard, about; a longer document is a shard of its own.
 SHARD_IDS = 1 << 21
+#: Ids that a task returns at once.
+BATCH_IDS = 1 << 18
 #: BM25's saturation of repeated terms and its weight of document length.
 K1, B = 1.2, 0.75
 #: The seed's terms that are looked up, by weight.
@@ -126,6 +128,7 @@ class Packer:
         self.open: list[tuple] = []
         self.filled = 0
         self.rows: list[tuple] = []
+        self.held = 0  # ids in rows
 
     def _close(self) -> None:
         offset = 0
@@ -133,6 +136,7 @@ class Packer:
             crc = zlib.crc32(ids.astype("<u4").tobytes())
             self.rows.append((doc_id, start, len(ids), crc, total, self.sequence, offset, ids))
             offset += len(ids)
+        self.held += offset
         self.open, self.filled, self.sequence = [], 0, self.sequence + 1
 
     def put(self, doc_id: int, ids: np.ndarray) -> int:
@@ -163,7 +167,10 @@ class Packer:
                     self._close()
 
 
-def _pack_shard(packer: Packer, doc_ids: list, docs: list[np.ndarray], idf: np.ndarray, mean: float) -> None:
+def _pack_shard(
+    packer: Packer, doc_ids: list, docs: list[np.ndarray], idf: np.ndarray, mean: float
+) -> Iterator[None]:
+    """Pack the documents; stops behind each sequence, for its rows to be taken."""
     shard, seed = Shard(docs, idf, mean), 0
     while shard.unused[seed:].any():
         seed += int(np.argmax(shard.unused[seed:]))
@@ -179,6 +186,7 @@ def _pack_shard(packer: Packer, doc_ids: list, docs: list[np.ndarray], idf: np.n
                     following = near  # its rest, if any, begins the next sequence
                     break
             current = following
+            yield
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, with_ids: bool = True) -> DataFrame:
@@ -203,29 +211,35 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, with_id
 
         def rows() -> pa.RecordBatch:
             columns = list(zip(*packer.rows)) or [()] * 8
-            packer.rows = []
+            packer.rows, packer.held = [], 0
             arrays = [pa.array(c, pa.int64()) for c in columns[:7]]
             names = [x.split()[0] for x in PIECE.split(", ")]
             if with_ids:
-                arrays.append(pa.array([x.astype(np.int64) for x in columns[7]], pa.list_(pa.int64())))
+                ends = np.cumsum([0, *map(len, columns[7])]).astype(np.int32)
+                ids = np.concatenate([np.zeros(0, np.int32), *columns[7]], dtype=np.int32, casting="unsafe")
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
                 names.append("ids")
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
+        def packed() -> Iterator[pa.RecordBatch]:
+            for _ in _pack_shard(packer, doc_ids, shard, idf, mean):
+                if packer.held >= BATCH_IDS:
+                    yield rows()
+
         for batch in batches:
             for doc_id, doc in zip(batch["doc_id"].to_pylist(), _ids(batch)):
                 doc_ids.append(doc_id)
                 shard.append(doc)
                 held += len(doc)
                 if held >= SHARD_IDS:
-                    _pack_shard(packer, doc_ids, shard, idf, mean)
+                    yield from packed()
                     doc_ids, shard, held = [], [], 0
-                    yield rows()
         if shard:
-            _pack_shard(packer, doc_ids, shard, idf, mean)
+            yield from packed()
         packer.finish()
         yield rows()
 
     order = ["topic", F.xxhash64("doc_id")]
     by_topic = ids.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = PIECE + (", ids array<long>" if with_ids else "")
+    schema = PIECE + (", ids array<int>" if with_ids else "")
     return by_topic.select("doc_id", "width", "ids").mapInArrow(fill, schema)

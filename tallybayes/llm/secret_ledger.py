@@ -46,7 +46,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN (?:(?!PRIVATE KEY-----)[A-Z]++ )*+PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++"),
     Rule("host_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -145,7 +145,8 @@ def findings(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES)
     known = read_ledger(versions.sparkSession, folder).groupBy("blob").agg(
         F.flatten(F.collect_list("findings")).alias("every")
     )
-    present = F.array_sort(F.filter("every", lambda f: f["rule"].isin(names)))
+    # scans that overlap in time may both have recorded a text
+    present = F.array_sort(F.array_distinct(F.filter("every", lambda f: f["rule"].isin(names))))
     # saved, so that Spark can split the join where one text has very many paths
     known = materialize(known.select("blob", present.alias("findings")), "present-findings")
     return versions.select("path", blob("text").alias("blob")).join(known, "blob").select(

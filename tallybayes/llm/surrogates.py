@@ -44,11 +44,11 @@ _NAME = r"\p{Lu}(?:[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+|['’]\p{Lu}[
 #: A title, and the names and initials behind it.
 TITLED = (
     rf"{_EDGE}(?:({MALE_TITLES})|({FEMALE_TITLES})|(?:{OTHER_TITLES}))\.? "
-    rf"((?:(?:\p{{Lu}}\. ?)*+{_NAME} (?=\p{{Lu}}))*(?:\p{{Lu}}\. ?)*+{_NAME})"
+    rf"((?:\p{{Lu}}\. ?)*+{_NAME}(?: (?:\p{{Lu}}\. ?)*+{_NAME})*+)"
 )
 ENTITY = "|".join(
     [
-        r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:'[A-Za-z0-9._%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         rf"{_EDGE}(?<!\d\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\.?\d){_END}",
         rf"{_EDGE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}",
         rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}{_END}",
@@ -224,7 +224,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         "surrogates-by-row",
     )
     # Addresses and numbers come first, so that a name inside an address is no mention.
-    mentions = F.concat(F.lit(f"{ENTITY}|{_EDGE}(?:"), F.array_join("names", "|"), F.lit(f"){_END}"))
+    mentions = F.concat(F.lit(f"{ENTITY}|{_EDGE}(?:"), F.array_join("names", "|"), F.lit(f"){_END}(?!@)"))
     pattern = F.when(F.size("names") > 0, mentions).otherwise(ENTITY)
     texts = docs.where(found).join(maps, "row").withColumn("pattern", pattern).select(
         "doc_id",

@@ -65,3 +65,28 @@ def test_no_rows(spark, folder):
     none = spark.createDataFrame([], "path long, text string")
     sl.scan_versions(none, folder)
     assert found(none, folder) == {}
+
+
+def test_very_long_texts(spark, folder):
+    """Half-finished secrets of a megabyte, and a key header with very many words."""
+    header = "-----BEGIN " + "RSA " * 20_000
+    texts = {
+        1: header, 2: header + "PRIVATE KEY-----", 3: "token=" + "a1" * 500_000, 4: "AKIA" + "Q" * 1_000_000,
+        5: "eyJ" + "Z" * 1_000_000, 6: "token" + " " * 1_000_000, 7: "-----BEGIN PRIVATE KEY-----",
+    }
+    versions = spark.createDataFrame(list(texts.items()), "path long, text string")
+    sl.scan_versions(versions, folder)
+    got = found(versions, folder)
+    whole = {i: ("private_key", 0, len(texts[i])) for i in (2, 7)}
+    assert got[2] == [whole[2]] and got[7] == [whole[7]] and got[1] == got[5] == got[6] == []
+    assert got[3][0] == ("assign", 0, len(texts[3])) and got[4][0] == ("access", 0, len(texts[4]))
+
+
+def test_scans_that_overlap_report_findings_once(spark, folder):
+    """Two ledgers of the same text in one folder stand for two scans at the same time."""
+    versions = spark.createDataFrame([(1, "token=abcdef1")], "path long, text string")
+    other = new_run_dir(spark, "ledger-test")
+    for each in (folder, other):
+        sl.scan_versions(versions, each)
+    sl.read_ledger(spark, other).write.parquet(f"{folder}/scan-{"0" * 12}")
+    assert sl.read_ledger(spark, folder).count() == 2 and found(versions, folder) == {1: [("assign", 0, 13)]}

@@ -58,6 +58,21 @@ def test_distinct_entities_stay_distinct(make_docs):
     assert len(set(got.values())) == 200 and not {t.split()[1] for t in got.values()} & set(names)
 
 
+def test_very_long_entities(make_docs):
+    texts = {
+        1: "Mr. " + "Abc " * 1500 + "left", 2: "a@b" + ".co" * 20_000, 3: "x" * 1_000_000 + "@", 4: "1 " * 500_000,
+        5: "Mr. " + "A. " * 20_000,
+    }
+    got = replaced(make_docs(texts))
+    assert "Abc" not in got[1] and got[1].endswith(" left") and not got[2].startswith("a@b.co")
+    assert got[3] == texts[3] and got[4] == texts[4]
+
+
+def test_address_that_begins_with_a_name(make_docs):
+    got = replaced(make_docs({1: "Mr. O'Brien wrote from O'Brien@acme-corp.com and Ünal@acme-corp.com, Mrs. Ünal too."}))
+    assert "Brien" not in got[1] and "acme" not in got[1] and got[1].count("@") == 2
+
+
 def test_odd_rows(make_docs):
     docs = make_docs([(1, "a@b.co"), (1, "a@b.co"), (None, "a@b.co x")]).withColumn("row", F.lit(1))
     rows = s.replace_entities(docs.withColumn("kind", F.lit("x")), "k").collect()
