@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybayes.functions import time as utc
 from tallybayes.operators import counts, evaluation, scoring, term_selection
 from tallybayes.operators.model import CountModel, class_table, counts_by_term
+from tallybayes.operators.ranking import top_k
 from tallybayes.plans import inputs, saved
 from tallybayes.plans.self_training import train_with_unlabelled
 from tallybayes.plans.training import fitted_model
-from tallybayes.plans.workflow import run_stage, save_model_tables
+from tallybayes.plans.workflow import fit_and_save, run_stage, save_model_tables
 from tallybayes.sources import saved_model, serving, storage
+from tallybayes.sources.lines import documents
 
 log = logging.getLogger(__name__)
 
@@ -78,25 +81,32 @@ def _candidates(spark: SparkSession, data_dir: str, new: CountModel) -> DataFram
     return storage.materialize(entries, "candidate-models")
 
 
-def _scores_of_all(entries: DataFrame, test_terms: DataFrame, classes: DataFrame) -> DataFrame:
-    """(model, doc_id, label, log_score) under every model that can score.
+def _side_by_side(entries: DataFrame, classes: DataFrame) -> tuple[CountModel, DataFrame]:
+    """All models as one, under labels that begin with the model, and its class table.
 
-    A term's counts of all models stand in one row, under labels that begin with the model, so
-    the documents' terms are joined and shuffled once, however many models there are.
+    A term's counts of all models stand in one row, so the documents' terms are joined and
+    shuffled once, however many models there are. Models without totals are left out of the table.
     """
     name = F.concat("model_id", F.lit(" "), "label").alias("label")
     usable = saved_model.model_totals(entries).where("doc_total > 0 AND vocab_size > 0")
     stats = saved_model.statistics(entries).select("model_id", "label", "n_tokens", "n_docs")
     terms = saved_model.term_counts(entries)
     table = class_table(CountModel(terms, stats, usable), classes, ["model_id"])
-    table = table.select(name, "n_tokens", "n_docs", "doc_total", "vocab_size")
+    table = storage.materialize(table.select(name, "n_tokens", "n_docs", "doc_total", "vocab_size"), "classes-of-all-models")
     by_term = storage.materialize(counts_by_term(terms.select("term", name, "n")), "counts-of-all-models")
-    joined = scoring.join_counts(test_terms, CountModel(terms, stats, usable, by_term))
-    sums = scoring.class_sums(joined, [], [1.0]).withColumn("_w", F.lit(1.0))
-    model = F.substring_index("label", " ", 1).alias("model")
-    return scoring.scored(sums, table, [], [1.0]).select(
-        model, "doc_id", F.substring_index("label", " ", -1).alias("label"), "log_score"
+    return CountModel(terms, stats, usable, by_term), table
+
+
+def _predictions_of_all(model: CountModel, table: DataFrame, test_terms: DataFrame) -> DataFrame:
+    """(model, doc_id, label, log_score): each document's best class under each model."""
+    sums = scoring.class_sums(scoring.join_counts(test_terms, model), [], [1.0]).withColumn("_w", F.lit(1.0))
+    scores = scoring.scored(sums, table, [], [1.0]).select(
+        F.substring_index("label", " ", 1).alias("model"),
+        "doc_id",
+        F.substring_index("label", " ", -1).alias("label"),
+        "log_score",
     )
+    return scoring.predict(scores, ["model"])
 
 
 def choose_serving_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -110,8 +120,8 @@ def choose_serving_model(spark: SparkSession, data_dir: str, folder: str | None
     entries = _candidates(spark, data_dir, new)
     docs = inputs.score_docs(spark, data_dir).where(F.size("labels") > 0)
     test_terms = storage.materialize(counts.scoring_term_counts(docs), "judged-terms")
-    scores = _scores_of_all(entries, test_terms, inputs.scored_classes(spark, data_dir))
-    found = evaluation.accuracy(scoring.predict(scores, ["model"]), docs, ["model"]).drop("n_docs")
+    predictions = _predictions_of_all(*_side_by_side(entries, inputs.scored_classes(spark, data_dir)), test_terms)
+    found = evaluation.accuracy(predictions, docs, ["model"]).drop("n_docs")
     n_docs = test_terms.agg(F.count_distinct("doc_id").alias("n_docs"))
     models = inputs.model_lines(spark, data_dir).select(F.col("model_id").cast("string").alias("model")).distinct()
     models = models.unionByName(spark.range(1).select(F.lit(NEW).alias("model")))
@@ -124,6 +134,49 @@ def choose_serving_model(spark: SparkSession, data_dir: str, folder: str | None
     return judged.select("model", "n_docs", "n_correct", "accuracy", (F.col("model") == best).alias("chosen"))
 
 
+def explain_model_update(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-04-01 00:00", k: int = 5
+) -> DataFrame:
+    """(doc_id, old_label, new_label, terms) of stories whose class changes with the lines landed from ``cutoff`` on.
+
+    ``terms`` are up to ``k`` terms that speak more for the new class than they did before the
+    update, the strongest first.
+    """
+    lines = inputs.train_lines(spark, data_dir)
+    before = lines.where(F.col("landed_at") < utc.utc_instant(cutoff))
+    old = fit_and_save(spark, counts.train_term_counts(documents(before)), "old-model").long_form()
+    entries = old.withColumn("model_id", F.lit("old")).unionByName(
+        fitted_model(spark, data_dir).long_form().withColumn("model_id", F.lit(NEW))
+    )
+    model, table = _side_by_side(storage.materialize(entries, "both-models"), inputs.scored_classes(spark, data_dir))
+    test_terms = storage.materialize(inputs.test_terms(spark, data_dir), "test-terms")
+    by_model = storage.materialize(_predictions_of_all(model, table, test_terms), "both-predictions")
+    label = lambda name: by_model.where(F.col("model") == name).select("doc_id", F.col("label").alias(f"{name}_label"))
+    changed = storage.materialize(label("old").join(label(NEW), "doc_id").where("old_label <> new_label"), "changed-stories")
+
+    size = F.struct("label", F.log(F.col("n_tokens") + F.col("vocab_size")))
+    sizes = table.agg(F.map_from_entries(F.collect_list(size)).alias("sizes"))  # one entry per model and class
+    terms = scoring.join_counts(test_terms.join(changed, "doc_id"), model).crossJoin(F.broadcast(sizes))
+
+    def favour(name: str) -> Column:
+        """How much a term speaks for the new class rather than the old one in a model."""
+        new, past = (F.concat(F.lit(f"{name} "), F.col(c)) for c in ("new_label", "old_label"))
+        chance = lambda c: F.log(scoring.count_of(c) + 1) - F.element_at("sizes", c)
+        return F.col("tf") * (chance(new) - chance(past))
+
+    shift = F.round(favour(NEW) - favour("old"), 6)
+    tipping = top_k(
+        terms.select("doc_id", "term", shift.alias("shift")).where("shift > 0"),
+        ["doc_id"], [F.desc("shift"), F.asc("term")], k,
+    )
+    listed = F.array_sort(F.collect_list(F.struct("rank", "term")))
+    tipping = tipping.groupBy("doc_id").agg(F.transform(listed, lambda t: t["term"]).alias("terms"))
+    none = F.array().cast("array<string>")
+    return changed.join(tipping, "doc_id", "left").select(
+        "doc_id", "old_label", "new_label", F.coalesce("terms", none).alias("terms")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
 COMPACT_MODEL_SQL = f"""
 WITH {inputs.MODEL_CTES_SQL},
@@ -214,3 +267,56 @@ every AS (
 SELECT *, row_number() OVER (ORDER BY accuracy DESC NULLS LAST, model <> 'new', try_cast(model AS BIGINT)) = 1 AS chosen
 FROM every
 """
+
+
+def _model_at_sql(name: str, condition: str) -> str:
+    """(label, d, tokens, whole, v) and (term, label, n) of a model of some training lines, by name."""
+    return f"""
+{name}_n AS (
+    SELECT term, label, sum(tf) AS n, count(DISTINCT doc_id) AS held
+    FROM train_terms JOIN (SELECT DISTINCT line_id AS doc_id, landed_at FROM train_lines) l USING (doc_id)
+    WHERE {condition} GROUP BY term, label
+),
+{name}_d AS (
+    SELECT label, count(DISTINCT doc_id) AS d
+    FROM train_terms JOIN (SELECT DISTINCT line_id AS doc_id, landed_at FROM train_lines) l USING (doc_id)
+    WHERE {condition} GROUP BY label
+),
+{name}_c AS (
+    SELECT c.label, coalesce(d.d, 0) AS d, coalesce((SELECT sum(n) FROM {name}_n n WHERE n.label = c.label), 0) AS tokens,
+           (SELECT sum(d) FROM {name}_d) AS whole, (SELECT count(DISTINCT term) FROM {name}_n) AS v
+    FROM (SELECT code AS label FROM topic_codes WHERE scored) c LEFT JOIN {name}_d d USING (label)
+),
+{name}_p AS (
+    SELECT t.doc_id, c.label, t.term, t.tf * ln((coalesce(n.n, 0) + 1) / (c.tokens + c.v)) AS p
+    FROM test_terms t CROSS JOIN {name}_c c LEFT JOIN {name}_n n ON n.term = t.term AND n.label = c.label
+),
+{name}_best AS (
+    SELECT doc_id, label FROM (
+        SELECT doc_id, label, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, label) AS rk
+        FROM (SELECT doc_id, label, CASE WHEN any_value(d) = 0 THEN '-inf'::DOUBLE
+                     ELSE ln(any_value(d) / any_value(whole)) + sum(p) END AS score
+              FROM {name}_p JOIN {name}_c USING (label) GROUP BY doc_id, label) s
+    ) r WHERE rk = 1
+)"""
+
+
+MODEL_UPDATE_SQL = f"""
+WITH train_terms AS ({inputs.TRAIN_TERMS_SQL}),
+test_terms AS ({inputs.TEST_TERMS_SQL}),
+{_model_at_sql("old", "landed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'")},
+{_model_at_sql("new", "true")},
+changed AS (
+    SELECT doc_id, o.label AS old_label, n.label AS new_label FROM old_best o JOIN new_best n USING (doc_id)
+    WHERE o.label <> n.label
+),
+shifts AS (
+    SELECT c.doc_id, a.term, round((a.p - b.p) - (x.p - y.p), 6) AS shift
+    FROM changed c JOIN new_p a ON a.doc_id = c.doc_id AND a.label = c.new_label
+    JOIN new_p b ON b.doc_id = c.doc_id AND b.term = a.term AND b.label = c.old_label
+    JOIN old_p x ON x.doc_id = c.doc_id AND x.term = a.term AND x.label = c.new_label
+    JOIN old_p y ON y.doc_id = c.doc_id AND y.term = a.term AND y.label = c.old_label
+),
+listed AS (SELECT doc_id, list(term ORDER BY shift DESC, term) AS terms FROM shifts WHERE shift > 0 GROUP BY doc_id)
+SELECT c.doc_id, c.old_label, c.new_label, coalesce(l.terms[1:5], []) AS terms FROM changed c LEFT JOIN listed l USING (doc_id)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from tallybayes.plans import classify, evaluate, models, profiles, saved, topics, training
+from tallybayes.plans import classify, evaluate, models, profiles, saved, topics, training, trends
 
 CASES = [
     (training.ingest_story_lines, training.INGEST_STORY_LINES_SQL),
@@ -72,6 +72,8 @@ CASES = [
     (models.compact_count_model, models.COMPACT_MODEL_SQL),
     (models.combine_saved_models, models.COMBINED_MODEL_SQL),
     (models.choose_serving_model, models.SERVING_MODEL_SQL),
+    (models.explain_model_update, models.MODEL_UPDATE_SQL),
+    (trends.trending_terms, trends.TRENDING_TERMS_SQL),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lines_helper import classes, line_table
 from tallybayes.operators import evaluation, scoring, term_selection
-from tallybayes.plans import inputs, models, topics
+from tallybayes.plans import inputs, models, topics, trends
 from tallybayes.plans.workflow import fit_and_save
 from tallybayes.sources import serving
 from tallybayes.sources.lines import MODEL_LINE_SCHEMA, TOPIC_CODE_SCHEMA, documents
@@ -28,9 +29,9 @@ CODES = [
 def tables(spark, tmp_path):
     """A folder of tables from lists of lines; saved models are {model_id: [lines]}."""
 
-    def make(train, score=("CCAT a",), saved=None):
+    def make(train, score=("CCAT a",), saved=None, landed=None):
         folder = str(tmp_path)
-        line_table(spark, train).write.parquet(f"{folder}/train_lines.parquet")
+        line_table(spark, train, landed=landed).write.parquet(f"{folder}/train_lines.parquet")
         line_table(spark, score, first_id=1001).write.parquet(f"{folder}/score_lines.parquet")
         spark.createDataFrame(CODES, TOPIC_CODE_SCHEMA).write.parquet(f"{folder}/topic_codes.parquet")
         rows = [(m, 0, k, v) for m, lines in (saved or {}).items() for k, v in enumerate(lines, 1)]
@@ -176,3 +177,30 @@ def test_serving_model(spark, tables, tmp_path):
     assert {(r.doc_id, r.label) for r in scoring.predict(scores).collect()} == {(1001, "GCAT"), (1002, "CCAT"), (1004, "CCAT")}
     with pytest.raises(FileNotFoundError):
         serving.in_service(spark, f"{tmp_path}/nothing")
+
+
+def day(month: int, number: int) -> dt.datetime:
+    return dt.datetime(2026, month, number, 12, tzinfo=dt.timezone.utc)
+
+
+def test_model_update(spark, tables):
+    """`cup` changes sides with the lines landed in April; `the` tells nothing."""
+    train = ["CCAT cup firm", "GCAT ball", "GCAT cup cup cup the", "CCAT the the"]
+    landed = [day(3, 1), day(3, 2), day(4, 2), day(4, 3)]
+    folder = tables(train, ["x cup the", "x ball", "x firm"], landed=landed)
+    got = [tuple(r) for r in models.explain_model_update(spark, folder).collect()]
+    assert got == [(1001, "CCAT", "GCAT", ["cup"])]
+
+
+def test_no_update_changes_nothing(spark, tables):
+    folder = tables(["CCAT cup firm", "GCAT ball"], ["x cup the", "x ball"])
+    assert models.explain_model_update(spark, folder).count() == 0
+
+
+def test_trending_terms(spark, tables):
+    """`Storm` rises in the week of 9 March (a Monday); the first week has nothing to compare with."""
+    train = ["CCAT calm", "UNK calm sea", "UNK Storm Storm sea", "CCAT Storm", "UNK ...", "UNK Storm"]
+    landed = [day(3, 2), day(3, 8), day(3, 9), day(3, 15), day(3, 10), day(4, 20)]
+    folder = tables(train, ["..."], landed=landed)
+    got = [tuple(r) for r in trends.trending_terms(spark, folder).collect()]
+    assert got == [(dt.date(2026, 3, 9), 1, "Storm", 2, 0, round(2 * 4 * math.log(2), 6))]
