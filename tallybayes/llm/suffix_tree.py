@@ -12,24 +12,24 @@ one. A context is a node
 Each distribution is smoothed with its parent's, by the number of different symbols seen. A text
 is scored by the longest node that its last bytes match, byte by byte.
 
-The tree grows with the corpus, so no process holds it whole. Documents are split into blocks, and
-the distinct runs of DEPTH + 1 bytes of each block are dealt out by the end of their context. All
-that a branch of the tree needs is then in one place, where it is built and gives each run its
-score; the scores go back to the blocks. Only the contexts of up to SHORT bytes, whose number the
-alphabet bounds, are sent to every branch.
+The tree grows with the corpus, so no process holds it whole. Documents are split into blocks of
+some BLOCK_BYTES, and the distinct runs of DEPTH + 1 bytes of each block are dealt out by the end
+of their context. All that a branch of the tree needs is then in one place, where it is built and
+gives each run its score; the scores go back to the blocks. Only the contexts of up to SHORT bytes,
+whose number the alphabet bounds, are sent to every branch. Runs, words and their counts travel as
+packed numbers, one binary value for each block and branch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybayes.llm.words import hash_words, mix, small_batches, split_words
+from tallybayes.llm.words import Words, hash_words, mix, small_batches, split_words
 from tallybayes.sources.storage import materialize
 
 DEPTH = 6
@@ -38,34 +38,57 @@ LEAST_COUNT = 2
 LEAST_GAIN = 5.0
 #: Parts of the tree that are built apart.
 BRANCHES = 1024
-#: Documents whose words are looked up together.
-BLOCK_DOCS = 8192
+#: Text whose runs and words are looked up together.
+BLOCK_BYTES = 32 << 20
+#: Distinct runs of single batches that are held before they are merged.
+HELD = 1 << 22
 START = b"\n" * DEPTH
 
 
-def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte the run of DEPTH + 1 bytes that ends with it, and where each text begins."""
+def _predicted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends with each byte of each text, and where each text's runs begin."""
     parts = [START + b" ".join((t or b"").lower().split()) + b"\n" for t in texts.cast(pa.binary()).to_pylist()]
-    data = np.frombuffer(START + b"".join(parts), np.uint8)
-    runs = np.zeros(len(data) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        runs = (runs << np.uint64(8)) | data[k : k + len(runs)]
     size = np.fromiter(map(len, parts), np.int64, len(parts))
-    return runs, np.cumsum(size) - size
+    first = np.cumsum(size) - size
+    data = b"\n" * 7 + b"".join(parts)
+    # the eight bytes that end with each one, as a number
+    runs = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.int64)
+    runs &= (1 << 8 * (DEPTH + 1)) - 1
+    inside = np.ones(len(runs), bool)
+    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
+    return runs[inside], first - DEPTH * np.arange(len(first))
+
+
+def _word_keys(words: Words) -> np.ndarray:
+    return (hash_words(words) >> np.uint64(2)).view(np.int64)
+
+
+def _firsts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
+
+
+def _tally(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and how often training texts have them; keys are below 2^62."""
+    marked = np.sort(keys << 1 | trained)
+    first = _firsts(marked >> 1)
+    return marked[first] >> 1, np.add.reduceat(marked & 1, first) if len(first) else first
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
-    distinct, index = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(index, counts, len(distinct)).astype(np.int64)
+    keys, counts = (np.concatenate(x).astype(np.int64) for x in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 2
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = _firsts(keys)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else first
 
 
-def _predicted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The run that ends with each byte of each text, and where each text's runs begin."""
-    runs, first = _stream(texts)
-    inside = np.ones(len(runs), bool)
-    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
-    return runs[inside].view(np.int64), first - DEPTH * np.arange(len(first))
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: those of sorted or small numbers compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _shorter(run: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,90 +146,121 @@ def score_runs(run: np.ndarray, n: np.ndarray, short_run: np.ndarray, short_p: n
     return np.log10(score)
 
 
+def _branch(kind: str, keys: np.ndarray) -> np.ndarray:
+    """The branch that keys belong to: runs by the last SHORT + 1 bytes of their context."""
+    if kind == "run":
+        keys = (keys >> 8) & ((1 << 8 * (SHORT + 1)) - 1)
+    return (mix(keys.astype(np.uint64)) % np.uint64(BRANCHES)).astype(np.uint16)
+
+
 def _count_by_block(docs: DataFrame, blocks: int) -> DataFrame:
-    """The words and runs of each block and how often its training texts have them.
+    """(block, kind, branch, keys, counts, total): packed runs or words, how often training texts have
+    them, and the sum of that.
 
-    A row has either a word and its n, or a branch of the tree and lists of its runs and their counts.
+    A block's numbers are held until its last text; only one block is held at a time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, str], list] = {}
-
-        def add(kind: str, keys: np.ndarray, block: np.ndarray, trained: np.ndarray) -> None:
-            for b in np.unique(block):
-                here = block == b
-                distinct, index = np.unique(keys[here], return_inverse=True)
-                parts = held.setdefault((int(b), kind), [])
-                parts.append((distinct, np.bincount(index, trained[here], len(distinct)).astype(np.int64)))
-                if len(parts) > 8:
-                    parts[:] = [_merged(parts)]
-
-        for batch in small_batches(batches):
-            block, trained = batch["block"].to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)
-            words = split_words(batch["text"])
-            text = words.text_of()
-            add("word", hash_words(words).view(np.int64), block[text], trained[text])
-            runs, first = _predicted(batch["text"])
-            text = np.repeat(np.arange(len(first)), np.diff(first, append=len(runs)))
-            add("run", runs, block[text], trained[text])
-        for b, kind in list(held):
-            keys, counts = _merged(held.pop((b, kind)))
-            if kind == "word":
-                columns = {"word": pa.array(keys), "n": pa.array(counts)}
-            else:
-                branch = _branch(keys)
+        held: dict[str, list] = {"run": [], "word": []}
+
+        def add(kind: str, keys: np.ndarray, trained: np.ndarray) -> None:
+            parts = held[kind]
+            parts.append(_tally(keys, trained))
+            if sum(len(k) for k, _ in parts[1:]) > HELD:
+                parts[:] = [_merged(parts)]
+
+        def dealt(block: int) -> Iterator[pa.RecordBatch]:
+            for kind, parts in held.items():
+                keys, counts = _merged(parts)
+                parts.clear()
+                branch = _branch(kind, keys)
                 order = np.argsort(branch, kind="stable")
                 found, begin = np.unique(branch[order], return_index=True)
-                begin = pa.array(np.append(begin, len(keys)), pa.int32())
-                columns = {"branch": pa.array(found)}
-                columns |= {c: pa.ListArray.from_arrays(begin, pa.array(v[order])) for c, v in (("runs", keys), ("counts", counts))}
-            size = len(next(iter(columns.values())))
-            columns["block"] = pa.array(np.full(size, b))
-            yield pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
-
-    lists = pa.list_(pa.int64())
-    schema = pa.schema([*[(c, pa.int64()) for c in ("block", "word", "n", "branch")], ("runs", lists), ("counts", lists)])
-    return docs.repartition(blocks, "block").select("block", "held_out", "text").mapInArrow(
-        count, "block long, word long, n long, branch long, runs array<long>, counts array<long>"
+                lists = [[_pack(v) for v in np.split(x[order], begin[1:])] if len(x) else [] for x in (keys, counts)]
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(found), block), "kind": [kind] * len(found), "branch": found.astype(np.int64),
+                    "keys": pa.array(lists[0], pa.binary()), "counts": pa.array(lists[1], pa.binary()),
+                    "total": np.add.reduceat(counts[order], begin) if len(begin) else begin,
+                })
+
+        last = None
+        for rows in small_batches(batches):
+            ids = rows["block"].to_numpy()
+            begin = _firsts(ids)
+            for a, b in zip(begin, np.append(begin[1:], len(ids))):
+                if last is not None and last != ids[a]:
+                    yield from dealt(last)
+                last, batch = ids[a], rows.slice(a, b - a)
+                trained = ~batch["held_out"].to_numpy(zero_copy_only=False)
+                words = split_words(batch["text"])
+                add("word", _word_keys(words), trained[words.text_of()])
+                runs, first = _predicted(batch["text"])
+                add("run", runs, np.repeat(trained, np.diff(first, append=len(runs))))
+        if last is not None:
+            yield from dealt(last)
+
+    return docs.select("block", "held_out", "text").repartitionById(blocks, F.col("block").cast("int")).mapInArrow(
+        count, "block long, kind string, branch long, keys binary, counts binary, total long"
     )
 
 
-def _branch(runs: np.ndarray) -> np.ndarray:
-    """The branch of the tree that each run belongs to, by the last SHORT + 1 bytes of its context."""
-    end = (runs >> 8) & ((1 << 8 * (SHORT + 1)) - 1)
-    return (mix(end.astype(np.uint64)) % np.uint64(BRANCHES)).astype(np.int64)
+def _by_branch(counted: DataFrame, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(block, kind, keys, found, seen): the values of each block's keys, given all keys and counts of a branch.
 
+    One row of each branch has in `seen` how many of its keys training texts have, the others 0.
+    """
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy()
+    def find(rows: pa.Table) -> pa.Table:
+        lists = [_unpack(k) for k in rows["keys"].to_pylist()]
+        keys, counts = _merged([(k, _unpack(c)) for k, c in zip(lists, rows["counts"].to_pylist())])
+        values = value(keys, counts)
+        found = pa.array([_pack(values[np.searchsorted(keys, k)]) for k in lists], pa.binary())
+        seen = np.zeros(len(lists), np.int64)
+        seen[0] = np.count_nonzero(counts)
+        return pa.table({"block": rows["block"], "kind": rows["kind"], "keys": rows["keys"], "found": found, "seen": seen})
+
+    return counted.groupBy("branch").applyInArrow(
+        find, "block long, kind string, keys binary, found binary, seen long"
+    )
 
 
-def _scores_by_block(counted: DataFrame) -> DataFrame:
-    """(block, runs, scores): the runs of each block and the log10 probabilities of their last bytes."""
+def _run_scores(counted: DataFrame) -> DataFrame:
+    """The runs of each block and the log10 probabilities of their last bytes."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for batch in batches:
-            run, n, _ = _shorter(batch["runs"].flatten().to_numpy(), batch["counts"].flatten().to_numpy(), SHORT + 1)
-            held = [_merged([*held, (run, n)])]
+            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
+                held.append(_shorter(_unpack(keys), _unpack(counts), SHORT + 1)[:2])
+            held = [_merged(held)]
         yield pa.RecordBatch.from_pydict({"run": held[0][0], "n": held[0][1]})
 
-    short = counted.select("runs", "counts").mapInArrow(shorten, "run long, n long")
+    short = counted.select("keys", "counts").mapInArrow(shorten, "run long, n long")
     short = short.groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
     run = short["run"].to_numpy()
     shared = counted.sparkSession.sparkContext.broadcast((run, short_contexts(run, short["n"].to_numpy())))
+    return _by_branch(counted, lambda runs, n: score_runs(runs, n, *shared.value).astype(np.float32))
 
-    def score(rows: pa.Table) -> pa.Table:
-        runs, index = np.unique(_flat(rows["runs"]), return_inverse=True)
-        scores = score_runs(runs, np.bincount(index, _flat(rows["counts"]), len(runs)), *shared.value)
-        listed = rows["runs"].combine_chunks()
-        begin = np.append(0, np.cumsum(listed.value_lengths().to_numpy()))
-        scores = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(scores[index].astype(np.float32)))
-        return pa.table({"block": rows["block"], "runs": listed, "scores": scores})
 
-    return counted.select("branch", "block", "runs", "counts").groupBy("branch").applyInArrow(
-        score, "block long, runs array<long>, scores array<float>"
-    )
+def _table(known: pa.Table, kind: str, value: type) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a kind, ascending, and their values."""
+    rows = [(k, f) for k, f, of in zip(*(known[c].to_pylist() for c in ("keys", "found", "kind"))) if of == kind]
+    keys = np.concatenate([np.zeros(0, np.int64), *[_unpack(k) for k, _ in rows]])
+    found = np.concatenate([np.zeros(0, value), *[_unpack(f, value) for _, f in rows]])
+    order = np.argsort(keys)
+    return keys[order], found[order]
+
+
+def _sum_by_text(runs: np.ndarray, first: np.ndarray, run: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The sum of the scores of each text's runs. Sorted runs are found much faster, so 256 texts
+    at a time are sorted, each run with the number of its text in the lowest byte."""
+    total, ends = np.zeros(len(first)), np.append(first, len(runs))
+    for a in range(0, len(first), 256):
+        b = min(a + 256, len(first))
+        text = np.repeat(np.arange(b - a), np.diff(ends[a : b + 1]))
+        marked = np.sort(runs[ends[a] : ends[b]] << 8 | text)
+        total[a:b] = np.bincount(marked & 255, score[np.searchsorted(run, marked >> 8)], b - a)
+    return total
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -219,43 +273,38 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Repeated rows and rows without doc_id are learnt from and scored like others; a null in
     held_out counts as false. Other columns are ignored.
     """
-    blocks = max(1, -(-docs.count() // BLOCK_DOCS))
+    size = docs.agg(F.sum(F.octet_length("text") + F.lit(1)), F.count_if(~F.coalesce("held_out", F.lit(False)))).first()
+    blocks, ends = max(1, -(-(size[0] or 0) // BLOCK_BYTES)), size[1]
     docs = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
     )
     counted = materialize(_count_by_block(docs, blocks), "counts-by-block")
-    words = counted.where("word IS NOT NULL").select("block", "word", "n")
-    runs = _scores_by_block(counted.where("branch IS NOT NULL"))
-    counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    ends = docs.where("NOT held_out").count()
-    seen = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, kinds = seen[0] + ends, seen[1] + (ends > 0)
+    words = materialize(_by_branch(counted.where("kind = 'word'"), lambda _, n: n), "word-counts")
+    runs = _run_scores(counted.where("kind = 'run'"))
+    kinds = (words.agg(F.sum("seen")).first()[0] or 0) + (ends > 0)
+    tokens = (counted.where("kind = 'word'").agg(F.sum("total")).first()[0] or 0) + ends
     below = tokens + 0.1 * (kinds + 1)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words_known = known.filter(pc.is_valid(known["word"])).sort_by("word")
-        word, count = words_known["word"].to_numpy(), words_known["n"].to_numpy()
-        run, run_score = _flat(known["runs"]), _flat(known["scores"])
-        order = np.argsort(run)
-        run, run_score = run[order], run_score[order]
+        word, count = _table(known, "word", np.int64)
+        run, run_score = _table(known, "run", np.float32)
         parts = []
         for batch in small_batches(texts.to_batches()):
             words = split_words(batch["text"])
-            distinct, index = np.unique(hash_words(words).view(np.int64), return_inverse=True)
-            c = count[np.searchsorted(word, distinct)][index] if len(word) else np.zeros(0)
+            distinct, index = np.unique(_word_keys(words), return_inverse=True)
+            c = count[np.searchsorted(word, distinct)][index]
             text, n = words.text_of(), batch.num_rows
             base = np.bincount(text, np.log10((c + 0.1) / below), n) + np.log10((ends + 0.1) / below)
             n_known = np.bincount(text, c > 0, n).astype(np.int64) + (ends > 0)
             columns = [batch["doc_id"], batch["held_out"], np.diff(words.first) + 1, n_known, np.full(n, tokens), base]
-            runs, first = _predicted(batch["text"])
-            columns.append(np.add.reduceat(run_score[np.searchsorted(run, runs)].astype(float), first))
+            columns.append(_sum_by_text(*_predicted(batch["text"]), run, run_score))
             parts.append(pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names))
         schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), *[(c, pa.int64()) for c in names[2:5]], *[(c, pa.float64()) for c in names[5:]]])
         return pa.Table.from_batches(parts, schema)
 
-    known = words.select("block", "word").join(counts, "word").unionByName(runs, allowMissingColumns=True)
+    known = words.unionByName(runs).drop("seen")
     return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

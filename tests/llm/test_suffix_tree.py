@@ -29,7 +29,8 @@ def scored(make_docs, texts) -> dict:
 
 
 def test_scores(make_docs, monkeypatch):
-    monkeypatch.setattr(st, "BLOCK_DOCS", 100)
+    monkeypatch.setattr(st, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(st, "HELD", 500)
     texts = corpus()
     rows = scored(make_docs, texts)
     words = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
