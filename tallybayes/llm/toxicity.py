@@ -1,7 +1,7 @@
 """Toxic text found by non-negative positive-unlabelled learning.
 
-Confirmed toxic texts are the positives. All other texts are unlabelled: most are harmless, but
-a share, the class prior, is toxic too. The risk of a linear classifier is estimated as
+Confirmed toxic texts are the positives. A sample of all texts, whatever their labels, is the
+unlabelled side: most are harmless, but a share, the class prior, is toxic too. The risk of a linear classifier is estimated as
 
     prior * risk(positives as toxic) + max(0, risk(unlabelled as harmless)
                                               - prior * risk(positives as harmless))
@@ -134,8 +134,9 @@ def train(
 def fit(docs: DataFrame, labels: DataFrame, positives: int = 5_000, unlabelled: int = 20_000) -> Model:
     """Learn from `docs` (doc_id, text), where `labels` (doc_id, toxic) confirms toxic ones.
 
-    At most `positives` toxic and `unlabelled` other texts are learnt from, picked by a hash of
-    their doc_id. The class prior is the share of toxic rows among all labelled ones.
+    At most `positives` toxic texts and `unlabelled` texts of any kind are learnt from, picked by a
+    hash of their doc_id; a text can be on both sides. The class prior is the share of toxic rows
+    among all labelled ones, which the texts of any kind have too.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
@@ -143,8 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = 5_000, unlabelled:
     share = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     order = F.xxhash64("doc_id")
     confirmed = labels.where("toxic = 1").select("doc_id").orderBy(order, "doc_id").limit(positives)
-    others = docs.select("doc_id").join(labels.where("toxic = 1"), "doc_id", "left_anti")
-    others = others.orderBy(order, "doc_id").limit(unlabelled)
+    others = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(order, "doc_id").limit(unlabelled)
     picked = confirmed.withColumn("toxic", F.lit(True)).unionByName(others.withColumn("toxic", F.lit(False)))
     picked = materialize(picked, "picked-texts")  # never more than both bounds, so small enough to broadcast
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "training-texts")
