@@ -119,7 +119,8 @@ def train(
                 slope_p = np.full(len(p), -prior / len(p))  # of both terms with positives
             else:
                 slope_u = -slope_u
-            gradient = np.bincount(feature[at_p], slope_p[owner_p] * value[at_p], size)
+            gradient = np.zeros(size)  # without features, bincount returns integers
+            gradient += np.bincount(feature[at_p], slope_p[owner_p] * value[at_p], size)
             gradient += np.bincount(feature[at_u], slope_u[owner_u] * value[at_u], size)
             square += gradient**2
             weight -= STEP * gradient / np.sqrt(square)

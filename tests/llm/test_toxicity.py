@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallybayes.llm import toxicity
@@ -36,3 +37,9 @@ def test_odd_rows(spark, make_docs):
     for known in (labels, labels.limit(0)):
         assert toxicity.score(docs, toxicity.fit(docs, known)).count() == 4
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
+
+
+def test_training_with_positives_without_features():
+    first, toxic = np.array([0, 0, 1, 2]), np.array([True, False, False])
+    model = toxicity.train(first, np.array([3, 4]), np.array([1.0, 1.0]), toxic, 0.1)
+    assert np.isfinite(model.weights).all() and np.isfinite(model.bias)
