@@ -87,3 +87,26 @@ def each(array: str | Column) -> Column:
     text is cleaned once.
     """
     return F.explode_outer(_col(array))
+
+
+def counted(array: str | Column) -> Column:
+    """The distinct elements of an array with their numbers, as (value, n) structs in order.
+
+    The array is sorted, and an element counts from the end of the run before to that of its own.
+    An empty array gives null. Sorted values and ends are each bound to a lambda variable, so
+    that they are worked out once for the whole array.
+    """
+
+    def runs(values: Column) -> Column:
+        size = F.size(values)
+        last = lambda i: (i == size) | ~F.get(values, i - 1).eqNullSafe(F.get(values, i))
+        ends = F.filter(F.sequence(F.lit(1), size), last)
+        return F.when(size > 0, F.get(F.transform(F.array(ends), lambda e: lengths(values, e)), F.lit(0)))
+
+    def lengths(values: Column, ends: Column) -> Column:
+        before = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
+        return F.transform(
+            ends, lambda e, k: F.struct(F.get(values, e - 1).alias("value"), (e - before(k)).cast("long").alias("n"))
+        )
+
+    return F.get(F.transform(F.array(F.sort_array(_col(array))), runs), F.lit(0))

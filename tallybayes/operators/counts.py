@@ -1,8 +1,8 @@
 """Bag-of-words counts of training and scoring documents.
 
-Every function maps DataFrames to DataFrames with built-in expressions. The per-document
-aggregations key on doc_id first, so they reuse the line_id partitioning of the document
-de-duplication instead of shuffling again.
+Every function maps DataFrames to DataFrames with built-in expressions. A document is one row,
+so its terms are counted inside that row: nothing is shuffled, and no table of all documents'
+terms has to fit into memory or spill.
 """
 
 from __future__ import annotations
@@ -40,21 +40,21 @@ def train_term_counts(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     original workflow did, because each listing emits the whole document again. ``keys``
     names per-document columns (such as a landing month) carried into the result.
     """
-    exploded = (
-        docs.select(*keys, "doc_id", "labels", text.terms("text").alias("terms"))
-        .select(*keys, "doc_id", F.explode("labels").alias("label"), "terms")
-        .select(*keys, "doc_id", "label", text.each("terms").alias("term"))
+    labelled = docs.where(F.size("labels") > 0).select(
+        *keys, "doc_id", text.counted("labels").alias("labels"), text.counted(text.terms("text")).alias("terms")
+    )
+    by_label = labelled.select(*keys, "doc_id", F.inline("labels").alias("label", "_k"), "terms")
+    return (
+        by_label.select(*keys, "doc_id", "label", "_k", F.inline_outer("terms").alias("term", "_n"))
         .where(F.col("term").isNotNull())
+        .select(*keys, "doc_id", "label", "term", F.coalesce(F.col("_n") * F.col("_k"), F.lit(0)).alias("tf"))
     )
-    return exploded.groupBy(*keys, "doc_id", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def scoring_term_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, term, tf) for every document with at least one term; labels are ignored."""
-    exploded = docs.select("doc_id", text.each(text.terms("text")).alias("term")).where(
-        F.col("term").isNotNull()
-    )
-    return exploded.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    counted = docs.select("doc_id", F.inline_outer(text.counted(text.terms("text"))).alias("term", "_n"))
+    return counted.where(F.col("term").isNotNull()).select("doc_id", "term", F.coalesce("_n", F.lit(0)).alias("tf"))
 
 
 def doc_label_sizes(train_terms: DataFrame) -> DataFrame:

@@ -94,6 +94,19 @@ def test_number_rows_matches_sorting(spark):
     assert {r["id"]: r["n"] for r in got} == expected
 
 
+def test_terms_are_counted_inside_each_document(spark):
+    lines = line_table(spark, ["CCAT,GCAT,CCAT\tb a b", "GCAT\tc", "none\td d", "CCAT\t ."])
+    docs = line_source.documents(lines)
+    by_label, by_doc = counts.train_term_counts(docs), counts.scoring_term_counts(docs)
+    assert sorted(map(tuple, by_label.collect())) == [
+        (1, "CCAT", "a", 2), (1, "CCAT", "b", 4), (1, "GCAT", "a", 1), (1, "GCAT", "b", 2), (2, "GCAT", "c", 1)
+    ]
+    assert sorted(map(tuple, by_doc.collect())) == [(1, "a", 1), (1, "b", 2), (2, "c", 1), (3, "d", 2)]
+    # no aggregation of term rows, which would hold those of all documents and spill
+    steps = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+    assert steps(by_label) == steps(by_doc) == steps(docs)
+
+
 def test_approximations_stay_within_bounds(spark, small):
     docs = inputs.train_docs(spark, small)
     model = model_ops.build_model(counts.train_term_counts(docs))
