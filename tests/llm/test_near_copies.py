@@ -66,6 +66,25 @@ def test_many_pairs_just_above_the_threshold(make_docs):
     )
 
 
+def test_links_grow_with_a_large_group_not_its_square(make_docs, monkeypatch):
+    """Many texts with the same origin, of which most pairs are a little too different."""
+    rng, rows = random.Random(9), []
+    monkeypatch.setattr(nc, "materialize", lambda df, name, save=nc.materialize: counted(save(df, name)))
+
+    def counted(df):
+        if df.columns == ["src", "dst"]:
+            rows.append(df.count())
+        return df
+
+    words, texts = [f"w{k}" for k in range(200)], {}
+    for i in range(90):
+        changed = set(rng.sample(range(200), 3))
+        texts[i] = " ".join(f"x{i}y{k}" if k in changed else w for k, w in enumerate(words))
+    assert result(nc.near_copies(make_docs(texts))) == brute_force(texts, 5, 80)
+    # the first are the pairs with the smallest of each bucket, at most one for each node and band
+    assert rows[0] <= nc.BANDS * len(texts) and sum(rows[1:]) < 2 * len(texts)
+
+
 def test_odd_rows(make_docs):
     docs = make_docs([(1, "a b c d e f"), (1, "a b c d e f"), (None, "x"), (2, None), (3, "A b c d e f")])
     docs = docs.withColumn("node", F.lit(1)).withColumn("group_id", F.lit(2))
