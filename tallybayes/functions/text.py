@@ -59,11 +59,12 @@ def clean(token: str | Column) -> Column:
 def terms(text: str | Column) -> Column:
     """The cleaned, non-empty terms of a body, in text order.
 
-    Deleting the unwanted characters before splitting gives the same terms as cleaning each
-    token, because whitespace itself is never deleted; it does one regex pass per document
-    instead of one per token.
+    Dropping the unwanted characters before splitting gives the same terms as cleaning each
+    token, because whitespace itself is never dropped; it does one regex pass per document
+    instead of one per token. Joining the runs of wanted characters is several times faster
+    than replacing the unwanted ones, which are tried for at every character.
     """
-    kept = F.regexp_replace(_col(text), f"[^{TERM_CHARS}{WHITESPACE}]", "")
+    kept = F.array_join(F.regexp_extract_all(_col(text), F.lit(f"[{TERM_CHARS}{WHITESPACE}]+"), 0), "")
     return F.array_remove(F.split(kept, f"{WS_CLASS}+"), "")
 
 

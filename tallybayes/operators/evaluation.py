@@ -120,7 +120,8 @@ def grouped_models(
         .groupBy(MODEL, "term", "label")
         .agg(F.sum("n").alias("n"))
     )
-    pairs = tt.select("group", "doc_id", "label").distinct()
+    term_class = materialize(term_class, "keyed-term-class")
+    pairs = materialize(tt.select("group", "doc_id", "label").distinct(), "grouped-documents")
     g_docs = pairs.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n_docs"))
     class_docs = (
         g_docs.select(F.explode(members).alias(MODEL), "label", "n_docs")
@@ -139,7 +140,7 @@ def grouped_models(
         .agg(F.sum("n").alias("n_train_docs"))
     )
     keyed = CountModel(
-        materialize(term_class, "keyed-term-class"),
+        term_class,
         materialize(class_stats, "keyed-class-stats"),
         materialize(totals, "keyed-totals"),
     )
@@ -219,13 +220,12 @@ def lowest_reliable_margin(judged: DataFrame, target: float) -> DataFrame:
 
 def keyed_test_terms(docs: DataFrame) -> DataFrame:
     """(model, doc_id, term, tf) of documents carrying a ``model`` column (or array)."""
-    occ = docs.select(MODEL, "doc_id", text.each(text.terms("text")).alias("term")).where(
+    per_doc = docs.select(MODEL, "doc_id", F.inline_outer(text.counted(text.terms("text"))).alias("term", "tf")).where(
         F.col("term").isNotNull()
     )
-    if not isinstance(docs.schema[MODEL].dataType, ArrayType):
-        return occ.groupBy(MODEL, "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    per_doc = occ.groupBy("doc_id", MODEL, "term").agg(F.count(F.lit(1)).alias("tf"))
-    return per_doc.select(F.explode(MODEL).alias(MODEL), "doc_id", "term", "tf")
+    if isinstance(docs.schema[MODEL].dataType, ArrayType):
+        per_doc = per_doc.withColumn(MODEL, F.explode(MODEL))
+    return per_doc.select(MODEL, "doc_id", "term", "tf")
 
 
 def alpha_sweep_scores(
@@ -240,6 +240,6 @@ def alpha_sweep_scores(
     them, so the sweep costs one scoring pass instead of one per alpha. Priors stay unsmoothed.
     """
     alphas = [float(a) for a in alphas]
-    sums = scoring.class_sums(scoring.join_counts(test_terms, model), [], alphas)
+    sums = scoring.model_sums(test_terms, model, [], alphas)
     scored = scoring.scored(sums.withColumn("_w", F.lit(1.0)), class_table(model, classes), [], alphas)
     return scored.select("alpha", "doc_id", "label", "log_score")

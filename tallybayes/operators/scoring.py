@@ -7,9 +7,11 @@ For document d and class c:
 with a = 1 (add-one smoothing). A term never seen in training has n = 0 and does not enlarge
 V. A class with D(c) = 0 scores exactly -Infinity.
 
-The scoring plan shuffles the test terms once by term (to meet the model's per-term counts)
-and once by document, one row for each of its terms; they meet the classes only there. Only classes that the model has counts for are summed;
-the rest of a score follows from the document's length, so one plan serves any number of classes.
+A small model is sent to the documents' terms, and only sums for each document are shuffled. With
+a larger one, the test terms are shuffled once by term (to meet the model's per-term counts) and
+once by document, one row for each of its terms; they meet the classes only there. Only classes
+that the model has counts for are summed; the rest of a score follows from the document's length,
+so one plan serves any number of classes.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from tallybayes.operators.model import CountModel, class_table, counts_by_term, log_prior
 from tallybayes.sources.storage import materialize
 
+#: Terms and label counts of a model that may be sent to every executor, up to some 100 MB.
+SMALL_MODEL = 2_000_000
+
 
 def class_labels(table: DataFrame) -> list[str]:
     """The distinct labels of a class table."""
@@ -34,11 +39,17 @@ def join_counts(
 ) -> DataFrame:
     """(keys, doc_id, term, tf, counts): each test term with its model counts (null if unseen).
 
-    A term held by a large share of the documents makes one large partition of the test terms.
-    The per-term counts are read from a saved table, so that both sides of the join come
-    straight from a shuffle, and adaptive execution can split that partition.
+    A small model is sent to every executor, so that a document's terms stay together. A larger
+    one is shuffled with the test terms, of which a term held by a large share of the documents
+    makes one large partition. The per-term counts are read from a saved table, so that both sides
+    of the join come straight from a shuffle, and adaptive execution can split that partition.
     """
-    return test_terms.join(saved_by_term(model, keys), [*keys, "term"], "left")
+    by_term = saved_by_term(model, keys)
+    return test_terms.join(F.broadcast(by_term) if is_small(by_term) else by_term, [*keys, "term"], "left")
+
+
+def is_small(by_term: DataFrame) -> bool:
+    return (by_term.agg(F.sum(F.size("counts") + 1)).first()[0] or 0) <= SMALL_MODEL
 
 
 def saved_by_term(model: CountModel, keys: Sequence[str] = ()) -> DataFrame:
@@ -71,9 +82,10 @@ def score_documents(
     groups written by an earlier stage.
     """
     table = class_table(model, classes, keys)
-    joined = term_counts if term_counts is not None else join_counts(test_terms, model, keys)
-    joined = joined.where(F.col("doc_id").isNotNull())
-    sums = class_sums(joined, keys, [float(alpha)])
+    if term_counts is None:
+        sums = model_sums(test_terms.where(F.col("doc_id").isNotNull()), model, keys, [float(alpha)])
+    else:
+        sums = class_sums(term_counts.where(F.col("doc_id").isNotNull()), keys, [float(alpha)])
     if doc_weights is not None:
         sums = sums.join(doc_weights.select("doc_id", F.col("k").alias("_w")), "doc_id")
     else:
@@ -81,13 +93,28 @@ def score_documents(
     return scored(sums, table, keys, [float(alpha)]).select(*keys, "doc_id", "label", "log_score")
 
 
-def class_sums(joined: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
+def model_sums(
+    test_terms: DataFrame, model: CountModel, keys: Sequence[str], alphas: Sequence[float]
+) -> DataFrame:
+    """`class_sums` of the test terms with the model's counts."""
+    by_term = saved_by_term(model, keys)
+    model = CountModel(model.term_class, model.class_stats, model.totals, by_term)
+    return class_sums(join_counts(test_terms, model, keys), keys, alphas, together=is_small(by_term))
+
+
+def class_sums(
+    joined: DataFrame, keys: Sequence[str], alphas: Sequence[float], together: bool = False
+) -> DataFrame:
     """(keys, doc_id, _len, _seen): each document's length and, by label, what its terms with
-    counts add to the score beyond terms without: sum of tf*(ln(n+a) - ln(a)) for each alpha."""
+    counts add to the score beyond terms without: sum of tf*(ln(n+a) - ln(a)) for each alpha.
+
+    Where a document's terms stand ``together``, they are summed up before anything is shuffled.
+    """
     # The empty label stands for every term, seen or not, and so sums up the length.
     every = F.create_map(F.lit(""), F.lit(1).cast("long"))
     entries = F.when(F.col("counts").isNull(), every).otherwise(F.map_concat("counts", every))
-    by_doc = joined.select(*keys, "doc_id", "tf", "counts").repartition(*keys, "doc_id")
+    by_doc = joined.select(*keys, "doc_id", "tf", "counts")
+    by_doc = by_doc if together else by_doc.repartition(*keys, "doc_id")
     pairs = by_doc.select(*keys, "doc_id", "tf", F.explode(entries).alias("label", "n"))
     gains = [
         F.sum(F.col("tf") * (F.log(F.col("n") + F.lit(a)) - F.lit(math.log(a)))).alias(f"_g{i}")

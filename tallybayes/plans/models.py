@@ -99,7 +99,7 @@ def _side_by_side(entries: DataFrame, classes: DataFrame) -> tuple[CountModel, D
 
 def _predictions_of_all(model: CountModel, table: DataFrame, test_terms: DataFrame) -> DataFrame:
     """(model, doc_id, label, log_score): each document's best class under each model."""
-    sums = scoring.class_sums(scoring.join_counts(test_terms, model), [], [1.0]).withColumn("_w", F.lit(1.0))
+    sums = scoring.model_sums(test_terms, model, [], [1.0]).withColumn("_w", F.lit(1.0))
     scores = scoring.scored(sums, table, [], [1.0]).select(
         F.substring_index("label", " ", 1).alias("model"),
         "doc_id",
