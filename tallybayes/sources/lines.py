@@ -15,6 +15,10 @@ from pyspark.sql.types import (
 )
 
 from tallybayes.functions import text
+from tallybayes.sources.storage import materialize
+
+#: Line ids that may be sent to every executor.
+FEW = 1_000_000
 
 # Layout of a landed line table (training lines and lines to be scored share it).
 LINE_SCHEMA = StructType(
@@ -63,11 +67,19 @@ def read_model_lines(spark: SparkSession, path: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id: a batch delivered twice holds identical copies of each row.
 
-    The de-duplication aggregates partially before the shuffle, so even a line copied into a
-    third of all rows sends one row per input partition. Its output is hash-partitioned by
-    line_id, which every later per-document aggregation reuses without another shuffle.
+    The ids that come again are found first, from the ids alone. Only their lines are shuffled
+    and sorted; all others stay where they were read. With more than FEW such ids, all lines are.
     """
-    return lines.dropDuplicates(["line_id"])
+    repeated = lines.groupBy("line_id").count().where("count > 1").select(F.col("line_id").alias("_again"))
+    repeated = materialize(repeated, "repeated-lines")
+    n = repeated.count()
+    if n == 0:
+        return lines
+    if n > FEW:
+        return lines.dropDuplicates(["line_id"])
+    again = F.col("line_id").eqNullSafe(F.col("_again"))
+    once = lines.join(F.broadcast(repeated), again, "left_anti")
+    return once.unionByName(lines.join(F.broadcast(repeated), again, "left_semi").dropDuplicates(["line_id"]))
 
 
 def documents(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,20 @@ def shuffled(df, capsys) -> list[str]:
     return [n for n in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in n]
 
 
+def test_lines_without_copies_are_not_shuffled(spark, capsys):
+    docs = line_source.documents(line_table(spark, ["CCAT a", "MCAT b", ""]))
+    assert not shuffled(docs, capsys)
+    assert docs.count() == 2
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_copies_count_once(spark, monkeypatch, few):
+    monkeypatch.setattr(line_source, "FEW", few)
+    lines = line_table(spark, ["CCAT a", "MCAT b", "GCAT c"])
+    twice = lines.union(lines.where("line_id = 2")).union(lines.where("line_id = 2"))
+    assert sorted(r["text"] for r in line_source.documents(twice).collect()) == ["a", "b", "c"]
+
+
 def test_small_model_goes_to_the_terms(spark, monkeypatch, capsys):
     model = build_model(counts.train_term_counts(line_source.documents(line_table(spark, ["CCAT a b", "MCAT b c c"]))))
     terms = counts.scoring_term_counts(line_source.documents(line_table(spark, ["x a b b", "x c d"])))
