@@ -82,6 +82,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return once.unionByName(lines.join(F.broadcast(repeated), again, "left_semi").dropDuplicates(["line_id"]))
 
 
+def without_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines whose line_id isn't among those of ``known``; ids are compared before texts are moved."""
+    met = materialize(lines.select("line_id").join(known.select("line_id"), "line_id", "left_semi").distinct(), "known-lines")
+    return lines.join(F.broadcast(met) if met.count() <= FEW else met, "line_id", "left_anti")
+
+
 def documents(lines: DataFrame) -> DataFrame:
     """One document per distinct non-empty line, with header, labels and body text.
 

@@ -58,13 +58,11 @@ def read_latest(spark: SparkSession, path: str) -> tuple[CountModel, DataFrame]
 
 
 def delta_model(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(term_class, class_stats, seen_lines) counted from a set of new lines.
-
-    ``lines`` must hold each line id once.
-    """
-    docs = line_source.documents(lines)
-    train_terms = counts.train_term_counts(docs)
-    term_class = train_terms.groupBy("term", "label").agg(F.sum("tf").alias("n"))
+    """(term_class, class_stats, seen_lines) counted from a set of new lines, copies once."""
+    train_terms = storage.materialize(counts.train_term_counts(line_source.documents(lines)), "new-terms")
+    term_class = storage.materialize(
+        train_terms.groupBy("term", "label").agg(F.sum("tf").alias("n")), "new-term-counts"
+    )
     tokens = term_class.groupBy("label").agg(F.sum("n").alias("n_tokens"))
     doc_counts = (
         train_terms.select("doc_id", "label").distinct().groupBy("label").agg(
@@ -135,10 +133,7 @@ def update(spark: SparkSession, path: str, lines: DataFrame, version: int | None
     if version is not None and version <= current:
         return current
     previous = read_version(spark, path, current) if current else None
-    new_lines = lines.dropDuplicates(["line_id"])
-    if previous is not None:
-        new_lines = new_lines.join(previous[1], "line_id", "left_anti")
-    new_lines = storage.materialize(new_lines, "new-lines")
+    new_lines = lines if previous is None else line_source.without_lines(lines, previous[1])
     if previous is not None and new_lines.isEmpty():
         return current
     merged = merge(previous, delta_model(new_lines))

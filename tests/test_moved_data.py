@@ -28,6 +28,8 @@ def test_copies_count_once(spark, monkeypatch, few):
     lines = line_table(spark, ["CCAT a", "MCAT b", "GCAT c"])
     twice = lines.union(lines.where("line_id = 2")).union(lines.where("line_id = 2"))
     assert sorted(r["text"] for r in line_source.documents(twice).collect()) == ["a", "b", "c"]
+    left = line_source.without_lines(twice, lines.where("line_id <> 2"))
+    assert [r["line_id"] for r in left.collect()] == [2, 2, 2]
 
 
 def test_small_model_goes_to_the_terms(spark, monkeypatch, capsys):
