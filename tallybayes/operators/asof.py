@@ -4,14 +4,14 @@ Every model statistic is a sum of per-line increments, so the model as of time t
 prefix sum over landing time. ``asof_sums`` computes such prefix sums for many query times
 at once in two levels:
 
-1. per key and hour bucket: bucket totals, and for each queried bucket the sum of all
-   earlier buckets (a window over at most twice the number of buckets per key);
-2. inside the bucket: the increments landed strictly before each query time (a window
-   over one key's increments and queries within one hour).
-
-Increments landing at the same instant are added up first, so a bulk delivery of many lines
-at one time becomes one row. Neither a hot key nor a hot hour puts all of a key's history
-into one task.
+1. per key and day: the day's total, and for each day with queries the sum of all earlier days
+   (a window over at most one row a day and key);
+2. inside the day: that sum, plus the increments landed strictly before each query time (a window
+   over one key's increments and queries of one day).
+
+So neither a hot key nor a hot day puts all of a key's history into one task. The counts of all
+classes stand side by side in one row, so that a document's term is moved once, not once for
+each class.
 """
 
 from __future__ import annotations
@@ -21,53 +21,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybayes.functions import text
 from tallybayes.operators import counts
 from tallybayes.operators.model import CountModel, log_prior
+from tallybayes.sources.storage import materialize
 
-_BUCKET_US = 3_600_000_000
-_ALL = "*"
-
-
-def _bucket(time_col: str) -> F.Column:
-    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(_BUCKET_US)).cast("long")
+_DAY_S = 86_400
 
 
 def asof_sums(
     events: DataFrame, queries: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """(keys, time, measures): for every distinct query (keys, time), the sums of the event
-    measures with the same keys and an event time strictly before the query time (0 when
-    there is none). Both inputs carry a timestamp column ``time``."""
-    keys = list(keys)
-    ev = events.groupBy(*keys, "time").agg(*[F.sum(m).alias(m) for m in measures])
-    ev = ev.withColumn("_b", _bucket("time"))
-    q = queries.select(*keys, "time").distinct().withColumn("_b", _bucket("time"))
+    """Every row of ``queries`` with the sums of the event measures with the same keys and an
+    event time strictly before its own (0 when there is none).
+
+    Both inputs carry the keys and a timestamp column ``time``; other columns of the queries are
+    kept. Both are read twice, so they should be saved tables or cheap to make.
+    """
+    keys, own = list(keys), [c for c in queries.columns if c not in keys]
+    day = F.floor(F.unix_seconds("time") / _DAY_S).alias("_day")
     zeros = [F.lit(0).cast("long").alias(m) for m in measures]
+    sums = [F.sum(m).cast("long").alias(m) for m in measures]
+    landed = events.select(*keys, day, "time", F.lit(False).alias("_asks"), *measures)
+    asked = queries.select(*keys, day, F.lit(True).alias("_asks"), *zeros, *own)
+
+    days = landed.drop("time").unionByName(asked.select(*keys, "_day", "_asks", *measures))
+    days = days.groupBy(*keys, "_day").agg(F.max("_asks").alias("_asks"), *sums)
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(
+        *keys, "_day", "_asks", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(m) for m in measures]
+    ).where("_asks").withColumn("_asks", F.lit(False))
 
-    by_bucket = ev.groupBy(*keys, "_b").agg(*[F.sum(m).alias(m) for m in measures])
-    level1 = by_bucket.select(*keys, "_b", F.lit(1).alias("_k"), *measures).unionByName(
-        q.select(*keys, "_b").distinct().select(*keys, "_b", F.lit(0).alias("_k"), *zeros)
-    )
-    w1 = Window.partitionBy(*keys).orderBy("_b", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    before_bucket = level1.select(
-        *keys, "_b", "_k", *[F.sum(m).over(w1).alias(m) for m in measures]
-    ).where(F.col("_k") == 0).drop("_k")
-
-    level2 = ev.select(*keys, "_b", "time", F.lit(1).alias("_k"), *measures).unionByName(
-        q.select(*keys, "_b", "time", F.lit(0).alias("_k"), *zeros)
-    )
-    w2 = Window.partitionBy(*keys, "_b").orderBy("time", "_k").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    in_bucket = level2.select(
-        *keys, "_b", "time", "_k", *[F.sum(m).over(w2).alias(f"_in_{m}") for m in measures]
-    ).where(F.col("_k") == 0).drop("_k")
-
-    joined = in_bucket.join(before_bucket, [*keys, "_b"])
-    return joined.select(
-        *keys, "time", *[(F.col(m) + F.col(f"_in_{m}")).cast("long").alias(m) for m in measures]
-    )
+    # The sum of earlier days has no time, and so comes first; queries come before increments of their time.
+    rows = asked.unionByName(landed, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_day").orderBy(F.col("time").asc_nulls_first(), F.col("_asks").desc())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*keys, *own, "_asks", *[F.sum(m).over(so_far).alias(m) for m in measures]).where("_asks").drop("_asks")
 
 
 def asof_scores(
@@ -85,85 +73,56 @@ def asof_scores(
     the work grows with the new lines and not with the history.
 
     Documents with no labelled training term landed before them get no rows. ``labels`` is
-    the (bounded) list of classes; each query is expanded over it inside its row.
+    the (bounded) list of classes.
     """
-    classes = F.array(*[F.lit(c) for c in labels])
-    tt = counts.train_term_counts(train_docs, keys=["landed_at"]).withColumnRenamed(
-        "landed_at", "time"
-    )
-    term_events = tt.groupBy("term", "label", "time").agg(F.sum("tf").alias("n"))
-    doc_pairs = tt.select("time", "doc_id", "label").distinct()
-    label_docs = doc_pairs.groupBy("label", "time").agg(F.count(F.lit(1)).alias("docs"))
-    label_tokens = term_events.groupBy("label", "time").agg(F.sum("n").alias("tokens"))
-    fresh_terms = term_events
-    if base is not None:
-        fresh_terms = term_events.join(base.term_class.select("term").distinct(), "term", "left_anti")
-    first_seen = fresh_terms.groupBy("term").agg(F.min("time").alias("time"))
-    new_terms = first_seen.groupBy("time").agg(F.count(F.lit(1)).alias("vocab"))
-    if base is not None:
-        start = F.timestamp_micros(F.lit(0))
-        base_stats = base.class_stats.select(
-            "label", start.alias("time"), F.col("n_docs").alias("docs"),
-            F.col("n_tokens").alias("tokens"),
-        )
-        label_docs = label_docs.unionByName(base_stats.select("label", "time", "docs"))
-        label_tokens = label_tokens.unionByName(base_stats.select("label", "time", "tokens"))
-        new_terms = new_terms.unionByName(
-            base.totals.select(start.alias("time"), F.col("vocab_size").alias("vocab"))
-        )
+    train_terms = materialize(counts.train_term_counts(train_docs, keys=["landed_at"]), "asof-train-terms")
+    return asof_scores_of_terms(train_terms, score_docs, labels, base)
 
-    class_events = (
-        label_docs.join(label_tokens, ["label", "time"], "full")
-        .select("label", "time", F.coalesce("docs", F.lit(0)).alias("docs"),
-                F.coalesce("tokens", F.lit(0)).alias("tokens"), F.lit(0).alias("vocab"))
-        .unionByName(label_docs.groupBy("time").agg(F.sum("docs").alias("docs")).select(
-            F.lit(_ALL).alias("label"), "time", "docs", F.lit(0).alias("tokens"),
-            F.lit(0).alias("vocab"),
-        ))
-        .unionByName(new_terms.select(
-            F.lit(_ALL).alias("label"), "time", F.lit(0).alias("docs"),
-            F.lit(0).alias("tokens"), "vocab",
-        ))
-    )
-
-    occurrences = score_docs.select(
-        "doc_id", F.col("landed_at").alias("time"), text.each(text.terms("text")).alias("term")
-    ).where(F.col("term").isNotNull())
-    test_terms = occurrences.groupBy("doc_id", "time", "term").agg(F.count(F.lit(1)).alias("tf"))
-    doc_times = test_terms.select("time").distinct()
-    class_queries = doc_times.select(
-        F.explode(F.array_union(classes, F.array(F.lit(_ALL)))).alias("label"), "time"
-    )
-    stats = asof_sums(class_events, class_queries, ["label"], ["docs", "tokens", "vocab"])
-    totals = stats.where(F.col("label") == _ALL).select(
-        "time", F.col("docs").alias("doc_total"), F.col("vocab").alias("vocab_size")
-    )
-    per_class = stats.where(F.col("label") != _ALL).select(
-        "label", "time", F.col("docs").alias("n_docs"), F.col("tokens").alias("n_tokens")
-    )
-    table = per_class.join(totals, "time").where(F.col("doc_total") > 0)
-
-    term_queries = test_terms.select("term", "time").distinct().select(
-        "term", F.explode(classes).alias("label"), "time"
-    )
+
+def asof_scores_of_terms(
+    train_terms: DataFrame, score_docs: DataFrame, labels: Sequence[str], base: CountModel | None = None
+) -> DataFrame:
+    """`asof_scores` from saved term counts (landed_at, doc_id, label, term, tf) of the training documents."""
+    labels = list(dict.fromkeys(labels))
+    tt = train_terms.withColumnRenamed("landed_at", "time")
+    test_terms = counts.scoring_term_counts(score_docs, keys=["landed_at"]).withColumnRenamed("landed_at", "time")
+    test_terms = materialize(test_terms, "asof-test-terms")
+    start = F.timestamp_micros(F.lit(0)).alias("time")
+    by_class = lambda value, name: [
+        F.when(F.col("label") == c, F.col(value)).otherwise(F.lit(0)).cast("long").alias(f"{name}{i}")
+        for i, c in enumerate(labels)
+    ]
+
+    # What each term adds to its document's score, by class.
+    ns = [f"n{i}" for i in range(len(labels))]
+    events = tt.where(F.col("label").isin(labels)).select("term", "time", *by_class("tf", "n"))
+    if base is not None:
+        used = base.term_class.where(F.col("label").isin(labels)).join(test_terms.select("term").distinct(), "term", "left_semi")
+        events = events.unionByName(used.select("term", start, *by_class("n", "n")))
+    seen = asof_sums(events, test_terms, ["term"], ns)
+    gains = [F.sum(F.col("tf") * F.log(F.col(n) + 1)).alias(f"gain{i}") for i, n in enumerate(ns)]
+    docs = materialize(seen.groupBy("doc_id", "time").agg(F.sum("tf").alias("length"), *gains), "asof-gains")
+
+    # Documents and tokens of each class, all labels' documents, and terms never seen before.
+    measures = [f"{name}{i}" for name in ("docs", "tokens") for i in range(len(labels))] + ["all_docs", "vocab"]
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    by_doc = tt.groupBy("time", "doc_id", "label").agg(F.sum("tf").alias("tokens"), F.lit(1).alias("docs"))
+    steps = by_doc.select("time", *by_class("docs", "docs"), *by_class("tokens", "tokens"), one.alias("all_docs"), none.alias("vocab"))
+    fresh = tt if base is None else tt.join(base.term_class.select("term").distinct(), "term", "left_anti")
+    fresh = fresh.groupBy("term").agg(F.min("time").alias("time"))
+    steps = steps.unionByName(fresh.select("time", *[none.alias(m) for m in measures[:-1]], one.alias("vocab")))
+    steps = steps.groupBy("time").agg(*[F.sum(m).alias(m) for m in measures])
     if base is not None:
-        used = test_terms.select("term").distinct()
-        term_events = term_events.unionByName(
-            base.term_class.join(used, "term", "left_semi").select(
-                "term", "label", F.timestamp_micros(F.lit(0)).alias("time"), "n"
-            )
+        stats = base.class_stats.select(
+            start, *by_class("n_docs", "docs"), *by_class("n_tokens", "tokens"), F.col("n_docs").alias("all_docs"), none.alias("vocab")
         )
-    seen = asof_sums(term_events, term_queries, ["term", "label"], ["n"])
-    pairs = test_terms.select("doc_id", "time", "term", "tf", F.explode(classes).alias("label"))
-    summed = (
-        pairs.join(seen, ["term", "label", "time"])
-        .groupBy("doc_id", "time", "label")
-        .agg(F.sum(F.col("tf") * F.log(F.col("n") + 1)).alias("_s"), F.sum("tf").alias("_len"))
-    )
-    scored = summed.join(table, ["label", "time"])
-    likelihood = F.col("_s") - F.col("_len") * F.log(F.col("n_tokens") + F.col("vocab_size"))
-    return scored.select(
-        "doc_id",
-        "label",
-        (log_prior(F.col("n_docs"), F.col("doc_total")) + likelihood).alias("log_score"),
-    )
+        size = base.totals.select(start, *[none.alias(m) for m in measures[:-1]], F.col("vocab_size").alias("vocab"))
+        steps = steps.unionByName(stats).unionByName(size)
+    known = asof_sums(materialize(steps, "asof-steps"), docs, [], measures).where("all_docs > 0")
+
+    scores = []
+    for i, label in enumerate(labels):
+        likelihood = F.col(f"gain{i}") - F.col("length") * F.log(F.col(f"tokens{i}") + F.col("vocab"))
+        score = log_prior(F.col(f"docs{i}"), F.col("all_docs")) + likelihood
+        scores.append(F.struct(F.lit(label).alias("label"), score.alias("log_score")))
+    return known.select("doc_id", F.inline(F.array(*scores)))

@@ -51,10 +51,10 @@ def train_term_counts(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def scoring_term_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, term, tf) for every document with at least one term; labels are ignored."""
-    counted = docs.select("doc_id", F.inline_outer(text.counted(text.terms("text"))).alias("term", "_n"))
-    return counted.where(F.col("term").isNotNull()).select("doc_id", "term", F.coalesce("_n", F.lit(0)).alias("tf"))
+def scoring_term_counts(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, doc_id, term, tf) for every document with at least one term; labels are ignored."""
+    counted = docs.select(*keys, "doc_id", F.inline_outer(text.counted(text.terms("text"))).alias("term", "_n"))
+    return counted.where(F.col("term").isNotNull()).select(*keys, "doc_id", "term", F.coalesce("_n", F.lit(0)).alias("tf"))
 
 
 def doc_label_sizes(train_terms: DataFrame) -> DataFrame:

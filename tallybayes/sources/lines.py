@@ -94,7 +94,7 @@ def documents(lines: DataFrame) -> DataFrame:
     doc_id is the line_id, which is unique across all files. Whitespace-only lines stay as
     documents with an empty header, body and label list.
     """
-    return _parsed(distinct_lines(lines.where(F.col("value") != "")))
+    return documents_of_distinct(distinct_lines(lines.where(F.col("value") != "")))
 
 
 def document_facts(lines: DataFrame, *facts: str | Column) -> DataFrame:
@@ -102,13 +102,14 @@ def document_facts(lines: DataFrame, *facts: str | Column) -> DataFrame:
 
     Facts are worked out before copies are dropped, so they are shuffled and the text is not.
     """
-    every = _parsed(lines.where(F.col("value") != ""))
+    every = documents_of_distinct(lines)
     return every.select("doc_id", *facts).dropDuplicates(["doc_id"])
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def documents_of_distinct(lines: DataFrame) -> DataFrame:
+    """`documents` of lines that hold no copies; copies would each make a document."""
     head = text.header("value")
-    return lines.select(
+    return lines.where(F.col("value") != "").select(
         F.col("line_id").alias("doc_id"),
         "file_path",
         "line_no",

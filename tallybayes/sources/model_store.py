@@ -57,9 +57,13 @@ def read_latest(spark: SparkSession, path: str) -> tuple[CountModel, DataFrame]
     return read_version(spark, path, v) if v else None
 
 
-def delta_model(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(term_class, class_stats, seen_lines) counted from a set of new lines, copies once."""
-    train_terms = storage.materialize(counts.train_term_counts(line_source.documents(lines)), "new-terms")
+def delta_model(
+    lines: DataFrame, train_terms: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(term_class, class_stats, seen_lines) counted from a set of new lines, copies once, or from
+    their saved term counts."""
+    if train_terms is None:
+        train_terms = storage.materialize(counts.train_term_counts(line_source.documents(lines)), "new-terms")
     term_class = storage.materialize(
         train_terms.groupBy("term", "label").agg(F.sum("tf").alias("n")), "new-term-counts"
     )
@@ -122,7 +126,13 @@ def publish_version(
     storage.publish(spark, attempt, final)
 
 
-def update(spark: SparkSession, path: str, lines: DataFrame, version: int | None = None) -> int:
+def update(
+    spark: SparkSession,
+    path: str,
+    lines: DataFrame,
+    version: int | None = None,
+    train_terms: DataFrame | None = None,
+) -> int:
     """Count the lines the store has not seen yet and publish the merged model.
 
     ``version`` fixes the number of the new version (a stream passes its batch number so
@@ -133,10 +143,12 @@ def update(spark: SparkSession, path: str, lines: DataFrame, version: int | None
     if version is not None and version <= current:
         return current
     previous = read_version(spark, path, current) if current else None
-    new_lines = lines if previous is None else line_source.without_lines(lines, previous[1])
+    new_lines = lines
+    if previous is not None and train_terms is None:
+        new_lines = line_source.without_lines(lines, previous[1])
     if previous is not None and new_lines.isEmpty():
         return current
-    merged = merge(previous, delta_model(new_lines))
+    merged = merge(previous, delta_model(new_lines, train_terms))
     target = version if version is not None else current + 1
     publish_version(spark, path, target, *merged)
     return target

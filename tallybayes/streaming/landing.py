@@ -218,9 +218,11 @@ def start_asof_scoring(
         trained = batch.where(F.col("_train")).drop("_train")
         earlier = [v for v in model_store.versions(spark, store) if v <= batch_id]
         base = model_store.read_version(spark, store, earlier[-1])[0] if earlier else None
-        new_docs = line_source.documents(batch.where(~F.col("_train")).drop("_train"))
-        scores = asof.asof_scores(line_source.documents(trained), new_docs, labels, base)
+        train_docs = line_source.documents_of_distinct(trained)
+        train_terms = storage.materialize(counts.train_term_counts(train_docs, keys=["landed_at"]), "batch-terms")
+        new_docs = line_source.documents_of_distinct(batch.where(~F.col("_train")).drop("_train"))
+        scores = asof.asof_scores_of_terms(train_terms, new_docs, labels, base)
         _overwrite_batch(scores, sink, batch_id)
-        model_store.update(spark, store, trained, version=batch_id + 1)
+        model_store.update(spark, store, trained, version=batch_id + 1, train_terms=train_terms)
 
     return _run(tagged.writeStream.foreachBatch(score_batch), checkpoint, available_now)

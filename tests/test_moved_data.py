@@ -4,7 +4,7 @@ import re
 
 import pytest
 from lines_helper import line_table
-from tallybayes.operators import counts, scoring
+from tallybayes.operators import asof, counts, scoring
 from tallybayes.operators.model import build_model
 from tallybayes.sources import lines as line_source
 
@@ -41,3 +41,12 @@ def test_small_model_goes_to_the_terms(spark, monkeypatch, capsys):
     far = scoring.score_documents(model, terms)
     as_dict = lambda df: {(r["doc_id"], r["label"]): r["log_score"] for r in df.collect()}
     assert as_dict(near) == pytest.approx(as_dict(far))
+
+
+def test_asof_scores_clean_each_text_once(spark, capsys):
+    docs = line_source.documents(line_table(spark, ["CCAT a b", "MCAT b c c"]))
+    scores = asof.asof_scores(docs, docs, ["CCAT", "MCAT"])
+    capsys.readouterr()
+    scores.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "regexp_" not in plan and "split(" not in plan
