@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallybayes.llm import near_copies as nc
@@ -90,3 +91,12 @@ def test_odd_rows(make_docs):
     docs = docs.withColumn("node", F.lit(1)).withColumn("group_id", F.lit(2))
     assert result(nc.near_copies(docs)) == {1: (2, 1, True), 2: (0, 2, True), 3: (2, 1, False)}
     assert nc.near_copies(docs.limit(0)).count() == 0
+
+
+def test_blocks_are_held_one_at_a_time():
+    blocks = [b for b in range(-20, 20) for _ in range(1 + abs(b) % 5)]
+    batches = pa.table({"block": blocks}).to_batches(max_chunksize=4)
+    parts = [t["block"].to_pylist() for t in nc._whole_blocks(iter([*batches[:3], batches[0].slice(0, 0), *batches[3:]]))]
+    assert sum(parts, []) == blocks and max(map(len, parts)) <= 8
+    assert all(a[-1] < b[0] for a, b in zip(parts, parts[1:]))
+    assert list(nc._whole_blocks(iter([]))) == []
