@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallybayes.llm import passages
@@ -97,6 +98,19 @@ def test_every_run_of_fifty_shared_words_is_covered(make_docs):
                 assert len(set(range(k, k + 50)) - found[i]) < passages.WINDOW
 
 
+@pytest.mark.parametrize("common", [passages.COMMON, 3])
+def test_parts_that_smaller_documents_quote_hide_no_changed_passage(make_docs, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    left, right, texts = words(30), words(30), {}
+    for i in range(5):
+        texts |= {i: words(20) + left + words(20), 10 + i: words(20) + right + words(20)}
+    texts |= {20: words(9) + left + ["one"] + right, 21: left + ["other"] + right + words(9)}
+    found = covered(passages.shared_passages(make_docs({i: " ".join(t) for i, t in texts.items()})).collect())
+    assert found == {20: set(range(9, 70)), 21: set(range(61))}
+
+
 def test_odd_rows(make_docs):
     text = " ".join(f"w{k}" for k in range(60))
     docs = make_docs([(1, text), (1, text), (None, text), (2, text.upper()), (3, None)]).withColumn("at", F.lit(1))
